@@ -46,3 +46,13 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a costly input (decoded JSON) feeds several passes; a lost
+    executor then recomputes from the checkpoint, not from the raw topic.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

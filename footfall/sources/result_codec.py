@@ -62,7 +62,7 @@ def rejects(messages: DataFrame, keep=("msg_offset", "broker_time"), value: str
     return d.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
 
 
-def encode(counts: DataFrame) -> Column:
+def encode() -> Column:
     """The published JSON record of a window count; the window is ``[ts_from, ts_to]``."""
     return F.to_json(
         F.struct(

@@ -70,7 +70,7 @@ def rejects(messages: DataFrame, keep=("topic_partition", "msg_offset", "broker_
     return d.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
 
 
-def encode(visits: DataFrame) -> Column:
+def encode() -> Column:
     """The JSON message of a visit; a null store is written as an explicit null."""
     return F.to_json(
         F.struct(
