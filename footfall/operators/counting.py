@@ -55,8 +55,25 @@ def window_id_sets(visits: DataFrame, size: float = settings.WINDOW_SECONDS) ->
     )
 
 
-def approx_window_counts(visits: DataFrame, size: float = settings.WINDOW_SECONDS, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per key and window.
+# log2 of the HLL sketch size: 4096 slots, a relative standard error near 1.6%.
+HLL_LG_K = 12
+
+
+def approx_distinct(column: str, lg_k: int = HLL_LG_K):
+    """Estimated distinct count from an Apache DataSketches HLL sketch.
+
+    Small sets are kept as exact hash lists inside the sketch, so a window of
+    two ids reads 2, unlike a register-only HyperLogLog where two ids sharing
+    a register read 1. Sketches merge partially, like any aggregate. Null ids
+    are not counted, as in the exact count.
+    """
+    # The sketch skips empty strings; a fixed prefix keeps "" countable and ids distinct.
+    item = F.concat(F.lit("#"), F.col(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).cast("long")
+
+
+def approx_window_counts(visits: DataFrame, size: float = settings.WINDOW_SECONDS) -> DataFrame:
+    """Estimated distinct ids per key and window.
 
     Partial sketches merge map-side, so no task ever holds a window's ids and
     the shuffle carries one sketch per task and window.
@@ -64,6 +81,6 @@ def approx_window_counts(visits: DataFrame, size: float = settings.WINDOW_SECOND
     return (
         with_window(visits.select(*KEY, "id", "timestamp"), size)
         .groupBy(*WINDOW_KEY)
-        .agg(F.approx_count_distinct("id", rsd).alias("approx_count"))
+        .agg(approx_distinct("id").alias("approx_count"))
         .select(*KEY, "ts_from", (F.col("ts_from") + F.lit(float(size))).alias("ts_to"), "approx_count")
     )

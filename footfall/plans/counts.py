@@ -52,4 +52,4 @@ def window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_window_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return counting.approx_window_counts(_visits(spark, folder), 86400.0, rsd=0.02)
+    return counting.approx_window_counts(_visits(spark, folder), 86400.0)
