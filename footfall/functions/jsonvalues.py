@@ -8,7 +8,7 @@ decoders below test those types before casting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -101,3 +101,15 @@ def account_filter(v: Column) -> tuple[Column, Column]:
     )
     kind = F.when(falsy, F.lit("all")).when(account.isNotNull(), F.lit("account")).otherwise(F.lit("none"))
     return kind, F.when(kind == "account", account)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pin the computed columns of ``df`` so later filters reuse them.
+
+    Catalyst pushes a filter below the projections it reads and substitutes
+    their expressions, so a filter on a decoder's ``reason`` column would parse
+    the JSON again, once per branch of the reason. Filters cannot move below a
+    generator's output, and a one-row ``inline`` is one, so everything above
+    this point reads the values computed once here (all in whole-stage codegen).
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

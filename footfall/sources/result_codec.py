@@ -40,14 +40,16 @@ def decode_with_reason(messages: DataFrame, value: str = "value") -> DataFrame:
         .when(~(J.is_number(w0) & J.is_number(w1)), F.lit("window bounds not numbers"))
         .when(~J.is_integer_literal(n), F.lit("count missing or not an integer"))
     )
-    return members.select(
-        *messages.columns,
-        J.as_long(a).alias("account_id"),
-        J.as_string(s).alias("store_id"),
-        J.as_double(w0).alias("ts_from"),
-        J.as_double(w1).alias("ts_to"),
-        J.as_long(n).alias("count"),
-        reason.alias("reason"),
+    return J.evaluate_once(
+        members.select(
+            *messages.columns,
+            J.as_long(a).alias("account_id"),
+            J.as_string(s).alias("store_id"),
+            J.as_double(w0).alias("ts_from"),
+            J.as_double(w1).alias("ts_to"),
+            J.as_long(n).alias("count"),
+            reason.alias("reason"),
+        )
     )
 
 

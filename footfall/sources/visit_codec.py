@@ -43,13 +43,15 @@ def _decode(df: DataFrame, value: str) -> DataFrame:
         .when(~J.is_number(t), F.lit("timestamp not a number"))
         .when(~in_event_range(ts), F.lit("timestamp out of range"))
     )
-    return members.select(
-        *[c for c in df.columns],
-        J.as_string(i).alias("id"),
-        J.as_long(a).alias("account_id"),
-        J.as_string(s).alias("store_id"),
-        ts.alias("timestamp"),
-        reason.alias("reason"),
+    return J.evaluate_once(
+        members.select(
+            *[c for c in df.columns],
+            J.as_string(i).alias("id"),
+            J.as_long(a).alias("account_id"),
+            J.as_string(s).alias("store_id"),
+            ts.alias("timestamp"),
+            reason.alias("reason"),
+        )
     )
 
 
