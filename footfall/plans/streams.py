@@ -323,7 +323,7 @@ def _payload_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def _read_feed(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.schema("subscriber_id string, msg_offset bigint, payload string").parquet(f"{run}/feed")
+    return spark.read.parquet(f"{run}/feed").select(*FEED_COLUMNS)
 
 
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +378,5 @@ def visits_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
         feed.dashboard_feed_writer(_intervals_reader(spark, folder), f"{run}/feed", at="emitted_at", columns=columns)
     ).option("checkpointLocation", f"{run}/checkpoints/feed")
     runner.drain(writer)
-    schema = "subscriber_id string, account_id bigint, store_id string, ts_from double, ts_to double, count bigint"
-    return spark.read.schema(schema).parquet(f"{run}/feed")
+    return spark.read.parquet(f"{run}/feed").select(*columns)
 
