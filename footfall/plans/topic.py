@@ -26,14 +26,14 @@ def stage_decoded(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
     their typed fields, rejected ones their raw value and reason. Records
     exported twice are written once.
     """
-    decoded = visit_codec.decode_with_reason(visit_codec.unique_records(messages))
+    decoded = visit_codec.decode_with_reason(messages)
     staged = decoded.select(
         *DECODED_COLUMNS,
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         "reason",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
-    sinks.write_parquet(staged, path, partition_by=["status"])
+    sinks.write_parquet(visit_codec.unique_records(staged), path, partition_by=["status"])
     spark = messages.sparkSession
     accepted = spark.read.parquet(f"{path}/status=accepted").select(*DECODED_COLUMNS)
     rejected = spark.read.parquet(f"{path}/status=rejected").select(
@@ -45,13 +45,13 @@ def stage_decoded(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
 def decoded_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted visits of the topic, one row per record."""
     messages = _messages(spark, folder)
-    return visit_codec.decode(visit_codec.unique_records(messages)).select(*DECODED_COLUMNS)
+    return visit_codec.unique_records(visit_codec.decode(messages)).select(*DECODED_COLUMNS)
 
 
 def visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of undecodable records, written to a table and read back."""
     messages = _messages(spark, folder)
-    rejected = visit_codec.rejects(visit_codec.unique_records(messages))
+    rejected = visit_codec.unique_records(visit_codec.rejects(messages))
     path = f"{session.run_folder(spark, 'visit_rejects')}/quarantine"
     sinks.write_parquet(rejected, path)
     return spark.read.parquet(path)
@@ -150,7 +150,9 @@ def ingestion_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     messages = _messages(spark, folder)
     rows = messages.groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     statuses = (
-        visit_codec.decode_with_reason(visit_codec.unique_records(messages))
+        visit_codec.unique_records(
+            visit_codec.decode_with_reason(messages).select("topic_partition", "msg_offset", "broker_time", "reason")
+        )
         .groupBy(utc_date("broker_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("records"),

@@ -86,5 +86,10 @@ def encode() -> Column:
 
 
 def unique_records(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic_partition, msg_offset)``: a record exported twice is one record."""
-    return messages.dropDuplicates(["topic_partition", "msg_offset"])
+    """One row per ``(topic_partition, msg_offset)``: a record exported twice is one record.
+
+    Copies are identical rows, so this can run after decoding, where rows are
+    narrow typed columns instead of the raw message text, and a plain
+    ``distinct`` (a hash aggregate without buffers) removes them.
+    """
+    return messages.distinct()
