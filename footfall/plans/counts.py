@@ -53,3 +53,15 @@ def window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_window_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return counting.approx_window_counts(_visits(spark, folder), 86400.0)
+
+# Reference SQL: sorted distinct ids per 60-second window (DuckDB sorts strings by UTF-8 bytes,
+# which is code-point order).
+WINDOW_ID_SETS_SQL = """
+SELECT account_id, store_id,
+       floor(timestamp / 60) * 60 AS ts_from,
+       floor(timestamp / 60) * 60 + 60 AS ts_to,
+       list_sort(list(DISTINCT id)) AS ids,
+       count(DISTINCT id) AS count
+FROM visits
+GROUP BY 1, 2, 3
+"""

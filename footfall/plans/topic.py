@@ -11,6 +11,68 @@ from footfall.operators import counting, lateness, topic
 from footfall.sources import sinks, visit_codec
 from footfall.sources.tables import read_table
 
+# Reference SQL (DuckDB): accepted visit records, one row per (partition, offset).
+# JSON types decide acceptance: DuckDB types non-negative integer literals as
+# UBIGINT, negative ones as BIGINT, and numbers with a fraction or exponent as DOUBLE.
+ACCEPTED_VISITS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic_partition, msg_offset, timezone('UTC', broker_time) AS broker_time, value
+  FROM visit_messages
+), parsed AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS v FROM records
+), typed AS (
+  SELECT *, json_type(v) AS t, json_type(v, '$.id') AS t_id, json_type(v, '$.account_id') AS t_acc,
+         json_type(v, '$.store_id') AS t_st, json_type(v, '$.timestamp') AS t_ts
+  FROM parsed
+)
+SELECT topic_partition, msg_offset, broker_time,
+       CASE WHEN t_id = 'VARCHAR' THEN v ->> '$.id' ELSE json_extract(v, '$.id')::VARCHAR END AS id,
+       CAST(v ->> '$.account_id' AS BIGINT) AS account_id,
+       v ->> '$.store_id' AS store_id,
+       CAST(v ->> '$.timestamp' AS DOUBLE) AS timestamp
+FROM typed
+WHERE t = 'OBJECT'
+  AND t_id IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+  AND (t_acc = 'BIGINT' OR (t_acc = 'UBIGINT' AND CAST(v ->> '$.account_id' AS UBIGINT) <= 9223372036854775807))
+  AND (t_st IS NULL OR t_st IN ('NULL', 'VARCHAR'))
+  AND t_ts IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND CAST(v ->> '$.timestamp' AS DOUBLE) >= 946684800
+  AND CAST(v ->> '$.timestamp' AS DOUBLE) < 4102444800
+"""
+
+BACKFILL_WINDOW_COUNTS_SQL = f"""
+WITH accepted AS ({ACCEPTED_VISITS_SQL})
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timestamp / 60) * 60 + 60 AS ts_to,
+       count(DISTINCT id) AS count
+FROM accepted GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_STORE_KEYS_SQL = f"""
+WITH accepted AS ({ACCEPTED_VISITS_SQL})
+SELECT account_id, store_id, count(DISTINCT floor(timestamp / 60) * 60) AS windows,
+       min(floor(timestamp / 60) * 60) AS first_ts_from, max(floor(timestamp / 60) * 60) AS last_ts_from,
+       count(DISTINCT id) AS ids
+FROM accepted GROUP BY 1, 2
+"""
+
+VISIT_DUPLICATES_SQL = f"""
+WITH accepted AS ({ACCEPTED_VISITS_SQL})
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, id, count(*) AS copies,
+       min(broker_time) AS first_arrival, max(broker_time) AS last_arrival
+FROM accepted GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+WITH records AS (
+  SELECT topic_partition, msg_offset, max(timezone('UTC', broker_time)) AS broker_time
+  FROM visit_messages GROUP BY 1, 2
+)
+SELECT topic_partition, count(*) AS records, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       max(msg_offset) + 1 AS next_offset, max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing,
+       max(broker_time) AS last_broker_time
+FROM records GROUP BY 1
+"""
+
 DECODED_COLUMNS = ["topic_partition", "msg_offset", "broker_time", "id", "account_id", "store_id", "timestamp"]
 
 

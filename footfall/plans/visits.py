@@ -147,3 +147,41 @@ def visit_producer(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{session.run_folder(spark, 'visit_producer')}/topic"
     messages.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL for buckets with N = 4: 16 is a multiple of 4, so the digest
+# modulo 4 is its last hex digit modulo 4.
+KEY_BUCKETS_SQL = """
+SELECT DISTINCT account_id, store_id,
+       CAST(account_id AS VARCHAR) || ':' || coalesce(store_id, 'None') AS key_string,
+       CAST(CAST(('0x' || right(sha1(CAST(account_id AS VARCHAR) || ':' || coalesce(store_id, 'None')), 1)) AS INTEGER) % 4
+            AS VARCHAR) AS bucket
+FROM visits
+"""
+
+BUCKET_LOAD_SQL = """
+WITH keyed AS (
+  SELECT account_id, store_id,
+         CAST(CAST(('0x' || right(sha1(CAST(account_id AS VARCHAR) || ':' || coalesce(store_id, 'None')), 1)) AS INTEGER) % 4
+              AS VARCHAR) AS bucket
+  FROM visits
+)
+SELECT bucket, count(*) AS rows, count(DISTINCT (account_id, coalesce(store_id, ''), store_id IS NULL)) AS keys
+FROM keyed GROUP BY bucket
+"""
+
+REPORT_LINES_SQL = """
+WITH counts AS (
+  SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, count(DISTINCT id) AS n
+  FROM visits
+  WHERE timestamp >= 946684800 AND timestamp < 4102444800
+  GROUP BY 1, 2, 3
+)
+SELECT account_id, store_id, ts_from,
+       'Aggregated visits for account ' || account_id || '''s store ' || coalesce(store_id, 'None') AS notice,
+       '(Account ' || account_id || ', Store ' || coalesce(store_id, 'None') || '): ' || n
+         || ' visits in window <' || strftime(make_timestamp(CAST(ts_from * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S')
+         || ' => ' || strftime(make_timestamp(CAST((ts_from + 60) * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S') || '>'
+         AS line
+FROM counts
+"""
