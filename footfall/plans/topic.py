@@ -248,3 +248,49 @@ def pending_windows_batch(spark: SparkSession, folder: str) -> DataFrame:
     counts = counting.window_counts(accepted)
     horizon = accepted.agg(F.max("timestamp").alias("w"))
     return counts.join(horizon, F.col("ts_to") > F.col("w") - F.lit(settings.WINDOW_EXPIRY_SECONDS)).drop("w")
+
+
+# Reference SQL for the arrival-order jobs: the watermark of a record is the
+# largest accepted event time among earlier records in arrival order, minus 10 s.
+ARRIVAL_SCAN_SQL = f"""
+WITH accepted AS ({ACCEPTED_VISITS_SQL})
+SELECT *, floor(timestamp / 60) * 60 AS ts_from,
+       max(timestamp) OVER (ORDER BY broker_time, topic_partition, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+FROM accepted
+"""
+
+LATE_VISITS_SQL = f"""
+WITH scanned AS ({ARRIVAL_SCAN_SQL})
+SELECT topic_partition, msg_offset, broker_time, account_id, store_id, id, ts_from, prior_max - 10 AS watermark
+FROM scanned WHERE ts_from + 60 <= prior_max - 10
+"""
+
+LATE_VISIT_IMPACT_SQL = f"""
+WITH scanned AS ({ARRIVAL_SCAN_SQL}),
+flagged AS (SELECT *, coalesce(ts_from + 60 <= prior_max - 10, false) AS late FROM scanned),
+windows AS (
+  SELECT account_id, store_id, ts_from, count(DISTINCT id) AS batch_count,
+         count(DISTINCT CASE WHEN NOT late THEN id END) AS on_time_count
+  FROM flagged GROUP BY 1, 2, 3
+)
+SELECT account_id, store_id, ts_from, batch_count, on_time_count, batch_count - on_time_count AS lost
+FROM windows WHERE batch_count <> on_time_count
+"""
+
+EXPIRY_SENSITIVITY_SQL = f"""
+WITH scanned AS ({ARRIVAL_SCAN_SQL}),
+expiries AS (SELECT unnest([0.0, 10.0, 30.0, 60.0, 300.0]) AS e),
+flagged AS (
+  SELECT e, account_id, store_id, ts_from, id, coalesce(ts_from + 60 <= prior_max - e, false) AS late
+  FROM scanned, expiries
+),
+windows AS (
+  SELECT e, count(DISTINCT id) AS all_ids, count(DISTINCT CASE WHEN NOT late THEN id END) AS kept_ids
+  FROM flagged GROUP BY e, account_id, store_id, ts_from
+)
+SELECT e AS expiry_seconds,
+       (SELECT count(*) FROM flagged f WHERE f.e = w.e AND f.late) AS late_records,
+       count(*) FILTER (WHERE kept_ids < all_ids) AS windows_changed
+FROM windows w GROUP BY e
+"""
