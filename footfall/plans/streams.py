@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from footfall import schemas, session, settings
 from footfall.functions.windows import window_end
 from footfall.operators import subscriptions as subs
+from footfall.plans import results as results_plans
+from footfall.plans import subscribers as subscriber_plans
+from footfall.plans import topic as topic_plans
 from footfall.plans.subscribers import classified_commands
 from footfall.sources import result_codec, visit_codec
 from footfall.sources.tables import read_table, stream_folder, stream_table, table_path
@@ -380,3 +383,106 @@ def visits_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     runner.drain(writer)
     return spark.read.parquet(f"{run}/feed").select(*columns)
 
+
+
+# Reference SQL (DuckDB) for what the drained streams must emit. W is the
+# largest accepted event time; a window is emitted once ts_to <= W - 10.
+_ACCEPTED = topic_plans.ACCEPTED_VISITS_SQL
+
+VISIT_COUNT_WORKER_SQL = f"""
+WITH accepted AS ({_ACCEPTED}), horizon AS (SELECT max(timestamp) AS w FROM accepted)
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timestamp / 60) * 60 + 60 AS ts_to,
+       count(DISTINCT id) AS count
+FROM accepted, horizon
+GROUP BY 1, 2, 3, w HAVING floor(timestamp / 60) * 60 + 60 <= w - 10
+"""
+
+PENDING_WINDOWS_SQL = VISIT_COUNT_WORKER_SQL.replace("HAVING floor(timestamp / 60) * 60 + 60 <= w - 10",
+                                                     "HAVING floor(timestamp / 60) * 60 + 60 > w - 10")
+
+STREAM_WINDOW_COUNTS_SQL = """
+WITH kept AS (SELECT * FROM visits WHERE timestamp >= 946684800 AND timestamp < 4102444800),
+horizon AS (SELECT max(timestamp) AS w FROM kept)
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timestamp / 60) * 60 + 60 AS ts_to,
+       count(DISTINCT id) AS count
+FROM kept, horizon
+GROUP BY 1, 2, 3, w HAVING floor(timestamp / 60) * 60 + 60 <= w - 10
+"""
+
+STREAM_WINDOW_ID_SETS_SQL = """
+WITH kept AS (SELECT * FROM visits WHERE timestamp >= 946684800 AND timestamp < 4102444800),
+horizon AS (SELECT max(timestamp) AS w FROM kept)
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timestamp / 60) * 60 + 60 AS ts_to,
+       list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id) AS count
+FROM kept, horizon
+GROUP BY 1, 2, 3, w HAVING floor(timestamp / 60) * 60 + 60 <= w - 10
+"""
+
+# Run one reads records that arrived before the restart point; a later visit
+# is dropped when its window closed by run one's watermark.
+WORKER_RESTART_RECOVERY_SQL = f"""
+WITH accepted AS ({_ACCEPTED}),
+first_run AS (SELECT max(timestamp) AS w1 FROM accepted WHERE broker_time < TIMESTAMP '{RESTART_AT}'),
+horizon AS (SELECT max(timestamp) AS w FROM accepted),
+kept AS (
+  SELECT a.* FROM accepted a, first_run
+  WHERE a.broker_time < TIMESTAMP '{RESTART_AT}' OR floor(a.timestamp / 60) * 60 + 60 > first_run.w1 - 10
+)
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timestamp / 60) * 60 + 60 AS ts_to,
+       count(DISTINCT id) AS count
+FROM kept, horizon
+GROUP BY 1, 2, 3, w HAVING floor(timestamp / 60) * 60 + 60 <= w - 10
+"""
+
+# One micro-batch per arrival hour: a visit is dropped when its window closed by
+# the largest accepted event time of the earlier hours, minus 10 s.
+HOURLY_DRAIN_COUNTS_SQL = f"""
+WITH accepted AS ({_ACCEPTED}),
+stepped AS (SELECT *, floor(epoch_us(broker_time) / 3600000000) AS h FROM accepted),
+hour_max AS (SELECT h, max(timestamp) AS m FROM stepped GROUP BY h),
+marks AS (
+  SELECT h, max(m) OVER (ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10 AS wm FROM hour_max
+),
+kept AS (
+  SELECT s.* FROM stepped s JOIN marks USING (h)
+  WHERE marks.wm IS NULL OR floor(s.timestamp / 60) * 60 + 60 > marks.wm
+),
+horizon AS (SELECT max(timestamp) AS w FROM accepted)
+SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timestamp / 60) * 60 + 60 AS ts_to,
+       count(DISTINCT id) AS count
+FROM kept, horizon
+GROUP BY 1, 2, 3, w HAVING floor(timestamp / 60) * 60 + 60 <= w - 10
+"""
+
+RESULT_TABLE_UPSERT_STREAM_SQL = f"""
+WITH latest AS ({results_plans.RESULT_LATEST_SQL})
+SELECT account_id, store_id, ts_from, ts_to, count, msg_offset FROM latest
+"""
+
+# Each worker result reaches subscribers when its window expires, ts_to + 10.
+VISITS_TO_DASHBOARD_SQL = f"""
+WITH results AS ({VISIT_COUNT_WORKER_SQL}),
+intervals AS ({subscriber_plans.SUBSCRIBER_FILTER_INTERVALS_SQL})
+SELECT i.subscriber_id, r.account_id, r.store_id, r.ts_from, r.ts_to, r.count
+FROM results r JOIN intervals i
+  ON i.valid_from <= r.ts_to + 10 AND (i.valid_to IS NULL OR r.ts_to + 10 < i.valid_to)
+WHERE i.filter_kind = 'all' OR (i.filter_kind = 'account' AND i.filter_account = r.account_id)
+"""
+
+RESULT_REPORT_CONSUMER_SQL = f"""
+WITH accepted AS ({results_plans.ACCEPTED_RESULTS_SQL}),
+bounds AS (
+  SELECT *, CAST(round(ts_from * 1000000) AS BIGINT) AS f_us, CAST(round(ts_to * 1000000) AS BIGINT) AS t_us
+  FROM accepted
+)
+SELECT msg_offset,
+       '(Account ' || account_id || ', Store ' || coalesce(store_id, 'None') || '): ' || count
+         || ' visits in window <'
+         || CASE WHEN f_us % 1000000 = 0 THEN strftime(make_timestamp(f_us), '%Y-%m-%d %H:%M:%S')
+                 ELSE strftime(make_timestamp(f_us), '%Y-%m-%d %H:%M:%S.%f') END
+         || ' => '
+         || CASE WHEN t_us % 1000000 = 0 THEN strftime(make_timestamp(t_us), '%Y-%m-%d %H:%M:%S')
+                 ELSE strftime(make_timestamp(t_us), '%Y-%m-%d %H:%M:%S.%f') END
+         || '>' AS line
+FROM bounds
+"""

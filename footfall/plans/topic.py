@@ -294,3 +294,33 @@ SELECT e AS expiry_seconds,
        count(*) FILTER (WHERE kept_ids < all_ids) AS windows_changed
 FROM windows w GROUP BY e
 """
+
+VISIT_ARCHIVE_LOAD_SQL = f"""
+WITH accepted AS ({ACCEPTED_VISITS_SQL})
+SELECT topic_partition, msg_offset, id, account_id, store_id, timestamp,
+       DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS event_date
+FROM accepted
+"""
+
+INGESTION_QUALITY_DAILY_SQL = f"""
+WITH raw AS (
+  SELECT CAST(timezone('UTC', broker_time) AS DATE) AS day, count(*) AS rows FROM visit_messages GROUP BY 1
+), records AS (
+  SELECT CAST(timezone('UTC', broker_time) AS DATE) AS day, count(*) AS records
+  FROM (SELECT DISTINCT topic_partition, msg_offset, broker_time FROM visit_messages) GROUP BY 1
+), scanned AS ({ARRIVAL_SCAN_SQL}),
+flags AS (
+  SELECT CAST(broker_time AS DATE) AS day,
+         row_number() OVER (PARTITION BY account_id, store_id, ts_from, id
+                            ORDER BY broker_time, topic_partition, msg_offset) > 1 AS repeat,
+         coalesce(ts_from + 60 <= prior_max - 10, false) AS late
+  FROM scanned
+), behaviour AS (
+  SELECT day, count(*) AS accepted, count(*) FILTER (WHERE repeat) AS repeats, count(*) FILTER (WHERE late) AS late
+  FROM flags GROUP BY 1
+)
+SELECT raw.day, rows, coalesce(records, 0) AS records, coalesce(accepted, 0) AS accepted,
+       coalesce(records, 0) - coalesce(accepted, 0) AS rejected, coalesce(repeats, 0) AS repeats,
+       coalesce(late, 0) AS late
+FROM raw LEFT JOIN records USING (day) LEFT JOIN behaviour USING (day)
+"""

@@ -185,3 +185,9 @@ SELECT account_id, store_id, ts_from,
          AS line
 FROM counts
 """
+
+# Decoding the encoded visits gives back every visit with a usable event time.
+VISIT_JSON_ROUNDTRIP_SQL = """
+SELECT id, account_id, store_id, timestamp FROM visits
+WHERE timestamp >= 946684800 AND timestamp < 4102444800
+"""
