@@ -8,7 +8,7 @@ the rule a streaming worker applies record by record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import settings
@@ -101,10 +101,25 @@ def expiry_sensitivity(records: DataFrame, expiries=settings.EXPIRY_CANDIDATES,
     return both.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def repeats_flag(records: DataFrame) -> DataFrame:
-    """Adds ``repeat``: an earlier record in arrival order already carried this id in this key and window."""
-    first = Window.partitionBy(*WINDOW_KEY, "id").orderBy(*ARRIVAL_ORDER)
-    return records.withColumn("repeat", F.row_number().over(first) > 1)
+def repeats_per_day(records: DataFrame) -> DataFrame:
+    """Per UTC arrival day, records whose id an earlier record already carried in its key and window.
+
+    Every record of a ``(key, window, id)`` group is a repeat except the first
+    in arrival order. Counting per group and day, and finding each group's
+    first record, are both partial aggregations, so an id re-sent a huge
+    number of times is still combined map-side instead of landing in one task.
+    """
+    windowed = with_window(records).withColumn("day", utc_date("broker_time"))
+    group = [*WINDOW_KEY, "id"]
+    per_day = windowed.groupBy(*group, "day").agg(F.count(F.lit(1)).alias("n"))
+    first = windowed.groupBy(*group).agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "day")).alias("_first")
+    ).select(*group, F.col("_first.day").alias("first_day"))
+    joined = per_day.join(first, [per_day[c].eqNullSafe(first[c]) for c in group]).select(
+        per_day["day"], per_day["n"], "first_day"
+    )
+    repeats = F.col("n") - F.when(F.col("day") == F.col("first_day"), 1).otherwise(0)
+    return joined.groupBy("day").agg(F.sum(repeats).cast("long").alias("repeats"))
 
 
 def arrival_delays(records: DataFrame) -> DataFrame:
@@ -129,5 +144,5 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 
 __all__ = [
     "ARRIVAL_ORDER", "KEY", "with_prior_max", "with_lateness", "late_visits", "late_visit_impact",
-    "expiry_sensitivity", "repeats_flag", "arrival_delays",
+    "expiry_sensitivity", "repeats_per_day", "arrival_delays",
 ]

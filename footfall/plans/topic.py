@@ -222,11 +222,11 @@ def ingestion_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
         )
     )
-    flagged = lateness.repeats_flag(lateness.with_lateness(_checkpointed_records(spark, folder)))
-    behaviour = flagged.groupBy(utc_date("broker_time").alias("day")).agg(
-        F.count(F.when(F.col("repeat"), 1)).alias("repeats"),
-        F.count(F.when(F.col("late"), 1)).alias("late"),
+    records = _checkpointed_records(spark, folder)
+    late = lateness.with_lateness(records).groupBy(utc_date("broker_time").alias("day")).agg(
+        F.count(F.when(F.col("late"), 1)).alias("late")
     )
+    behaviour = late.join(lateness.repeats_per_day(records), "day", "full_outer")
     return (
         rows.join(statuses, "day", "left")
         .join(behaviour, "day", "left")
