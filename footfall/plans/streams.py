@@ -108,22 +108,31 @@ def worker_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
-def _typed_visit_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return worker.in_range(stream_table(spark, folder, "visits"))
+def _set_aside_writer(spark: SparkSession, folder: str, run: str):
+    """Appends archive rows with unusable event times to a set-aside table, beside the counts."""
+    visits = stream_table(spark, folder, "visits")
+    return runner.append_to(worker.out_of_range(visits), "parquet", f"{run}/set_aside", f"{run}/checkpoints/set_aside")
 
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed distinct counts over the typed archive read as a stream."""
     run = _start(spark, "stream_window_counts")
-    counts = worker.count_windows(_typed_visit_stream(spark, folder))
-    runner.drain(runner.append_to(counts, "parquet", f"{run}/counts", f"{run}/checkpoint"))
+    counts = worker.count_windows(worker.in_range(stream_table(spark, folder, "visits")))
+    runner.drain(
+        runner.append_to(counts, "parquet", f"{run}/counts", f"{run}/checkpoints/counts"),
+        _set_aside_writer(spark, folder, run),
+    )
     return spark.read.parquet(f"{run}/counts")
 
 
 def stream_window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct ids per window over the typed archive read as a stream."""
     run = _start(spark, "stream_window_id_sets")
-    sets = worker.id_sets(_typed_visit_stream(spark, folder))
-    runner.drain(runner.append_to(sets, "parquet", f"{run}/sets", f"{run}/checkpoint"))
+    sets = worker.id_sets(worker.in_range(stream_table(spark, folder, "visits")))
+    runner.drain(
+        runner.append_to(sets, "parquet", f"{run}/sets", f"{run}/checkpoints/sets"),
+        _set_aside_writer(spark, folder, run),
+    )
     return spark.read.parquet(f"{run}/sets")
 
 
