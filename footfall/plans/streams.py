@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime
+import functools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,29 @@ RESTART_AT = "2025-03-06 12:00:00"
 FEED_COLUMNS = ["subscriber_id", "msg_offset", "payload"]
 
 
+def _sized_by(*tables: str):
+    """Run a streaming job with shuffle (and so state) partitions sized from its input tables.
+
+    A checkpoint's first run fixes its state partition count; one partition per
+    128 MB of input, capped by the session's setting, keeps small inputs from
+    paying per-partition costs on every micro-batch.
+    """
+
+    def wrap(job):
+        @functools.wraps(job)
+        def run(spark: SparkSession, folder: str) -> DataFrame:
+            fs, Path = _filesystem(spark, folder)
+            size = sum(fs.getContentSummary(Path(table_path(folder, t))).getLength() for t in tables)
+            cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            n = max(1, min(cap, math.ceil(size / (128 * 1024 * 1024))))
+            with _shuffle_partitions(spark, n):
+                return job(spark, folder)
+
+        return run
+
+    return wrap
+
+
 def _start(spark: SparkSession, job: str) -> str:
     session.prepare(spark)
     return session.run_folder(spark, job)
@@ -57,6 +81,7 @@ def run_worker(spark: SparkSession, folder: str, run: str) -> runner.RunReport:
     return report
 
 
+@_sized_by("visit_messages")
 def visit_count_worker(spark: SparkSession, folder: str) -> DataFrame:
     """The worker end to end; returns the windows it published."""
     run = _start(spark, "visit_count_worker")
@@ -64,6 +89,7 @@ def visit_count_worker(spark: SparkSession, folder: str) -> DataFrame:
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
+@_sized_by("visit_messages")
 def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The worker's quarantine after a run and a restart on the same checkpoint."""
     run = _start(spark, "stream_visit_rejects")
@@ -73,6 +99,7 @@ def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/quarantine")
 
 
+@_sized_by("visit_messages")
 def pending_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows the worker still holds open after draining the topic, read from its state store."""
     run = _start(spark, "pending_windows")
@@ -95,6 +122,7 @@ def _stage(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+@_sized_by("visit_messages")
 def worker_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the worker after the records before the restart point and resume on its checkpoint."""
     run = _start(spark, "worker_restart_recovery")
@@ -114,6 +142,7 @@ def _set_aside_writer(spark: SparkSession, folder: str, run: str):
     return runner.append_to(worker.out_of_range(visits), "parquet", f"{run}/set_aside", f"{run}/checkpoints/set_aside")
 
 
+@_sized_by("visits")
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed distinct counts over the typed archive read as a stream."""
     run = _start(spark, "stream_window_counts")
@@ -125,6 +154,7 @@ def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/counts")
 
 
+@_sized_by("visits")
 def stream_window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct ids per window over the typed archive read as a stream."""
     run = _start(spark, "stream_window_id_sets")
@@ -136,6 +166,7 @@ def stream_window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sets")
 
 
+@_sized_by("visit_messages")
 def approx_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = _start(spark, "approx_stream_window_counts")
     messages = stream_table(spark, folder, "visit_messages")
@@ -244,6 +275,7 @@ def hourly_drain_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
+@_sized_by("visit_messages")
 def stream_dropped_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visits a streaming worker dropped as late, replayed one arrival day per micro-batch.
 
@@ -277,6 +309,7 @@ def stream_dropped_visits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+@_sized_by("result_messages")
 def result_report_consumer(spark: SparkSession, folder: str) -> DataFrame:
     """Read published counts as a stream and write a report line for each."""
     run = _start(spark, "result_report_consumer")
@@ -290,6 +323,7 @@ def result_report_consumer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/lines").select("msg_offset", "line")
 
 
+@_sized_by("result_messages")
 def result_table_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a results table current from the result topic, one merge per micro-batch.
 
@@ -338,6 +372,7 @@ def _read_feed(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/feed").select(*FEED_COLUMNS)
 
 
+@_sized_by("result_messages", "subscriber_commands")
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver each published count to the subscribers whose filter accepts it when it arrives."""
     run = _start(spark, "dashboard_feed")
@@ -349,6 +384,7 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _read_feed(spark, run)
 
 
+@_sized_by("result_messages", "subscriber_commands")
 def feed_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the feed after the first part of the results, crash mid-batch, and recover."""
     run = _start(spark, "feed_restart_recovery")
@@ -374,6 +410,7 @@ def feed_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return _read_feed(spark, run)
 
 
+@_sized_by("visit_messages", "subscriber_commands")
 def visits_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Count expired windows from the visit topic, publish them, and route each to subscribers.
 
