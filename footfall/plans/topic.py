@@ -138,6 +138,12 @@ def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table).select(*counting.KEY, "ts_from", "ts_to", "count")
 
 
+def recount(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill's window counts over every accepted visit, computed without writing tables."""
+    accepted = visit_codec.decode(_messages(spark, folder), keep=())
+    return counting.window_counts(accepted)
+
+
 def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load decoded visits into an archive partitioned by event date, idempotently.
 
