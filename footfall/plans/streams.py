@@ -65,8 +65,12 @@ def _read_results_topic(spark: SparkSession, path: str) -> DataFrame:
     return result_codec.decode(spark.read.text(path), keep=()).select(*result_codec.RESULT_COLUMNS)
 
 
-def _worker_writers(messages: DataFrame, run: str):
-    """The worker's two sinks: JSON results to the result topic folder, rejects to the quarantine."""
+def worker_writers(messages: DataFrame, run: str):
+    """The worker's two sinks: JSON results to the result topic folder, rejects to the quarantine.
+
+    ``messages`` has the columns of ``visit_messages``: a file stream of the
+    captured topic, or ``footfall.sources.kafka.read_visit_topic`` on a broker.
+    """
     counts = worker.count_windows(worker.accepted_visits(messages))
     results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoints/results")
     rejects = runner.append_to(worker.quarantine(messages), "parquet", f"{run}/quarantine", f"{run}/checkpoints/quarantine")
@@ -76,7 +80,7 @@ def _worker_writers(messages: DataFrame, run: str):
 def run_worker(spark: SparkSession, folder: str, run: str) -> runner.RunReport:
     """Drain the visit topic through the counting worker into ``run``."""
     messages = stream_table(spark, folder, "visit_messages")
-    report = runner.drain(*_worker_writers(messages, run))
+    report = runner.drain(*worker_writers(messages, run))
     runner.write_report(spark, report, f"{run}/progress")
     return report
 
@@ -95,7 +99,7 @@ def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     run = _start(spark, "stream_visit_rejects")
     messages = stream_table(spark, folder, "visit_messages")
     for _ in range(2):
-        runner.drain(*_worker_writers(messages, run))
+        runner.drain(*worker_writers(messages, run))
     return spark.read.parquet(f"{run}/quarantine")
 
 
@@ -132,7 +136,7 @@ def worker_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     for part in (messages.where(cut), messages.where(~cut)):
         _stage(part, source)
         stream = stream_folder(spark, source, schemas.VISIT_MESSAGES)
-        runner.drain(*_worker_writers(stream, run))
+        runner.drain(*worker_writers(stream, run))
     return _read_results_topic(spark, f"{run}/result_topic")
 
 

@@ -3,7 +3,7 @@
 Each table is a Parquet dataset ``<folder>/<name>.parquet`` read with its
 declared schema. Streams read the folder with a glob filter so the same file
 (or, in production, a growing folder of files) feeds a Structured Streaming
-query; a Kafka topic would plug in through :func:`kafka_options`.
+query; a Kafka topic plugs in through ``footfall.sources.kafka``.
 """
 
 from __future__ import annotations
@@ -39,12 +39,3 @@ def stream_folder(spark: SparkSession, folder: str, schema) -> DataFrame:
     """A folder of Parquet files, new files forming new micro-batches."""
     return spark.readStream.schema(schema).parquet(folder)
 
-
-def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
-    """Options for ``spark.readStream.format("kafka")`` on a topic.
-
-    The broker URL is given without the ``kafka://`` scheme. The Kafka source
-    yields binary ``value``; cast it to string before decoding.
-    """
-    servers = bootstrap_servers.split("://", 1)[-1]
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
