@@ -188,3 +188,15 @@ def test_approx_daily_counts(spark, sf001):
     assert got.keys() == ids.keys()
     errors = [abs(got[k] - len(s)) / len(s) for k, s in ids.items()]
     assert max(errors) <= 0.25 and sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
+
+
+def test_dropped_visits_use_the_workers_watermark(spark, tmp_path):
+    # Made-up topic: the lateness scenario above, one arrival day per step.
+    _write_topic(tmp_path, [
+        (0, "a", 1, "us", 0), (0, "b", 1, "us", 60),
+        (24, "d", 1, "us", 20), (24, "e", 2, "uk", 75),
+        (48, "f", 1, "us", 30), (48, "g", 1, "us", 61),
+        (72, "z", 9, "flush", 600),
+    ])
+    rows = streams.stream_dropped_visits(spark, str(tmp_path)).collect()
+    assert [(r.id, r.account_id, r.store_id, r.ts_from, r.watermark) for r in rows] == [("f", 1, "us", T, T + 65)]
