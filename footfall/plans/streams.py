@@ -73,7 +73,9 @@ def worker_writers(messages: DataFrame, run: str):
     """
     counts = worker.count_windows(worker.accepted_visits(messages))
     results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoints/results")
-    rejects = runner.append_to(worker.quarantine(messages), "parquet", f"{run}/quarantine", f"{run}/checkpoints/quarantine")
+    rejects = messages.writeStream.foreachBatch(feed.quarantine_writer(f"{run}/quarantine")).option(
+        "checkpointLocation", f"{run}/checkpoints/quarantine"
+    )
     return results, rejects
 
 
@@ -100,7 +102,13 @@ def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     messages = stream_table(spark, folder, "visit_messages")
     for _ in range(2):
         runner.drain(*worker_writers(messages, run))
-    return spark.read.parquet(f"{run}/quarantine")
+    return _read_quarantine(spark, run)
+
+
+def _read_quarantine(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.parquet(f"{run}/quarantine").select(
+        "topic_partition", "msg_offset", "broker_time", "value", "reason"
+    )
 
 
 @_sized_by("visit_messages")

@@ -200,3 +200,27 @@ def test_dropped_visits_use_the_workers_watermark(spark, tmp_path):
     ])
     rows = streams.stream_dropped_visits(spark, str(tmp_path)).collect()
     assert [(r.id, r.account_id, r.store_id, r.ts_from, r.watermark) for r in rows] == [("f", 1, "us", T, T + 65)]
+
+
+def test_quarantine_keeps_late_rejects_and_drops_later_copies(spark, tmp_path):
+    # Made-up rejected messages: cut-off JSON, a string account, and a copy of the first one.
+    schema = pa.schema([("topic_partition", pa.int32()), ("msg_offset", pa.int64()),
+                        ("broker_time", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    day = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    first = [{"topic_partition": 0, "msg_offset": 1, "broker_time": day, "value": '{"id": "x", '}]
+    second = first + [
+        {"topic_partition": 1, "msg_offset": 7, "broker_time": day - dt.timedelta(days=2),
+         "value": '{"id": "y", "account_id": "1", "timestamp": 1741000000}'},
+    ]
+    source = tmp_path / "source"
+    source.mkdir()
+    run = session.run_folder(spark, "test_quarantine")
+    from footfall import schemas
+    from footfall.sources.tables import stream_folder
+    from footfall.streaming import runner
+    for i, rows in enumerate((first, second)):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), source / f"part-{i}.parquet")
+        stream = stream_folder(spark, str(source), schemas.VISIT_MESSAGES)
+        runner.drain(*streams.worker_writers(stream, run))
+    got = sorted((r.topic_partition, r.msg_offset) for r in streams._read_quarantine(spark, run).collect())
+    assert got == [(0, 1), (1, 7)]
