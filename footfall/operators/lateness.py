@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall import settings
 from footfall.functions.windows import epoch_seconds, utc_date
 from footfall.operators import sequence
-from footfall.operators.counting import KEY, WINDOW_KEY, with_window
+from footfall.operators.counting import WINDOW_KEY, with_window
 
 ARRIVAL_ORDER = ["broker_time", "topic_partition", "msg_offset"]
 
@@ -143,6 +143,6 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ARRIVAL_ORDER", "KEY", "with_prior_max", "with_lateness", "late_visits", "late_visit_impact",
+    "ARRIVAL_ORDER", "with_prior_max", "with_lateness", "late_visits", "late_visit_impact",
     "expiry_sensitivity", "repeats_per_day", "arrival_delays",
 ]

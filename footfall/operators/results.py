@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.counting import KEY, WINDOW_KEY
+from footfall.operators.counting import WINDOW_KEY
 
 
 def _key_match(left: DataFrame, right: DataFrame):
@@ -64,4 +64,4 @@ def reconcile(published: DataFrame, recount: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["KEY", "WINDOW_KEY", "latest", "merge", "reconcile"]
+__all__ = ["WINDOW_KEY", "latest", "merge", "reconcile"]

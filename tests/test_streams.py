@@ -6,7 +6,6 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from footfall import session
 from footfall.plans import results, streams, subscribers, topic
