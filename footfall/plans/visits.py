@@ -191,3 +191,11 @@ VISIT_JSON_ROUNDTRIP_SQL = """
 SELECT id, account_id, store_id, timestamp FROM visits
 WHERE timestamp >= 946684800 AND timestamp < 4102444800
 """
+
+# Every archive row, repeats kept, with its key bucket (N = 4, the digest's last hex digit modulo 4).
+BUCKETED_VISIT_LAYOUT_SQL = """
+SELECT id, account_id, store_id, timestamp,
+       CAST(CAST(('0x' || right(sha1(CAST(account_id AS VARCHAR) || ':' || coalesce(store_id, 'None')), 1)) AS INTEGER) % 4
+            AS VARCHAR) AS bucket
+FROM visits
+"""
