@@ -86,7 +86,8 @@ def stage_decoded(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
 
     One write job parses every message a single time; accepted visits keep
     their typed fields, rejected ones their raw value and reason. Records
-    exported twice are written once.
+    exported twice are written once. The ``status=rejected`` folder is the
+    quarantine table.
     """
     decoded = visit_codec.decode_with_reason(messages)
     staged = decoded.select(
@@ -97,8 +98,13 @@ def stage_decoded(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
     )
     sinks.write_parquet(visit_codec.unique_records(staged), path, partition_by=["status"])
     spark = messages.sparkSession
-    accepted = spark.read.parquet(f"{path}/status=accepted").select(*DECODED_COLUMNS)
-    rejected = spark.read.parquet(f"{path}/status=rejected").select(
+    schema = (
+        "topic_partition int, msg_offset bigint, broker_time timestamp, id string, account_id bigint, "
+        "store_id string, timestamp double, value string, reason string"
+    )
+    # A status folder exists only when some record has that status.
+    accepted = sinks.read_parquet_or_empty(spark, f"{path}/status=accepted", schema).select(*DECODED_COLUMNS)
+    rejected = sinks.read_parquet_or_empty(spark, f"{path}/status=rejected", schema).select(
         "topic_partition", "msg_offset", "broker_time", "value", "reason"
     )
     return accepted, rejected
@@ -130,8 +136,7 @@ def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     overwrite makes a rerun replace the dates it covers.
     """
     run = session.run_folder(spark, "backfill_window_counts")
-    accepted, rejected = stage_decoded(_messages(spark, folder), f"{run}/decoded")
-    sinks.write_parquet(rejected, f"{run}/quarantine")
+    accepted, _quarantine = stage_decoded(_messages(spark, folder), f"{run}/decoded")
     counts = counting.window_counts(accepted).withColumn("date", utc_date_of_seconds("ts_from"))
     table = f"{run}/results"
     sinks.write_parquet(counts, table, partition_by=["date"])
@@ -153,8 +158,7 @@ def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     the second adds nothing.
     """
     run = session.run_folder(spark, "visit_archive_load")
-    accepted, rejected = stage_decoded(_messages(spark, folder), f"{run}/decoded")
-    sinks.write_parquet(rejected, f"{run}/quarantine")
+    accepted, _quarantine = stage_decoded(_messages(spark, folder), f"{run}/decoded")
     archive = f"{run}/archive"
     batch = accepted.drop("broker_time").withColumn("event_date", utc_date_of_seconds("timestamp"))
     for _ in range(2):

@@ -26,3 +26,13 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def write_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
     """Write one string column as a text file, one line per row."""
     df.select(column).write.mode(mode).text(path)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or an empty DataFrame when nothing was written there."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

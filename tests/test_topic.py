@@ -185,3 +185,23 @@ def test_backfill_and_pending_laws(spark, odd):
     assert got == {k: len(s) for k, s in ids.items()}
     archive = topic.visit_archive_load(spark, odd).collect()
     assert len(archive) == len(acc)
+
+
+def test_backfill_on_a_topic_without_rejects(spark, tmp_path):
+    # Made-up topic of two valid visits of one id in one window: nothing to quarantine.
+    import datetime as dt
+    import json as js
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    schema = pa.schema([("topic_partition", pa.int32()), ("msg_offset", pa.int64()),
+                        ("broker_time", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    at = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    rows = [{"topic_partition": 0, "msg_offset": i, "broker_time": at,
+             "value": js.dumps({"id": "v", "account_id": 1, "store_id": None, "timestamp": 1741132800.5 + i})}
+            for i in range(2)]
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), tmp_path / "visit_messages.parquet")
+    got = [(r.account_id, r.store_id, r.ts_from, r["count"]) for r in topic.backfill_window_counts(spark, str(tmp_path)).collect()]
+    assert got == [(1, None, 1741132800.0, 1)]
+    assert topic.visit_archive_load(spark, str(tmp_path)).count() == 2
