@@ -22,7 +22,7 @@ from footfall.plans import results as results_plans
 from footfall.plans import subscribers as subscriber_plans
 from footfall.plans import topic as topic_plans
 from footfall.plans.subscribers import classified_commands
-from footfall.sources import result_codec, visit_codec
+from footfall.sources import result_codec, sinks, visit_codec
 from footfall.sources.tables import read_table, stream_folder, stream_table, table_path
 from footfall.streaming import feed, runner, worker
 
@@ -62,7 +62,8 @@ def _start(spark: SparkSession, job: str) -> str:
 
 def _read_results_topic(spark: SparkSession, path: str) -> DataFrame:
     """The JSON result records a worker published, decoded into window counts."""
-    return result_codec.decode(spark.read.text(path), keep=()).select(*result_codec.RESULT_COLUMNS)
+    text = spark.read.text(path) if _exists(spark, path) else spark.createDataFrame([], "value string")
+    return result_codec.decode(text, keep=()).select(*result_codec.RESULT_COLUMNS)
 
 
 def worker_writers(messages: DataFrame, run: str):
@@ -106,7 +107,8 @@ def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_quarantine(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.parquet(f"{run}/quarantine").select(
+    schema = schemas.VISIT_QUARANTINE_DDL + ", date date, batch int"
+    return sinks.read_parquet_or_empty(spark, f"{run}/quarantine", schema).select(
         "topic_partition", "msg_offset", "broker_time", "value", "reason"
     )
 
@@ -163,7 +165,7 @@ def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
         runner.append_to(counts, "parquet", f"{run}/counts", f"{run}/checkpoints/counts"),
         _set_aside_writer(spark, folder, run),
     )
-    return spark.read.parquet(f"{run}/counts")
+    return sinks.read_parquet_or_empty(spark, f"{run}/counts", schemas.COUNTS_DDL)
 
 
 @_sized_by("visits")
@@ -175,7 +177,8 @@ def stream_window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
         runner.append_to(sets, "parquet", f"{run}/sets", f"{run}/checkpoints/sets"),
         _set_aside_writer(spark, folder, run),
     )
-    return spark.read.parquet(f"{run}/sets")
+    schema = "account_id bigint, store_id string, ts_from double, ts_to double, ids array<string>, count bigint"
+    return sinks.read_parquet_or_empty(spark, f"{run}/sets", schema)
 
 
 @_sized_by("visit_messages")
@@ -184,7 +187,8 @@ def approx_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     messages = stream_table(spark, folder, "visit_messages")
     est = worker.approx_counts(worker.accepted_visits(messages))
     runner.drain(runner.append_to(est, "parquet", f"{run}/counts", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/counts")
+    schema = "account_id bigint, store_id string, ts_from double, ts_to double, approx_count bigint"
+    return sinks.read_parquet_or_empty(spark, f"{run}/counts", schema)
 
 
 def _arrival_steps(messages: DataFrame, step_micros: int) -> list:
@@ -264,6 +268,11 @@ def _shuffle_partitions(spark: SparkSession, n: int):
         spark.conf.set(key, previous)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, Path = _filesystem(spark, path)
+    return bool(fs.exists(Path(path)))
+
+
 def _filesystem(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` and its ``Path`` class."""
     jvm = spark.sparkContext._jvm
@@ -310,15 +319,14 @@ def stream_dropped_visits(spark: SparkSession, folder: str) -> DataFrame:
         )
         dropped.append(late)
     path = f"{run}/dropped"
+    schema = ("topic_partition int, msg_offset bigint, broker_time timestamp, account_id bigint, store_id string, "
+              "id string, ts_from double, watermark double, batch_step bigint")
     if dropped:
         union = dropped[0]
         for d in dropped[1:]:
             union = union.unionByName(d)
         union.write.parquet(path)
-        return spark.read.parquet(path)
-    schema = ("topic_partition int, msg_offset bigint, broker_time timestamp, account_id bigint, store_id string, "
-              "id string, ts_from double, watermark double, batch_step bigint")
-    return spark.createDataFrame([], schema)
+    return sinks.read_parquet_or_empty(spark, path, schema)
 
 
 @_sized_by("result_messages")
@@ -332,7 +340,9 @@ def result_report_consumer(spark: SparkSession, folder: str) -> DataFrame:
         .option("checkpointLocation", f"{run}/checkpoint")
     )
     runner.drain(writer)
-    return spark.read.parquet(f"{run}/lines").select("msg_offset", "line")
+    return sinks.read_parquet_or_empty(spark, f"{run}/lines", "msg_offset bigint, line string, batch int").select(
+        "msg_offset", "line"
+    )
 
 
 @_sized_by("result_messages")
@@ -354,9 +364,10 @@ def result_table_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     runner.drain(writer)
     runner.drain(writer)
     latest = feed.latest_version(spark, table)
+    schema = schemas.COUNTS_DDL + ", msg_offset bigint"
     if latest is None:
-        return spark.createDataFrame([], "account_id bigint, store_id string, ts_from double, ts_to double, count bigint, msg_offset bigint")
-    return spark.read.parquet(latest)
+        return spark.createDataFrame([], schema)
+    return sinks.read_parquet_or_empty(spark, latest, schema)
 
 
 def _intervals_reader(spark: SparkSession, folder: str):
@@ -381,7 +392,8 @@ def _payload_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def _read_feed(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.parquet(f"{run}/feed").select(*FEED_COLUMNS)
+    schema = "subscriber_id string, msg_offset bigint, payload string, batch int"
+    return sinks.read_parquet_or_empty(spark, f"{run}/feed", schema).select(*FEED_COLUMNS)
 
 
 @_sized_by("result_messages", "subscriber_commands")
@@ -439,7 +451,8 @@ def visits_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
         feed.dashboard_feed_writer(_intervals_reader(spark, folder), f"{run}/feed", at="emitted_at", columns=columns)
     ).option("checkpointLocation", f"{run}/checkpoints/feed")
     runner.drain(writer)
-    return spark.read.parquet(f"{run}/feed").select(*columns)
+    schema = "subscriber_id string, " + schemas.COUNTS_DDL + ", batch int"
+    return sinks.read_parquet_or_empty(spark, f"{run}/feed", schema).select(*columns)
 
 
 

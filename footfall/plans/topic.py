@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall import session, settings
+from footfall import schemas, session, settings
 from footfall.functions.windows import utc_date, utc_date_of_seconds
 from footfall.operators import counting, lateness, topic
 from footfall.sources import sinks, visit_codec
@@ -122,7 +122,7 @@ def visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     rejected = visit_codec.unique_records(visit_codec.rejects(messages))
     path = f"{session.run_folder(spark, 'visit_rejects')}/quarantine"
     sinks.write_parquet(rejected, path)
-    return spark.read.parquet(path)
+    return sinks.read_parquet_or_empty(spark, path, schemas.VISIT_QUARANTINE_DDL)
 
 
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,9 @@ def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = counting.window_counts(accepted).withColumn("date", utc_date_of_seconds("ts_from"))
     table = f"{run}/results"
     sinks.write_parquet(counts, table, partition_by=["date"])
-    return spark.read.parquet(table).select(*counting.KEY, "ts_from", "ts_to", "count")
+    return sinks.read_parquet_or_empty(spark, table, schemas.COUNTS_DDL + ", date date").select(
+        *counting.KEY, "ts_from", "ts_to", "count"
+    )
 
 
 def recount(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +165,9 @@ def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     batch = accepted.drop("broker_time").withColumn("event_date", utc_date_of_seconds("timestamp"))
     for _ in range(2):
         load_archive(spark, batch, archive)
-    return spark.read.parquet(archive).select(
+    archive_schema = ("topic_partition int, msg_offset bigint, id string, account_id bigint, store_id string, "
+                      "timestamp double, event_date date")
+    return sinks.read_parquet_or_empty(spark, archive, archive_schema).select(
         "topic_partition", "msg_offset", "id", "account_id", "store_id", "timestamp", "event_date"
     )
 
@@ -171,13 +175,10 @@ def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_archive(spark: SparkSession, batch: DataFrame, archive: str) -> None:
     """Append the records of ``batch`` that the archive does not hold yet."""
     key = ["event_date", "topic_partition", "msg_offset"]
-    try:
-        existing = spark.read.parquet(archive).select(*key)
-        fresh = batch.join(existing, key, "left_anti")
-    except Exception as exc:  # the archive does not exist before the first load
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        fresh = batch
+    schema = ("topic_partition int, msg_offset bigint, id string, account_id bigint, store_id string, "
+              "timestamp double, event_date date")
+    existing = sinks.read_parquet_or_empty(spark, archive, schema).select(*key)
+    fresh = batch.join(existing, key, "left_anti")
     columns = ["topic_partition", "msg_offset", "id", "account_id", "store_id", "timestamp", "event_date"]
     fresh = fresh.dropDuplicates(["topic_partition", "msg_offset"]).select(*columns)
     fresh.write.mode("append").partitionBy("event_date").parquet(archive)

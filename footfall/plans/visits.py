@@ -94,7 +94,9 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = f"{session.run_folder(spark, 'report_lines')}"
     lines.write.parquet(f"{path}/table")
-    table = spark.read.parquet(f"{path}/table")
+    table = sinks.read_parquet_or_empty(
+        spark, f"{path}/table", "account_id bigint, store_id string, ts_from double, notice string, line string"
+    )
     report = table.select(F.explode(F.array("notice", "line")).alias("text"))
     sinks.write_text(report, "text", f"{path}/report")
     return table
@@ -146,7 +148,7 @@ def visit_producer(spark: SparkSession, folder: str) -> DataFrame:
     messages = visits.select("run_id", "seq", visit_codec.encode().alias("value"))
     path = f"{session.run_folder(spark, 'visit_producer')}/topic"
     messages.write.parquet(path)
-    return spark.read.parquet(path)
+    return sinks.read_parquet_or_empty(spark, path, "run_id bigint, seq bigint, value string")
 
 
 # Reference SQL for buckets with N = 4: 16 is a multiple of 4, so the digest

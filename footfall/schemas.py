@@ -67,3 +67,10 @@ TABLE_SCHEMAS = {
     "subscriber_commands": SUBSCRIBER_COMMANDS,
     "producer_runs": PRODUCER_RUNS,
 }
+
+
+# Column lists (DDL) of the tables the jobs write and read back. Reading with a
+# declared schema also reads an output that is legitimately empty.
+VISIT_QUARANTINE_DDL = "topic_partition int, msg_offset bigint, broker_time timestamp, value string, reason string"
+RESULT_QUARANTINE_DDL = "msg_offset bigint, broker_time timestamp, value string, reason string"
+COUNTS_DDL = "account_id bigint, store_id string, ts_from double, ts_to double, count bigint"
