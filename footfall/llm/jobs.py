@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontaminate, exact_dedup, pieces, quality, simhash, toxicity
+from footfall.llm import decontaminate, exact_dedup, language_model, main_text, pieces, quality, repeated_strings, simhash, toxicity
 from footfall.llm.shared import held_out
 from footfall.sources.tables import read_table
 
@@ -23,6 +23,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What of every document is left once passages of 200 bytes that occur elsewhere are removed."""
+    found = repeated_strings.removable(read_table(spark, folder, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document it is linked with, directly or through others."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS, RADIUS)
@@ -66,3 +74,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.encoded(F.col("text"), vocabulary).alias("ids"))
     exact = pieces.decoded(F.col("ids"), vocabulary) == F.col("text")
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), exact.alias("exact"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", main_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's loss under a model of good text minus its loss under a model of all other text, per character."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
+    marked = docs.join(good, F.col("doc_id") == F.col("good_id"), "left")
+    characters = language_model.vocabulary(docs, "text", language_model.SYMBOLS)
+    differences = language_model.loss_differences(marked, F.col("good_id").isNotNull(), characters)
+    return docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_tokens"),
+                       language_model.score(spark, F.col("text"), characters, differences).alias("score"))
