@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 
 
 def parse(text) -> Column:
-    """Parse JSON text into a variant; null for invalid or empty text."""
+    """Parse text that is one JSON value into a variant; null for anything else.
+
+    Spark's parser stops after the first value and ignores the rest of the text.
+    The text is therefore parsed as the first of two array elements, the second
+    being the text's hash: text after the value would end the array early or
+    push the hash out of its place. Reading the result through an array, and not
+    through a condition, lets Spark parse once for both elements.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(t)
+    mark = F.xxhash64(t)
+    both = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(both, "$[1]", "bigint") == mark
+    return F.get(F.array(F.try_variant_get(both, "$[0]", "variant")), F.when(whole, F.lit(0)))
 
 
 def member(v: Column, path: str) -> Column:
@@ -66,6 +76,16 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def number_text(v: Column, text: Column, name: str) -> Column:
+    """The number ``v`` of member ``name`` as it is written in the JSON ``text``, so that ``1.50`` stays ``1.50``.
+
+    A variant keeps a number's value only. When the text found under the name has
+    another value (a nested member of the same name), the variant's own text is used.
+    """
+    written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(written.try_cast("double") == as_double(v), written).otherwise(as_string(v))
+
+
 def account_filter(v: Column) -> tuple[Column, Column]:
     """Interpret a dashboard filter value with loose truth and equality rules.
 

@@ -35,7 +35,9 @@ def expand(runs: DataFrame, with_draws: bool = True, seed: int = 0) -> DataFrame
     chunks = valid.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_n") / F.lit(CHUNK)).cast("long") - 1))
     ).where(F.col("_n") > 0)
-    chunks = chunks.repartition("run_id", "_chunk")
+    # Chunk rows are tiny before they expand; an explicit number keeps Spark from merging their partitions.
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(partitions, "run_id", "_chunk")
     first = F.col("_chunk") * F.lit(CHUNK)
     last = F.least(first + F.lit(CHUNK), F.col("_n")) - 1
     rows = chunks.withColumn("seq", F.explode(F.sequence(first, last)))

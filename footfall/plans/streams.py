@@ -8,9 +8,6 @@ shared work folder, and returns its sink read back as a batch DataFrame.
 from __future__ import annotations
 
 import contextlib
-import datetime
-import functools
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,36 +20,18 @@ from footfall.plans import subscribers as subscriber_plans
 from footfall.plans import topic as topic_plans
 from footfall.plans.subscribers import classified_commands
 from footfall.sources import result_codec, sinks, visit_codec
-from footfall.sources.tables import read_table, stream_folder, stream_table, table_path
+from footfall.sources.tables import read_table, stream_folder, stream_table
 from footfall.streaming import feed, runner, worker
 
 # Restart point of the recovery jobs: 2025-03-06 12:00:00 UTC, in broker time.
 RESTART_AT = "2025-03-06 12:00:00"
 
-FEED_COLUMNS = ["subscriber_id", "msg_offset", "payload"]
-
-
-def _sized_by(*tables: str):
-    """Run a streaming job with shuffle (and so state) partitions sized from its input tables.
-
-    A checkpoint's first run fixes its state partition count; one partition per
-    128 MB of input, capped by the session's setting, keeps small inputs from
-    paying per-partition costs on every micro-batch.
-    """
+# With several stateful operators allowed to feed each other late rows, Spark filters
+# input by the previous batch's watermark. The worker's operators do not need that.
+ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+REPLAY_SETTINGS = {ONE_WATERMARK: "false", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def wrap(job):
-        @functools.wraps(job)
-        def run(spark: SparkSession, folder: str) -> DataFrame:
-            fs, Path = _filesystem(spark, folder)
-            size = sum(fs.getContentSummary(Path(table_path(folder, t))).getLength() for t in tables)
-            cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            n = max(1, min(cap, math.ceil(size / (128 * 1024 * 1024))))
-            with _shuffle_partitions(spark, n):
-                return job(spark, folder)
-
-        return run
-
-    return wrap
+FEED_COLUMNS = ["subscriber_id", "msg_offset", "payload"]
 
 
 def _start(spark: SparkSession, job: str) -> str:
@@ -66,13 +45,15 @@ def _read_results_topic(spark: SparkSession, path: str) -> DataFrame:
     return result_codec.decode(text, keep=()).select(*result_codec.RESULT_COLUMNS)
 
 
-def worker_writers(messages: DataFrame, run: str):
+def worker_writers(messages: DataFrame, run: str, size: float = settings.WINDOW_SECONDS,
+                   expiry: float = settings.WINDOW_EXPIRY_SECONDS):
     """The worker's two sinks: JSON results to the result topic folder, rejects to the quarantine.
 
     ``messages`` has the columns of ``visit_messages``: a file stream of the
     captured topic, or ``footfall.sources.kafka.read_visit_topic`` on a broker.
+    Windows last ``size`` seconds and are published ``expiry`` seconds after they end.
     """
-    counts = worker.count_windows(worker.accepted_visits(messages))
+    counts = worker.count_windows(worker.accepted_visits(messages), size, expiry)
     results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoints/results")
     rejects = messages.writeStream.foreachBatch(feed.quarantine_writer(f"{run}/quarantine")).option(
         "checkpointLocation", f"{run}/checkpoints/quarantine"
@@ -80,15 +61,15 @@ def worker_writers(messages: DataFrame, run: str):
     return results, rejects
 
 
-def run_worker(spark: SparkSession, folder: str, run: str) -> runner.RunReport:
+def run_worker(spark: SparkSession, folder: str, run: str, size: float = settings.WINDOW_SECONDS,
+               expiry: float = settings.WINDOW_EXPIRY_SECONDS) -> runner.RunReport:
     """Drain the visit topic through the counting worker into ``run``."""
     messages = stream_table(spark, folder, "visit_messages")
-    report = runner.drain(*worker_writers(messages, run))
+    report = runner.drain(*worker_writers(messages, run, size, expiry))
     runner.write_report(spark, report, f"{run}/progress")
     return report
 
 
-@_sized_by("visit_messages")
 def visit_count_worker(spark: SparkSession, folder: str) -> DataFrame:
     """The worker end to end; returns the windows it published."""
     run = _start(spark, "visit_count_worker")
@@ -96,7 +77,6 @@ def visit_count_worker(spark: SparkSession, folder: str) -> DataFrame:
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
-@_sized_by("visit_messages")
 def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The worker's quarantine after a run and a restart on the same checkpoint."""
     run = _start(spark, "stream_visit_rejects")
@@ -113,7 +93,6 @@ def _read_quarantine(spark: SparkSession, run: str) -> DataFrame:
     )
 
 
-@_sized_by("visit_messages")
 def pending_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows the worker still holds open after draining the topic, read from its state store."""
     run = _start(spark, "pending_windows")
@@ -136,7 +115,6 @@ def _stage(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-@_sized_by("visit_messages")
 def worker_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the worker after the records before the restart point and resume on its checkpoint."""
     run = _start(spark, "worker_restart_recovery")
@@ -156,7 +134,6 @@ def _set_aside_writer(spark: SparkSession, folder: str, run: str):
     return runner.append_to(worker.out_of_range(visits), "parquet", f"{run}/set_aside", f"{run}/checkpoints/set_aside")
 
 
-@_sized_by("visits")
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed distinct counts over the typed archive read as a stream."""
     run = _start(spark, "stream_window_counts")
@@ -168,7 +145,6 @@ def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_parquet_or_empty(spark, f"{run}/counts", schemas.COUNTS_DDL)
 
 
-@_sized_by("visits")
 def stream_window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct ids per window over the typed archive read as a stream."""
     run = _start(spark, "stream_window_id_sets")
@@ -181,7 +157,6 @@ def stream_window_id_sets(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_parquet_or_empty(spark, f"{run}/sets", schema)
 
 
-@_sized_by("visit_messages")
 def approx_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = _start(spark, "approx_stream_window_counts")
     messages = stream_table(spark, folder, "visit_messages")
@@ -191,81 +166,81 @@ def approx_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_parquet_or_empty(spark, f"{run}/counts", schema)
 
 
-def _arrival_steps(messages: DataFrame, step_micros: int) -> list:
-    """The arrival steps holding records, in order: one number per step of the topic's span."""
-    steps = messages.select(F.floor(F.unix_micros("broker_time") / F.lit(step_micros)).alias("s")).distinct()
-    return sorted(r.s for r in steps.collect())
-
-
-def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int):
+def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int = 3600) -> DataFrame:
     """Replay the topic one arrival step (say, an hour) per micro-batch on one checkpoint.
 
-    All steps are staged by one parallel write, a folder per step. Steps are
-    then released in time order, each by renaming its folder into the streamed
-    path (an atomic rename) and draining it with an AvailableNow run on the
-    same checkpoint, so every step is exactly one data micro-batch and late
-    visits are dropped against the watermark of the steps before it. Empty
-    batches between steps stay on: Spark drops late rows with the watermark
-    of the previous batch, so the empty batch after each step is what moves
-    the watermark forward before the next step arrives.
-
-    State partitions are sized from the data of one step, since a replay of
-    many small steps pays a fixed cost per state partition and batch.
-
-    Returns ``(step, staged records, report)`` per step and writes the
-    per-batch drop counts next to the results.
+    All steps are staged by one parallel write, a folder per step. One streaming
+    query stays alive while the steps are released in time order, each by renaming
+    its folder into the streamed path (an atomic rename) and waiting until the query
+    has taken it in. Every step thus is exactly one micro-batch and late visits are
+    dropped against the watermark of the steps before it. ``REPLAY_SETTINGS`` make
+    Spark drop late rows with the current watermark, not with that of the batch
+    before, which would take an empty batch after each step. The last step runs
+    without them, since only an empty batch after it publishes the windows it closes.
+
+    Returns the dropped visits, each record once: the accepted visits whose window
+    had ended by the watermark the query reported for their step. Their number per
+    step is kept in ``drops_per_batch`` next to the results.
     """
     messages = read_table(spark, folder, "visit_messages")
-    step_micros = int(step_seconds) * 1_000_000
-    step_col = F.floor(F.unix_micros("broker_time") / F.lit(step_micros)).cast("long")
+    step_col = F.floor(F.unix_micros("broker_time") / F.lit(int(step_seconds) * 1_000_000)).cast("long")
     staged, source = f"{run}/staged", f"{run}/source"
     messages.withColumn("step", step_col).write.partitionBy("step").parquet(staged)
-    steps = _arrival_steps(messages, step_micros)
     fs, Path = _filesystem(spark, staged)
     fs.mkdirs(Path(source))
-
-    def writer():
-        stream = stream_folder(spark, f"{source}/*", schemas.VISIT_MESSAGES)
-        counts = worker.count_windows(worker.accepted_visits(stream))
-        return runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoint")
-
-    done = []
-    partitions = _partitions_for(spark, table_path(folder, "visit_messages"), len(steps))
-    for i, s in enumerate(steps):
-        fs.rename(Path(f"{staged}/step={s}"), Path(f"{source}/step={s}"))
-        if i == 0:
-            # The state partition count is fixed by the first run of a checkpoint.
-            with _shuffle_partitions(spark, partitions):
-                report = runner.drain(writer())
-        else:
-            report = runner.drain(writer())
-        part = spark.read.schema(schemas.VISIT_MESSAGES).parquet(f"{source}/step={s}")
-        done.append((s, part, report))
-    rows = [(int(s), r.input_rows, r.dropped_late, _data_watermark(r)) for s, _, r in done]
-    spark.createDataFrame(rows, "step bigint, input_rows bigint, dropped_late bigint, watermark double").coalesce(
-        1
-    ).write.parquet(f"{run}/drops_per_batch")
-    return done
-
-
-def _partitions_for(spark: SparkSession, path: str, steps: int, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Shuffle partitions for micro-batches of ``1 / steps`` of the data at ``path``, capped by the session's."""
-    fs, Path = _filesystem(spark, path)
-    size = fs.getContentSummary(Path(path)).getLength()
-    per_step = size / max(steps, 1)
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, math.ceil(per_step / target_bytes)))
+    folders = [status.getPath().getName() for status in fs.listStatus(Path(staged))]
+    steps = sorted(int(name[len("step="):]) for name in folders if name.startswith("step="))
+
+    stream = stream_folder(spark, f"{source}/*", schemas.VISIT_MESSAGES)
+    counts = worker.count_windows(worker.accepted_visits(stream))
+    results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoint")
+    marks, report = [], runner.RunReport()
+
+    def release(step: int) -> None:
+        fs.rename(Path(f"{staged}/step={step}"), Path(f"{source}/step={step}"))
+
+    if len(steps) > 1:
+        with _settings(spark, REPLAY_SETTINGS):
+            live = results.trigger(processingTime="0 seconds").start()
+            try:
+                for s in steps[:-1]:
+                    release(s)
+                    live.processAllAvailable()
+                    marks.append((s, report.add(live).data_watermark()))
+            finally:
+                live.stop()
+    for s in steps[-1:]:
+        release(s)
+        with _settings(spark, {ONE_WATERMARK: "false"}):
+            marks.append((s, runner.drain(results).data_watermark()))
+
+    watermarks = spark.createDataFrame(marks, "step long, watermark double")
+    columns = "topic_partition int, msg_offset bigint, broker_time timestamp, value string, step long"
+    replayed = spark.read.schema(columns).parquet(source) if steps else spark.createDataFrame([], columns)
+    visits = visit_codec.decode(replayed, keep=("topic_partition", "msg_offset", "broker_time", "step"))
+    late = visits.join(watermarks, "step").where(window_end("timestamp") <= F.col("watermark"))
+    dropped = visit_codec.unique_records(late.select(
+        "topic_partition", "msg_offset", "broker_time", "account_id", "store_id", "id",
+        (F.floor(F.col("timestamp") / settings.WINDOW_SECONDS) * settings.WINDOW_SECONDS).cast("double").alias("ts_from"),
+        "watermark", F.col("step").alias("batch_step")))
+    dropped.write.parquet(f"{run}/dropped")
+    dropped = spark.read.schema(dropped.schema).parquet(f"{run}/dropped")
+    per_step = dropped.groupBy(F.col("batch_step").alias("step")).agg(F.count("*").alias("dropped"))
+    watermarks.join(per_step, "step", "left").fillna(0, ["dropped"]).coalesce(1).write.parquet(f"{run}/drops_per_batch")
+    return dropped
 
 
 @contextlib.contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int):
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold for queries started inside the block."""
+    before = {key: spark.conf.get(key) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -280,56 +255,18 @@ def _filesystem(spark: SparkSession, path: str):
     return Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), Path
 
 
-def _data_watermark(report: runner.RunReport):
-    """Epoch seconds of the watermark the step's data batch filtered late rows with, or None."""
-    for b in report.per_batch:
-        if b["input_rows"] and b["watermark"]:
-            w = datetime.datetime.fromisoformat(b["watermark"].replace("Z", "+00:00"))
-            return w.timestamp() if w.timestamp() > 0 else None
-    return None
-
-
 def hourly_drain_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows emitted when the topic is drained one arrival hour per micro-batch."""
     run = _start(spark, "hourly_drain_counts")
-    arrival_drains(spark, folder, run, 3600)
+    arrival_drains(spark, folder, run)
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
-@_sized_by("visit_messages")
 def stream_dropped_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """The visits a streaming worker dropped as late, replayed one arrival day per micro-batch.
+    """The visits a streaming worker that runs once an hour drops as late, each with the watermark it missed."""
+    return arrival_drains(spark, folder, _start(spark, "stream_dropped_visits"))
+
 
-    For each micro-batch the worker reports the watermark it filtered with;
-    the dropped visits are the batch's accepted visits whose window ended at
-    or before it. Their number per batch equals the worker's own
-    ``numRowsDroppedByWatermark`` (kept in ``drops_per_batch``).
-    """
-    run = _start(spark, "stream_dropped_visits")
-    done = arrival_drains(spark, folder, run, 86400)
-    dropped = []
-    for s, part, report in done:
-        w = _data_watermark(report)
-        if w is None:
-            continue
-        visits = visit_codec.decode(part).withColumn("ts_from", F.floor(F.col("timestamp") / 60.0) * 60.0)
-        late = visits.where(window_end("timestamp") <= F.lit(w)).select(
-            "topic_partition", "msg_offset", "broker_time", "account_id", "store_id", "id", "ts_from",
-            F.lit(w).alias("watermark"), F.lit(int(s)).cast("long").alias("batch_step"),
-        )
-        dropped.append(late)
-    path = f"{run}/dropped"
-    schema = ("topic_partition int, msg_offset bigint, broker_time timestamp, account_id bigint, store_id string, "
-              "id string, ts_from double, watermark double, batch_step bigint")
-    if dropped:
-        union = dropped[0]
-        for d in dropped[1:]:
-            union = union.unionByName(d)
-        union.write.parquet(path)
-    return sinks.read_parquet_or_empty(spark, path, schema)
-
-
-@_sized_by("result_messages")
 def result_report_consumer(spark: SparkSession, folder: str) -> DataFrame:
     """Read published counts as a stream and write a report line for each."""
     run = _start(spark, "result_report_consumer")
@@ -345,19 +282,18 @@ def result_report_consumer(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@_sized_by("result_messages")
 def result_table_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a results table current from the result topic, one merge per micro-batch.
 
-    The topic is staged as several files and read one file per micro-batch,
-    so the merge runs over several batches of arbitrary size.
+    The topic is staged in order of arrival and read in about eight micro-batches,
+    whatever its size, so the merge runs over several batches.
     """
     run = _start(spark, "result_table_upsert_stream")
     messages = read_table(spark, folder, "result_messages")
     source = f"{run}/source"
-    day = F.floor(F.unix_micros("broker_time") / F.lit(86_400_000_000))
-    messages.repartition(day).write.parquet(source)
-    stream = spark.readStream.schema(schemas.RESULT_MESSAGES).option("maxFilesPerTrigger", 1).parquet(source)
+    files = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    messages.repartitionByRange(files, "broker_time", "msg_offset").write.parquet(source)
+    stream = spark.readStream.schema(schemas.RESULT_MESSAGES).option("maxFilesPerTrigger", -(-files // 8)).parquet(source)
     accepted = result_codec.decode(stream)
     table = f"{run}/results"
     writer = accepted.writeStream.foreachBatch(feed.upsert_writer(table)).option("checkpointLocation", f"{run}/checkpoint")
@@ -396,7 +332,6 @@ def _read_feed(spark: SparkSession, run: str) -> DataFrame:
     return sinks.read_parquet_or_empty(spark, f"{run}/feed", schema).select(*FEED_COLUMNS)
 
 
-@_sized_by("result_messages", "subscriber_commands")
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver each published count to the subscribers whose filter accepts it when it arrives."""
     run = _start(spark, "dashboard_feed")
@@ -408,7 +343,6 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _read_feed(spark, run)
 
 
-@_sized_by("result_messages", "subscriber_commands")
 def feed_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the feed after the first part of the results, crash mid-batch, and recover."""
     run = _start(spark, "feed_restart_recovery")
@@ -434,7 +368,6 @@ def feed_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return _read_feed(spark, run)
 
 
-@_sized_by("visit_messages", "subscriber_commands")
 def visits_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Count expired windows from the visit topic, publish them, and route each to subscribers.
 

@@ -253,14 +253,6 @@ def ingestion_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pending_windows_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows not yet expired when the whole topic has been read: ``ts_to > W - expiry``."""
-    accepted = visit_codec.decode(_messages(spark, folder))
-    counts = counting.window_counts(accepted)
-    horizon = accepted.agg(F.max("timestamp").alias("w"))
-    return counts.join(horizon, F.col("ts_to") > F.col("w") - F.lit(settings.WINDOW_EXPIRY_SECONDS)).drop("w")
-
-
 # Reference SQL for the arrival-order jobs: the watermark of a record is the
 # largest accepted event time among earlier records in arrival order, minus 10 s.
 ARRIVAL_SCAN_SQL = f"""

@@ -49,17 +49,6 @@ PRODUCER_RUNS = T.StructType(
     ]
 )
 
-# A window count as used inside plans and in the results table.
-WINDOW_COUNTS = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("store_id", T.StringType()),
-        T.StructField("ts_from", T.DoubleType()),
-        T.StructField("ts_to", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
 TABLE_SCHEMAS = {
     "visit_messages": VISIT_MESSAGES,
     "visits": VISITS,

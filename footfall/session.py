@@ -27,14 +27,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged inputs and written tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    that is unset (a local session, as in tests) does footfall pick a fresh
-    temporary folder and set it, so that every later call agrees on it.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. When that is
+    unset, a session in one process (as in tests) gets a fresh temporary folder,
+    which is set so that every later call agrees on it; a cluster, whose
+    executors could not see such a folder, gets an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors of {master} share")
         root = tempfile.mkdtemp(prefix="footfall-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
         spark.conf.set(CHECKPOINT_CONF, root)

@@ -29,7 +29,6 @@ def read_visit_topic(spark: SparkSession, broker_url: str, topic: str = "visits"
         .option("kafka.bootstrap.servers", _servers(broker_url))
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
         .load()
     )
     return raw.select(

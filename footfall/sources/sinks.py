@@ -18,11 +18,6 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwr
     writer.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 def write_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
     """Write one string column as a text file, one line per row."""
     df.select(column).write.mode(mode).text(path)

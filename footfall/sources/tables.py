@@ -1,9 +1,8 @@
 """Reading the service's tables as batch DataFrames or as file streams.
 
 Each table is a Parquet dataset ``<folder>/<name>.parquet`` read with its
-declared schema. Streams read the folder with a glob filter so the same file
-(or, in production, a growing folder of files) feeds a Structured Streaming
-query; a Kafka topic plugs in through ``footfall.sources.kafka``.
+declared schema. A table may be one file or a growing folder of part files, and
+either feeds a Structured Streaming query; a Kafka topic plugs in through ``footfall.sources.kafka``.
 """
 
 from __future__ import annotations
@@ -25,14 +24,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A service table as a streaming DataFrame over its folder."""
-    reader = (
-        spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    """A service table as a streaming DataFrame, whether it is one file or a folder of part files.
+
+    Spark streams folders only, but takes whatever a pattern matches; the
+    bracket makes the table's own path such a pattern.
+    """
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema) -> DataFrame:

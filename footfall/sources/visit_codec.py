@@ -46,7 +46,7 @@ def _decode(df: DataFrame, value: str) -> DataFrame:
     return J.evaluate_once(
         members.select(
             *[c for c in df.columns],
-            J.as_string(i).alias("id"),
+            F.when(J.is_number(i), J.number_text(i, F.col(value), "id")).otherwise(J.as_string(i)).alias("id"),
             J.as_long(a).alias("account_id"),
             J.as_string(s).alias("store_id"),
             ts.alias("timestamp"),

@@ -8,6 +8,7 @@ the last committed batch.
 
 from __future__ import annotations
 
+import datetime
 import json
 from dataclasses import dataclass, field
 
@@ -15,23 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Seconds between looks at a running query, which remembers its latest progress updates only.
+POLL_SECONDS = 1
+
+
 @dataclass
 class RunReport:
-    """What a drained run did: input rows, rows dropped as late, batches."""
+    """What a query did: batches run, rows read, and rows dropped as late.
+
+    A record exported twice and dropped counts twice here, as the query sees rows.
+    """
 
     batches: int = 0
     input_rows: int = 0
     dropped_late: int = 0
     per_batch: list = field(default_factory=list)
+    latest: str = ""
 
     def add(self, query: StreamingQuery) -> "RunReport":
-        return self.add_progress(query.recentProgress)
-
-    def add_progress(self, progress) -> "RunReport":
-        for p in progress:
-            dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+        """Take in the query's progress updates that are newer than those taken in before."""
+        for p in query.recentProgress:
+            if p["timestamp"] <= self.latest:
+                continue
+            self.latest = p["timestamp"]
             # Each operator reports the rows it dropped itself; a row dropped upstream never
             # reaches the next operator, so the sum counts every dropped row once.
+            dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
             self.batches += 1
             self.input_rows += p.get("numInputRows", 0)
             self.dropped_late += dropped
@@ -41,24 +51,31 @@ class RunReport:
             )
         return self
 
+    def data_watermark(self) -> float | None:
+        """Epoch seconds of the watermark that the latest batch with input filtered late rows with, or None."""
+        for b in reversed(self.per_batch):
+            if b["input_rows"] and b["watermark"]:
+                seconds = datetime.datetime.fromisoformat(b["watermark"].replace("Z", "+00:00")).timestamp()
+                return seconds if seconds > 0 else None
+        return None
+
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
 
 
-def drain(*writers, report: RunReport | None = None) -> RunReport:
-    """Start each ``DataStreamWriter`` with an AvailableNow trigger and wait for all of them."""
-    report = report or RunReport()
+def drain(*writers) -> RunReport:
+    """Start each ``DataStreamWriter`` with an AvailableNow trigger, wait for all, and report on the first."""
+    report = RunReport()
     queries = [w.trigger(availableNow=True).start() for w in writers]
     try:
         for q in queries:
-            q.awaitTermination()
+            while not q.awaitTermination(POLL_SECONDS):
+                report.add(queries[0])
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-    for q in queries:
-        report.add(q)
-    return report
+    return report.add(queries[0])
 
 
 def append_to(df: DataFrame, fmt: str, path: str, checkpoint: str):

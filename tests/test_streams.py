@@ -170,13 +170,40 @@ def test_hourly_drains_drop_late_visits_batch_by_batch(spark, tmp_path):
         (3, "z", 9, "flush", 600),
     ])
     run = session.run_folder(spark, "test_hourly")
-    done = streams.arrival_drains(spark, str(tmp_path), run, 3600)
-    assert [r.dropped_late for _, _, r in done] == [0, 0, 1, 0]
+    dropped = streams.arrival_drains(spark, str(tmp_path), run, 3600)
+    assert [(r.id, r.msg_offset) for r in dropped.collect()] == [("f", 9)]
+    per_step = spark.read.parquet(f"{run}/drops_per_batch").orderBy("step")
+    assert [r.dropped for r in per_step.collect()] == [0, 0, 1, 0]
     got = _counts(streams._read_results_topic(spark, f"{run}/result_topic").collect())
     assert got == {(1, "us", T): 3, (1, None, T): 1, (1, "None", T): 1, (2, "uk", T): 1,
                    (1, "us", T + 60): 2, (2, "uk", T + 60): 1}
 
 
+def test_tables_stored_as_folders_are_streamed(spark, odd, tmp_path):
+    for name in ("visit_messages", "visits", "result_messages", "subscriber_commands"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.visit_count_worker, streams.stream_window_counts, streams.result_report_consumer, streams.dashboard_feed):
+        one_file, parts = (sorted(map(str, job(spark, folder).collect())) for folder in (odd, str(tmp_path)))
+        assert one_file == parts and one_file
+
+
+def test_worker_takes_window_size_and_expiry(spark, tmp_path):
+    _write_topic(tmp_path, [(0, "a", 1, "us", 0), (0, "b", 1, "us", 299), (0, "c", 1, "us", 300), (0, "z", 9, "flush", 400)])
+    run = session.run_folder(spark, "test_window_size")
+    report = streams.run_worker(spark, str(tmp_path), run, size=300, expiry=100)
+    assert (report.input_rows, report.dropped_late) == (4, 0)
+    rows = streams._read_results_topic(spark, f"{run}/result_topic").collect()
+    assert [(r.account_id, r.ts_from, r.ts_to, r["count"]) for r in rows] == [(1, T, T + 300, 2)]
+
+
+def test_empty_tables_give_empty_results(spark, odd, tmp_path):
+    for name in ("visit_messages", "result_messages", "subscriber_commands"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (results.collate_results, topic.late_visits, subscribers.subscriber_routing, subscribers.subscriber_timeline,
+                subscribers.subscriber_filter_intervals, streams.dashboard_feed, streams.hourly_drain_counts):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_approx_daily_counts(spark, sf001):
     from footfall.plans import counts
     ids = defaultdict(set)
@@ -190,7 +217,7 @@ def test_approx_daily_counts(spark, sf001):
 
 
 def test_dropped_visits_use_the_workers_watermark(spark, tmp_path):
-    # Made-up topic: the lateness scenario above, one arrival day per step.
+    # Made-up topic: the lateness scenario above, a day between arrivals.
     _write_topic(tmp_path, [
         (0, "a", 1, "us", 0), (0, "b", 1, "us", 60),
         (24, "d", 1, "us", 20), (24, "e", 2, "uk", 75),
