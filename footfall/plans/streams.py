@@ -177,6 +177,7 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
     Spark drop late rows with the current watermark, not with that of the batch
     before, which would take an empty batch after each step. The last step runs
     without them, since only an empty batch after it publishes the windows it closes.
+    Steps taken in leave the streamed path, so listing it costs the same for each.
 
     Returns the dropped visits, each record once: the accepted visits whose window
     had ended by the watermark the query reported for their step. Their number per
@@ -184,10 +185,11 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
     """
     messages = read_table(spark, folder, "visit_messages")
     step_col = F.floor(F.unix_micros("broker_time") / F.lit(int(step_seconds) * 1_000_000)).cast("long")
-    staged, source = f"{run}/staged", f"{run}/source"
+    staged, source, taken = f"{run}/staged", f"{run}/source", f"{run}/taken"
     messages.withColumn("step", step_col).write.partitionBy("step").parquet(staged)
     fs, Path = _filesystem(spark, staged)
     fs.mkdirs(Path(source))
+    fs.mkdirs(Path(taken))
     folders = [status.getPath().getName() for status in fs.listStatus(Path(staged))]
     steps = sorted(int(name[len("step="):]) for name in folders if name.startswith("step="))
 
@@ -196,27 +198,29 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
     results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoint")
     marks, report = [], runner.RunReport()
 
-    def release(step: int) -> None:
-        fs.rename(Path(f"{staged}/step={step}"), Path(f"{source}/step={step}"))
+    def move(step: int, before: str, after: str) -> None:
+        fs.rename(Path(f"{before}/step={step}"), Path(f"{after}/step={step}"))
 
     if len(steps) > 1:
         with _settings(spark, REPLAY_SETTINGS):
             live = results.trigger(processingTime="0 seconds").start()
             try:
                 for s in steps[:-1]:
-                    release(s)
+                    move(s, staged, source)
                     live.processAllAvailable()
+                    move(s, source, taken)
                     marks.append((s, report.add(live).data_watermark()))
             finally:
                 live.stop()
     for s in steps[-1:]:
-        release(s)
+        move(s, staged, source)
         with _settings(spark, {ONE_WATERMARK: "false"}):
             marks.append((s, runner.drain(results).data_watermark()))
+        move(s, source, taken)
 
     watermarks = spark.createDataFrame(marks, "step long, watermark double")
     columns = "topic_partition int, msg_offset bigint, broker_time timestamp, value string, step long"
-    replayed = spark.read.schema(columns).parquet(source) if steps else spark.createDataFrame([], columns)
+    replayed = spark.read.schema(columns).parquet(taken) if steps else spark.createDataFrame([], columns)
     visits = visit_codec.decode(replayed, keep=("topic_partition", "msg_offset", "broker_time", "step"))
     late = visits.join(watermarks, "step").where(window_end("timestamp") <= F.col("watermark"))
     dropped = visit_codec.unique_records(late.select(
