@@ -83,11 +83,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's loss under a model of good text minus its loss under a model of all other text, per character."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    marked = docs.join(good, F.col("doc_id") == F.col("good_id"), "left")
-    characters = language_model.vocabulary(docs, "text", language_model.SYMBOLS)
-    differences = language_model.loss_differences(marked, F.col("good_id").isNotNull(), characters)
-    return docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_tokens"),
-                       language_model.score(spark, F.col("text"), characters, differences).alias("score"))
+    """Every document's loss under a model of good text minus its loss under a model of all other text, per word.
+
+    Good text is every document that the quality classifier accepts, so it grows with the corpus, not with the labels.
+    """
+    docs = read_table(spark, folder, "documents")
+    model = quality.train(docs, read_table(spark, folder, "labels"))
+    found = language_model.loss_differences(docs, quality.score(F.col("text"), model) >= QUALITY_THRESHOLD)
+    return found.withColumnRenamed("id", "doc_id")

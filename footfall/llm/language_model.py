@@ -1,104 +1,168 @@
 """Cross-entropy difference: how much better a model of target text predicts a document than a model of the rest.
 
-Both models are n-gram models over characters. They share one vocabulary, the
-commonest characters of the whole corpus, and the same smoothing, so their losses
-can be subtracted token by token.
+Both models are word bigram models. They share one vocabulary and the same
+smoothing, so their losses can be subtracted word by word. The bigram counts stay
+in a Spark table that grows with the corpus: documents are grouped into blocks, and
+each block receives the counts of the bigrams it holds.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-ORDER = 4
-SYMBOLS = 48
-BATCH_TEXTS = 500
+from footfall.llm.shared import written
+
+TOKEN = re.compile(r"\w+|[^\w\s]")
+LEAST_SHARE = 2e-5
+BLOCK_TOKENS = 2_000_000
+HELD_WORDS = 500_000
+#: Word numbers are 16 bits wide, so that a bigram fits 32 bits.
+NUMBERS = 1 << 16
+
 
+class Numbers(dict):
+    """Word numbers from 1; words outside the vocabulary are 0."""
 
-def codepoints(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    def __missing__(self, word: str) -> int:
+        return 0
 
 
-def vocabulary(texts: DataFrame, text_col: str, symbols: int) -> np.ndarray:
-    """The ``symbols - 1`` commonest characters over all texts; every other character counts as one more symbol, 0."""
+def vocabulary(texts: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE) -> list[str]:
+    """The words that make up at least ``least_share`` of all words, hence at most ``1 / least_share`` of them."""
+    if least_share * NUMBERS <= 1:
+        raise ValueError(f"least_share must be over {1 / NUMBERS}")
 
     def counted(batches):
+        times: dict[str, int] = {}
         for batch in batches:
-            for at in range(0, len(batch), BATCH_TEXTS):
-                found, times = np.unique(codepoints("".join(x or "" for x in batch["t"][at:at + BATCH_TEXTS])), return_counts=True)
-                yield pd.DataFrame({"character": found.astype(np.int64), "times": times})
+            for text in batch["t"]:
+                for word in TOKEN.findall((text or "").lower()):
+                    times[word] = times.get(word, 0) + 1
+                if len(times) >= HELD_WORDS:
+                    yield pd.DataFrame({"word": list(times), "times": list(times.values())})
+                    times = {}
+        yield pd.DataFrame({"word": list(times), "times": list(times.values())}).astype({"word": "object", "times": "int64"})
+
+    counts = texts.select(F.col(text_col).alias("t")).mapInPandas(counted, "word string, times long")
+    counts = written(counts.groupBy("word").agg(F.sum("times").alias("times")), "word_counts")
+    total = counts.agg(F.sum("times")).first()[0] or 0
+    return sorted(row["word"] for row in counts.where(F.col("times") >= least_share * total).select("word").collect())
+
+
+def numbered(texts: DataFrame, target: Column, words: list[str], id_col: str, text_col: str) -> DataFrame:
+    """Each text as word numbers, with the block it belongs to: ``block, id, target, tokens``."""
+    # Ids travel as text: pandas would turn whole numbers with a null among them into inexact floats.
+    rows = texts.select(F.col(id_col).cast("string").alias("id"), F.coalesce(target, F.lit(False)).alias("target"), F.col(text_col).alias("t"))
+
+    def encoded(batches):
+        numbers = Numbers(zip(words, range(1, len(words) + 1)))
+        block, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            blocks, tokens = [], []
+            for text in batch["t"]:
+                found = TOKEN.findall((text or "").lower())
+                tokens.append(np.fromiter(map(numbers.__getitem__, found), np.uint16, len(found)).tobytes())
+                blocks.append(block)
+                size += len(found)
+                if size >= BLOCK_TOKENS:
+                    block, size = block + 1, 0
+            yield batch[["id", "target"]].assign(block=blocks, tokens=tokens)
 
-    counts = texts.select(F.col(text_col).alias("t")).mapInPandas(counted, "character long, times long")
-    common = counts.groupBy("character").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "character").limit(symbols - 1)
-    return np.sort(np.array([row["character"] for row in common.collect()], np.uint32))
+    return rows.mapInPandas(encoded, "id string, target boolean, block long, tokens binary")
 
 
-def contexts(text: str | None, characters: np.ndarray, order: int, symbols: int) -> np.ndarray:
-    """Codes of the n-grams that end at each character; the text's beginning is filled up with symbol 0."""
-    points = codepoints(text or "")
-    if not len(points) or not len(characters):
-        return np.zeros(len(points), np.int64)
-    at = np.minimum(np.searchsorted(characters, points), len(characters) - 1)
-    padded = np.concatenate([np.zeros(order - 1, np.int64), np.where(characters[at] == points, at + 1, 0)])
-    codes = np.zeros(len(points), np.int64)
-    for k in range(order):
-        codes = codes * symbols + padded[k:k + len(points)]
-    return codes
+def bigrams(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams that end at each word of some texts, and the texts' lengths; a text's beginning counts as word 0."""
+    sizes = np.array([len(x) // 2 for x in tokens], np.int64)
+    last = np.frombuffer(b"".join(tokens), np.uint16).astype(np.uint32)
+    before = np.concatenate([np.zeros(1, np.uint32), last[:-1]])[:len(last)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    return before << np.uint32(16) | last, sizes
 
 
-def log_probabilities(counts: np.ndarray, order: int, symbols: int, weight: float = 5.0) -> np.ndarray:
-    """Log-probability of each n-gram's last character after the others.
+def bigram_counts(texts: DataFrame) -> DataFrame:
+    """How often each bigram of a block occurs in target and other texts, in the block and in all: ``block, code, target, other``."""
 
-    Each order's estimate is mixed with the next lower one as if that had been seen
-    ``weight`` times; the lowest order is mixed with equal chances.
-    """
-    lower = np.full(symbols, 1.0 / symbols)
-    for n in range(1, order + 1):
-        seen = counts.reshape(-1, symbols**n).sum(axis=0).reshape(-1, symbols)
-        prior = np.tile(lower.reshape(-1, symbols), (len(seen) // max(1, len(lower) // symbols), 1))
-        lower = ((seen + weight * prior) / (seen.sum(axis=1, keepdims=True) + weight)).ravel()
-    return np.log(lower)
+    def counted(batches):
+        for batch in batches:
+            for block, rows in batch.groupby("block", sort=False):
+                codes, sizes = bigrams(list(rows["tokens"]))
+                wanted = np.repeat(rows["target"].to_numpy(bool), sizes)
+                found, which = np.unique(codes, return_inverse=True)
+                target = np.bincount(which, wanted, len(found)).astype(np.int64)
+                yield pd.DataFrame({"block": block, "code": found.view(np.int32), "target": target,
+                                    "other": np.bincount(which, minlength=len(found)) - target})
 
+    counts = texts.select("block", "target", "tokens").mapInPandas(counted, "block long, code int, target long, other long")
+    # Merged within each task first; a bigram then has one row for each block, however common it is.
+    merged = counts.groupBy("code", "block").agg(F.sum("target").alias("target"), F.sum("other").alias("other"))
+    everywhere = Window.partitionBy("code")
+    return merged.select("block", "code", F.sum("target").over(everywhere).alias("target"), F.sum("other").over(everywhere).alias("other"))
 
-def loss_differences(texts: DataFrame, target: Column, characters: np.ndarray, text_col: str = "text", order: int = ORDER,
-                     symbols: int = SYMBOLS) -> np.ndarray:
-    """For every n-gram, the loss of the target's model minus the loss of the background's.
 
-    Rows where ``target`` is true train the one model, all others the other. Every
-    text is counted whole. The driver gets at most ``symbols ** order`` counts.
-    """
+def word_counts(texts: DataFrame) -> np.ndarray:
+    """Counts by word number, for target and other texts: rows 0 and 1 as the last word of a bigram, 2 and 3 as the first."""
 
     def counted(batches):
-        totals = np.zeros((2, symbols**order), np.int64)
+        totals = np.zeros((4, NUMBERS), np.int64)
         for batch in batches:
-            for text, wanted in zip(batch["t"], batch["wanted"]):
-                codes, times = np.unique(contexts(text, characters, order, symbols), return_counts=True)
-                totals[int(bool(wanted)), codes] += times
+            codes, sizes = bigrams(list(batch["tokens"]))
+            wanted = np.repeat(batch["target"].to_numpy(bool), sizes)
+            for side, chosen in enumerate((codes[wanted], codes[~wanted])):
+                totals[side] += np.bincount(chosen & np.uint32(NUMBERS - 1), minlength=NUMBERS)
+                totals[side + 2] += np.bincount(chosen >> np.uint32(16), minlength=NUMBERS)
         seen = np.flatnonzero(totals.any(axis=0))
-        for part in np.array_split(seen, 1 + len(seen) // 100_000):
-            yield pd.DataFrame({"code": part, "background": totals[0, part], "target": totals[1, part]})
-
-    rows = texts.select(F.col(text_col).alias("t"), F.coalesce(target, F.lit(False)).alias("wanted"))
-    merged = rows.mapInPandas(counted, "code int, background long, target long").groupBy("code").agg(
-        F.sum("background").alias("background"), F.sum("target").alias("target")).toPandas()
-    models = []
-    for side in ("target", "background"):
-        counts = np.zeros(symbols**order)
-        counts[merged["code"].to_numpy(np.int64)] = merged[side]
-        models.append(log_probabilities(counts, order, symbols))
-    return (models[1] - models[0]).astype(np.float32)
-
-
-def score(spark, text: Column, characters: np.ndarray, differences: np.ndarray, order: int = ORDER, symbols: int = SYMBOLS) -> Column:
-    """Mean loss difference per character: the lower, the more a text is like the target. Null and empty texts score 0."""
-    shared = spark.sparkContext.broadcast(differences)
-
-    @F.pandas_udf(DoubleType())
-    def scored(texts: pd.Series) -> pd.Series:
-        table = shared.value
-        return pd.Series([float(table[contexts(x, characters, order, symbols)].mean(dtype=np.float64)) if x else 0.0 for x in texts], dtype="float64")
-
-    return scored(text)
+        yield pd.DataFrame({"number": seen, **{f"n{i}": totals[i, seen] for i in range(4)}})
+
+    columns = [f"n{i}" for i in range(4)]
+    counts = texts.select("target", "tokens").mapInPandas(counted, "number int, n0 long, n1 long, n2 long, n3 long")
+    found = counts.groupBy("number").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+    totals = np.zeros((4, NUMBERS))
+    totals[:, found["number"].to_numpy(np.int64)] = found[columns].to_numpy(float).T
+    return totals
+
+
+def losses(codes: np.ndarray, seen: np.ndarray, words: np.ndarray, firsts: np.ndarray, size: int, weight: float) -> np.ndarray:
+    """A model's loss for each bigram, given how often it, its last word and its first word were seen.
+
+    The bigram's share is mixed with the word's as if that had been seen ``weight``
+    times, and the word's in the same way with equal chances for all ``size`` words.
+    """
+    last, first = codes & np.uint32(NUMBERS - 1), codes >> np.uint32(16)
+    alone = (words[last] + weight / size) / (words.sum() + weight)
+    return -np.log((seen + weight * alone) / (firsts[first] + weight))
+
+
+def loss_differences(docs: DataFrame, target: Column, id_col: str = "doc_id", text_col: str = "text",
+                     least_share: float = LEAST_SHARE, weight: float = 5.0) -> DataFrame:
+    """Each document's mean loss a word under the target's model minus that under the model of all other text.
+
+    Returns ``id, n_tokens, score``, one row for each row of ``docs``; the lower the
+    score, the more a text is like the target. Rows where ``target`` is true train the
+    one model, all others (null too) the other; every text is counted whole. Null and
+    empty texts score 0. Repeated rows count and are scored each. Other columns are not looked at.
+    """
+    words = vocabulary(docs, text_col, least_share)
+    texts = written(numbered(docs, target, words, id_col, text_col), "numbered_texts")
+    totals = word_counts(texts)
+    size = len(words) + 1
+
+    def scored(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        codes, sizes = bigrams(list(rows["tokens"]))
+        counts = counts.assign(code=counts["code"].to_numpy(np.int32).view(np.uint32)).sort_values("code")
+        known = counts["code"].to_numpy()
+        difference = (losses(known, counts["target"].to_numpy(), totals[0], totals[2], size, weight)
+                      - losses(known, counts["other"].to_numpy(), totals[1], totals[3], size, weight))
+        of = np.repeat(np.arange(len(rows)), sizes)
+        sums = np.bincount(of, difference[np.searchsorted(known, codes)], len(rows))
+        return pd.DataFrame({"id": rows["id"], "n_tokens": sizes, "score": sums / np.maximum(sizes, 1)})
+
+    blocks = texts.select("block", "id", "tokens").groupBy("block").cogroup(bigram_counts(texts).groupBy("block"))
+    found = blocks.applyInPandas(scored, "id string, n_tokens long, score double")
+    return found.select(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "n_tokens", "score")

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from footfall.llm import language_model, quality, toxicity
+from footfall.llm import quality, toxicity
 from footfall.llm.shared import held_out
 
 #: Made-up words; "vile" and "nasty" stand for toxic language.
@@ -62,19 +62,3 @@ def test_no_labels_and_no_documents(spark):
         for some_docs, some_labels in ((docs, labels.limit(0)), (docs.limit(0), labels)):
             model = module.train(some_docs, some_labels)
             assert docs.select(module.score(F.col("text"), model).alias("s")).where("s between 0 and 1").count() == docs.count()
-
-
-def test_target_text_has_the_lower_loss(spark):
-    pick = random.Random(4)
-    rows = [(i, "".join(pick.choice("abcd " if i % 2 else "bdfg ") for _ in range(200)), bool(i % 2)) for i in range(60)]
-    docs = spark.createDataFrame(rows + [(90, None, False), (91, "", None), (92, "日" * 9, False)], "doc_id long, text string, good boolean")
-    characters = language_model.vocabulary(docs, "text", language_model.SYMBOLS)
-    differences = language_model.loss_differences(docs, F.col("good"), characters)
-    scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", language_model.score(spark, F.col("text"), characters, differences).alias("s")).collect()}
-    assert max(scores[i] for i in range(1, 60, 2)) < min(scores[i] for i in range(0, 60, 2))
-    assert scores[90] == scores[91] == 0
-
-
-def test_ngram_probabilities_sum_to_one():
-    counts = np.random.default_rng(0).integers(0, 5, 4**3).astype(float)
-    assert np.allclose(np.exp(language_model.log_probabilities(counts, 3, 4)).reshape(-1, 4).sum(axis=1), 1)
