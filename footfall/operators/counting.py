@@ -8,7 +8,7 @@ window. A null store is a group of its own (``groupBy`` keeps nulls apart).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import settings
@@ -59,6 +59,18 @@ def window_id_sets(visits: DataFrame, size: float = settings.WINDOW_SECONDS) ->
 HLL_LG_K = 12
 
 
+def spikes(counts: DataFrame, least: int = 5, factor: int = 3) -> DataFrame:
+    """60-second windows with at least ``least`` visits and over ``factor`` times the mean minute of the hour before.
+
+    Returns the window key, ``count`` and ``hour_before``; minutes without visits count as 0. A
+    key has at most one row a minute here, however many visits it draws.
+    """
+    hour = Window.partitionBy("account_id", "store_id").orderBy(F.col("ts_from").cast("long")).rangeBetween(-3600, -1)
+    rows = counts.withColumn("hour_before", F.coalesce(F.sum("count").over(hour), F.lit(0)))
+    spike = (F.col("count") >= least) & (F.col("count") * 60 > F.col("hour_before") * factor)
+    return rows.where(spike).select(*WINDOW_KEY, "count", "hour_before")
+
+
 def approx_distinct(column: str, lg_k: int = HLL_LG_K):
     """Estimated distinct count from an Apache DataSketches HLL sketch.
 

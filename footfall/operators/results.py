@@ -64,4 +64,11 @@ def reconcile(published: DataFrame, recount: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["WINDOW_KEY", "latest", "merge", "reconcile"]
+def corrections(published: DataFrame, recount: DataFrame, closed_at: float) -> DataFrame:
+    """Recounted windows that ended by ``closed_at`` and were published with another count or not at all."""
+    p = published.select(*WINDOW_KEY, "count")
+    r = recount.where(F.col("ts_to") <= F.lit(closed_at))
+    return r.join(p, [*_key_match(r, p), r["count"] == p["count"]], "left_anti").select(*WINDOW_KEY, "ts_to", "count")
+
+
+__all__ = ["WINDOW_KEY", "corrections", "latest", "merge", "reconcile"]

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from footfall import schemas, session, settings
 from footfall.functions.windows import window_end
+from footfall.operators import producer
 from footfall.operators import subscriptions as subs
 from footfall.plans import results as results_plans
 from footfall.plans import subscribers as subscriber_plans
 from footfall.plans import topic as topic_plans
 from footfall.plans.subscribers import classified_commands
 from footfall.sources import result_codec, sinks, visit_codec
-from footfall.sources.tables import read_table, stream_folder, stream_table
+from footfall.sources.tables import read_table, stream_folder, stream_table, table_path
 from footfall.streaming import feed, runner, worker
 
 # Restart point of the recovery jobs: 2025-03-06 12:00:00 UTC, in broker time.
 RESTART_AT = "2025-03-06 12:00:00"
 
+# The producer's demonstration counts in five-minute windows.
+PRODUCED_WINDOW_SECONDS = 300
+PRODUCED_EXPIRY_SECONDS = 30
+
 # With several stateful operators allowed to feed each other late rows, Spark filters
 # input by the previous batch's watermark. The worker's operators do not need that.
 ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -46,15 +51,18 @@ def _read_results_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def worker_writers(messages: DataFrame, run: str, size: float = settings.WINDOW_SECONDS,
-                   expiry: float = settings.WINDOW_EXPIRY_SECONDS):
+                   expiry: float = settings.WINDOW_EXPIRY_SECONDS, publish=None):
     """The worker's two sinks: JSON results to the result topic folder, rejects to the quarantine.
 
     ``messages`` has the columns of ``visit_messages``: a file stream of the
     captured topic, or ``footfall.sources.kafka.read_visit_topic`` on a broker.
     Windows last ``size`` seconds and are published ``expiry`` seconds after they end.
+    Results go to a folder, or where ``publish(records, checkpoint=...)`` writes them, such as
+    ``functools.partial(kafka.publish, broker_url=..., topic=...)``.
     """
     counts = worker.count_windows(worker.accepted_visits(messages), size, expiry)
-    results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoints/results")
+    records, checkpoint = worker.as_result_records(counts), f"{run}/checkpoints/results"
+    results = publish(records, checkpoint=checkpoint) if publish else runner.append_to(records, "text", f"{run}/result_topic", checkpoint)
     rejects = messages.writeStream.foreachBatch(feed.quarantine_writer(f"{run}/quarantine")).option(
         "checkpointLocation", f"{run}/checkpoints/quarantine"
     )
@@ -62,10 +70,10 @@ def worker_writers(messages: DataFrame, run: str, size: float = settings.WINDOW_
 
 
 def run_worker(spark: SparkSession, folder: str, run: str, size: float = settings.WINDOW_SECONDS,
-               expiry: float = settings.WINDOW_EXPIRY_SECONDS) -> runner.RunReport:
-    """Drain the visit topic through the counting worker into ``run``."""
+               expiry: float = settings.WINDOW_EXPIRY_SECONDS, publish=None) -> runner.RunReport:
+    """Drain the visit topic through the counting worker into ``run``; see ``worker_writers`` for ``publish``."""
     messages = stream_table(spark, folder, "visit_messages")
-    report = runner.drain(*worker_writers(messages, run, size, expiry))
+    report = runner.drain(*worker_writers(messages, run, size, expiry, publish))
     runner.write_report(spark, report, f"{run}/progress")
     return report
 
@@ -77,6 +85,17 @@ def visit_count_worker(spark: SparkSession, folder: str) -> DataFrame:
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
+def producer_to_counts(spark: SparkSession, folder: str, size: float = PRODUCED_WINDOW_SECONDS,
+                       expiry: float = PRODUCED_EXPIRY_SECONDS) -> DataFrame:
+    """Publish the requested runs' visits to a topic, let the worker count them, and total its results by window."""
+    run = _start(spark, "producer_to_counts")
+    visits = producer.expand(read_table(spark, folder, "producer_runs"))
+    sinks.append_to_topic(visits.select(visit_codec.encode().alias("value")), table_path(run, "visit_messages"))
+    run_worker(spark, run, run, size, expiry)
+    published = _read_results_topic(spark, f"{run}/result_topic")
+    return published.groupBy("ts_from", "ts_to").agg(F.sum("count").alias("visits"))
+
+
 def stream_visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The worker's quarantine after a run and a restart on the same checkpoint."""
     run = _start(spark, "stream_visit_rejects")

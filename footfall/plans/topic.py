@@ -47,6 +47,16 @@ SELECT account_id, store_id, floor(timestamp / 60) * 60 AS ts_from, floor(timest
 FROM accepted GROUP BY 1, 2, 3
 """
 
+TRAFFIC_SPIKES_SQL = f"""
+WITH recount AS ({BACKFILL_WINDOW_COUNTS_SQL}), hours AS (
+  SELECT account_id, store_id, ts_from, count,
+         CAST(coalesce(sum(count) OVER (PARTITION BY account_id, store_id ORDER BY ts_from
+                                        RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS hour_before
+  FROM recount
+)
+SELECT * FROM hours WHERE count >= 5 AND 20 * count > hour_before
+"""
+
 ACCOUNT_STORE_KEYS_SQL = f"""
 WITH accepted AS ({ACCEPTED_VISITS_SQL})
 SELECT account_id, store_id, count(DISTINCT floor(timestamp / 60) * 60) AS windows,
@@ -151,6 +161,11 @@ def recount(spark: SparkSession, folder: str) -> DataFrame:
     return counting.window_counts(accepted)
 
 
+def traffic_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in which a store drew over three times its average of the hour before, to alert its owner."""
+    return counting.spikes(recount(spark, folder))
+
+
 def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load decoded visits into an archive partitioned by event date, idempotently.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
@@ -23,6 +24,18 @@ def write_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -
     df.select(column).write.mode(mode).text(path)
 
 
+def append_to_topic(messages: DataFrame, path: str) -> None:
+    """Publish the ``value`` column to a topic kept as a folder, without a key.
+
+    Like a broker, this gives every message a partition, an offset rising within it and an arrival time.
+    """
+    place = F.monotonically_increasing_id()
+    messages.select(
+        F.shiftright(place, 33).cast("int").alias("topic_partition"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("msg_offset"),
+        F.current_timestamp().alias("broker_time"), "value",
+    ).write.mode("append").parquet(path)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet at ``path`` read with ``schema``, or an empty DataFrame when nothing was written there."""
     jvm = spark.sparkContext._jvm
