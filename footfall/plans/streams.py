@@ -185,7 +185,8 @@ def approx_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_parquet_or_empty(spark, f"{run}/counts", schema)
 
 
-def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int = 3600) -> DataFrame:
+def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int = 3600,
+                   state_partitions: int = settings.REPLAY_STATE_PARTITIONS) -> DataFrame:
     """Replay the topic one arrival step (say, an hour) per micro-batch on one checkpoint.
 
     All steps are staged by one parallel write, a folder per step. One streaming
@@ -198,6 +199,8 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
     without them, since only an empty batch after it publishes the windows it closes.
     Steps taken in leave the streamed path, so listing it costs the same for each.
 
+    Every step pays for each of the ``state_partitions``; raise them with the volume of one step.
+
     Returns the dropped visits, each record once: the accepted visits whose window
     had ended by the watermark the query reported for their step. Their number per
     step is kept in ``drops_per_batch`` next to the results.
@@ -216,12 +219,13 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
     counts = worker.count_windows(worker.accepted_visits(stream))
     results = runner.append_to(worker.as_result_records(counts), "text", f"{run}/result_topic", f"{run}/checkpoint")
     marks, report = [], runner.RunReport()
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
 
     def move(step: int, before: str, after: str) -> None:
         fs.rename(Path(f"{before}/step={step}"), Path(f"{after}/step={step}"))
 
     if len(steps) > 1:
-        with _settings(spark, REPLAY_SETTINGS):
+        with _settings(spark, REPLAY_SETTINGS | partitions):
             live = results.trigger(processingTime="0 seconds").start()
             try:
                 for s in steps[:-1]:
@@ -233,7 +237,7 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
                 live.stop()
     for s in steps[-1:]:
         move(s, staged, source)
-        with _settings(spark, {ONE_WATERMARK: "false"}):
+        with _settings(spark, {ONE_WATERMARK: "false"} | partitions):
             marks.append((s, runner.drain(results).data_watermark()))
         move(s, source, taken)
 

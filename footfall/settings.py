@@ -20,3 +20,6 @@ EXPIRY_CANDIDATES = (0.0, 10.0, 30.0, 60.0, 300.0)
 
 # Time zone of the text report.
 REPORT_TIME_ZONE = "UTC"
+
+# State partitions of a replay that takes the topic in many small steps.
+REPLAY_STATE_PARTITIONS = 4
