@@ -55,6 +55,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def day_number(seconds) -> Column:
+    """Days since 1970-01-01 of epoch seconds; unlike a date it exists for every number."""
+    return F.floor(_col(seconds) / F.lit(86400.0))
+
+
 def utc_date_of_seconds(seconds) -> Column:
     """UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400.0)).cast("int"))

@@ -25,13 +25,19 @@ def latest(results: DataFrame) -> DataFrame:
     )
 
 
-def merge(published: DataFrame, recount: DataFrame) -> DataFrame:
-    """Recounted windows replace published ones; windows only published stay.
+def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per window, the row with the larger offset; new windows are added."""
+    cols = [*WINDOW_KEY, "ts_to", "count", "msg_offset"]
+    return latest(stored.select(*cols).unionByName(incoming.select(*cols))).drop("copies")
+
+
+def merge(stored: DataFrame, recount: DataFrame) -> DataFrame:
+    """Recounted windows replace stored ones; windows only stored stay, with the ``source`` they have.
 
     A full outer join on the window key with null-safe store equality; Spark
     turns ``<=>`` into ordinary hash-partitioned join keys.
     """
-    p = published.select(*WINDOW_KEY, "ts_to", "count").alias("p")
+    p = stored.select(*WINDOW_KEY, "ts_to", "count", "source").alias("p")
     r = recount.select(*WINDOW_KEY, "ts_to", "count").alias("r")
     joined = p.join(r, _key_match(p, r), "full_outer")
     in_recount = F.col("r.ts_from").isNotNull()
@@ -39,7 +45,7 @@ def merge(published: DataFrame, recount: DataFrame) -> DataFrame:
         *[F.when(in_recount, F.col(f"r.{k}")).otherwise(F.col(f"p.{k}")).alias(k) for k in WINDOW_KEY],
         F.when(in_recount, F.col("r.ts_to")).otherwise(F.col("p.ts_to")).alias("ts_to"),
         F.when(in_recount, F.col("r.count")).otherwise(F.col("p.count")).alias("count"),
-        F.when(in_recount, F.lit("recomputed")).otherwise(F.lit("published")).alias("source"),
+        F.when(in_recount, F.lit("recomputed")).otherwise(F.col("p.source")).alias("source"),
     )
 
 
@@ -71,4 +77,4 @@ def corrections(published: DataFrame, recount: DataFrame, closed_at: float) -> D
     return r.join(p, [*_key_match(r, p), r["count"] == p["count"]], "left_anti").select(*WINDOW_KEY, "ts_to", "count")
 
 
-__all__ = ["WINDOW_KEY", "corrections", "latest", "merge", "reconcile"]
+__all__ = ["WINDOW_KEY", "corrections", "keep_newest", "latest", "merge", "reconcile"]

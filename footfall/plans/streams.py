@@ -21,7 +21,7 @@ from footfall.plans import subscribers as subscriber_plans
 from footfall.plans import topic as topic_plans
 from footfall.plans.subscribers import classified_commands
 from footfall.sources import result_codec, sinks, visit_codec
-from footfall.sources.tables import read_table, stream_folder, stream_table, table_path
+from footfall.sources.tables import read_table, stream_folder, stream_table, table_path, table_version
 from footfall.streaming import feed, runner, worker
 
 # Restart point of the recovery jobs: 2025-03-06 12:00:00 UTC, in broker time.
@@ -326,16 +326,22 @@ def result_table_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     writer = accepted.writeStream.foreachBatch(feed.upsert_writer(table)).option("checkpointLocation", f"{run}/checkpoint")
     runner.drain(writer)
     runner.drain(writer)
-    latest = feed.latest_version(spark, table)
-    schema = schemas.COUNTS_DDL + ", msg_offset bigint"
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return sinks.read_parquet_or_empty(spark, latest, schema)
+    return sinks.read_parquet_or_empty(spark, table, feed.RESULTS_TABLE_DDL).drop("day")
 
 
 def _intervals_reader(spark: SparkSession, folder: str):
+    """A function giving the subscribers' filter intervals, computed anew only once their commands have changed."""
+    version = found = None
+
     def intervals() -> DataFrame:
-        return subs.filter_intervals(classified_commands(spark, folder))
+        nonlocal version, found
+        now = table_version(spark, folder, "subscriber_commands")
+        if now != version:
+            path = session.run_folder(spark, "filter_intervals")
+            current = subs.filter_intervals(classified_commands(spark, folder))
+            current.write.parquet(path)
+            version, found = now, spark.read.schema(current.schema).parquet(path)
+        return found
 
     return intervals
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall import schemas, session, settings
 from footfall.functions.windows import utc_date, utc_date_of_seconds
 from footfall.operators import counting, lateness, topic
-from footfall.sources import sinks, visit_codec
+from footfall.sources import daily_tables, sinks, visit_codec
 from footfall.sources.tables import read_table
 
 # Reference SQL (DuckDB): accepted visit records, one row per (partition, offset).
@@ -169,10 +169,7 @@ def traffic_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load decoded visits into an archive partitioned by event date, idempotently.
 
-    New records are anti-joined with the archive on ``(event_date, partition,
-    offset)``; the date in the join key lets dynamic partition pruning read
-    only the archive dates the batch touches. The load runs twice here to show
-    the second adds nothing.
+    The load runs twice here to show that the second adds nothing.
     """
     run = session.run_folder(spark, "visit_archive_load")
     accepted, _quarantine = stage_decoded(_messages(spark, folder), f"{run}/decoded")
@@ -180,23 +177,15 @@ def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     batch = accepted.drop("broker_time").withColumn("event_date", utc_date_of_seconds("timestamp"))
     for _ in range(2):
         load_archive(spark, batch, archive)
-    archive_schema = ("topic_partition int, msg_offset bigint, id string, account_id bigint, store_id string, "
-                      "timestamp double, event_date date")
-    return sinks.read_parquet_or_empty(spark, archive, archive_schema).select(
-        "topic_partition", "msg_offset", "id", "account_id", "store_id", "timestamp", "event_date"
-    )
+    return sinks.read_parquet_or_empty(spark, archive, schemas.ARCHIVE_DDL)
 
 
 def load_archive(spark: SparkSession, batch: DataFrame, archive: str) -> None:
-    """Append the records of ``batch`` that the archive does not hold yet."""
-    key = ["event_date", "topic_partition", "msg_offset"]
-    schema = ("topic_partition int, msg_offset bigint, id string, account_id bigint, store_id string, "
-              "timestamp double, event_date date")
-    existing = sinks.read_parquet_or_empty(spark, archive, schema).select(*key)
-    fresh = batch.join(existing, key, "left_anti")
-    columns = ["topic_partition", "msg_offset", "id", "account_id", "store_id", "timestamp", "event_date"]
-    fresh = fresh.dropDuplicates(["topic_partition", "msg_offset"]).select(*columns)
-    fresh.write.mode("append").partitionBy("event_date").parquet(archive)
+    """Append the records of ``batch`` that the archive does not hold yet, looking only at the dates it has."""
+    record = ["event_date", "topic_partition", "msg_offset"]
+    held = daily_tables.same_days(spark, archive, schemas.ARCHIVE_DDL, batch, "event_date")
+    fresh = batch.join(held.select(*record), record, "left_anti").dropDuplicates(["topic_partition", "msg_offset"])
+    fresh.select(*held.columns).write.mode("append").partitionBy("event_date").parquet(archive)
 
 
 def account_store_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,5 @@ TABLE_SCHEMAS = {
 VISIT_QUARANTINE_DDL = "topic_partition int, msg_offset bigint, broker_time timestamp, value string, reason string"
 RESULT_QUARANTINE_DDL = "msg_offset bigint, broker_time timestamp, value string, reason string"
 COUNTS_DDL = "account_id bigint, store_id string, ts_from double, ts_to double, count bigint"
+ARCHIVE_DDL = ("topic_partition int, msg_offset bigint, id string, account_id bigint, store_id string, "
+               "timestamp double, event_date date")

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> set[tuple[str, int]]:
+    """The files of a table with the times of their last change; differs once the table has changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = set()
+    while files.hasNext():
+        status = files.next()
+        found.add((status.getPath().toString(), status.getModificationTime()))
+    return found
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A service table as a streaming DataFrame, whether it is one file or a folder of part files.
 
