@@ -79,11 +79,12 @@ def as_string(v: Column) -> Column:
 def number_text(v: Column, text: Column, name: str) -> Column:
     """The number ``v`` of member ``name`` as it is written in the JSON ``text``, so that ``1.50`` stays ``1.50``.
 
-    A variant keeps a number's value only. When the text found under the name has
-    another value (a nested member of the same name), the variant's own text is used.
+    A variant keeps a number's value only. The text may hold the name several times,
+    repeated or nested; the last number under it with the variant's value is taken.
     """
-    written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(written.try_cast("double") == as_double(v), written).otherwise(as_string(v))
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == as_double(v))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), as_string(v))
 
 
 def account_filter(v: Column) -> tuple[Column, Column]:

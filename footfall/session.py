@@ -11,16 +11,20 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+REPEATED_MEMBERS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let the last of an object's repeated JSON members count.
 
     Dates, report times and window bounds are defined in UTC, and Spark renders
-    and truncates timestamps in the session time zone.
+    and truncates timestamps in the session time zone. By default Spark refuses
+    JSON objects that repeat a member.
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(REPEATED_MEMBERS_CONF) != "true":
+        spark.conf.set(REPEATED_MEMBERS_CONF, "true")
     return spark
 
 

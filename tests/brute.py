@@ -37,12 +37,7 @@ def _is_num(x) -> bool:
 
 
 def _loads(text):
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-    return json.loads(text, object_pairs_hook=no_dupes, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    return json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
 
 
 def decode_visit(value):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from footfall import session
 from footfall.operators import subscriptions
 from footfall.sources import result_codec, visit_codec
 
@@ -33,3 +34,11 @@ def test_numeric_ids_keep_their_text(spark):
     rows += [(VISIT.replace('"a"', i),) for i in ids]
     found = visit_codec.decode(spark.createDataFrame(rows, "value string"), keep=())
     assert [r["id"] for r in found.collect()] == ["8", *ids]
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    session.prepare(spark)
+    rows = [(VISIT.replace('"a"', f'{first}, "id": {last}'),) for first, last in [('"b"', '"a"'), ("1.0", "2.50"), ("true", "3"), ('"b"', "2.0")]]
+    rows.append((VISIT.replace('"a"', '"a", "id": null'),))
+    found = visit_codec.decode(spark.createDataFrame(rows, "value string"), keep=())
+    assert [r["id"] for r in found.collect()] == ["a", "2.50", "3", "2.0"]
