@@ -1,9 +1,10 @@
-"""Encoding text into the pieces of a SentencePiece vocabulary, and decoding it exactly.
+"""Encoding text into the pieces of a SentencePiece BPE vocabulary, and decoding it exactly.
 
-White space is marked, so pieces hold it and decoding needs no rules. Each word's
-best-scoring split comes from a Viterbi search. The distinct words of a batch are
-sorted, which lines them up as a depth-first walk through their trie: a word
-starts from the forward scores of the beginning it shares with the word before.
+White space is marked, so pieces hold it and decoding needs no rules. Byte-pair
+merging splits each word in one way, found by a Viterbi search in which a piece may
+follow another only where merging leaves the two apart. The distinct words of a
+batch are sorted, which lines them up as a depth-first walk through their trie: a
+word starts from the forward states of the beginning it shares with the word before.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ WORD = re.compile(r" *[^ \n]+| +|\n")
 BATCH_CHARACTERS = 1_000_000
 CACHED_WORDS = 300_000
 LONGEST_CACHED = 40
+NEVER = float("-inf")
 
 
 @dataclass(frozen=True)
@@ -47,60 +49,106 @@ class Vocabulary:
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         return Vocabulary(ids, scores, byte_ids)
 
+    def halves(self) -> dict[str, tuple[str, str]]:
+        """The two pieces that the last merge joins to each longer piece; pieces that merging never makes are left out."""
+        found = {}
+        for piece in self.ids:
+            parts, last = list(piece), None
+            while len(parts) > 1:
+                score, at = max((self.scores.get(parts[i] + parts[i + 1], NEVER), -i) for i in range(len(parts) - 1))
+                if score == NEVER:
+                    break
+                last = parts[-at], parts[1 - at]
+                parts[-at:2 - at] = ["".join(last)]
+            if last and len(parts) == 1:
+                found[piece] = last
+        return found
+
     def pieces_by_id(self) -> dict[int, bytes]:
         """What each id stands for, as bytes of the decoded text."""
         known = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
         return known | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
 
-def piece_trie(vocabulary: Vocabulary) -> dict:
-    """The pieces as nested dictionaries by character; the key "" holds a complete piece's score and id."""
-    root: dict = {}
-    for piece, i in vocabulary.ids.items():
-        node = root
-        for character in piece:
-            node = node.setdefault(character, {})
-        node[""] = (vocabulary.scores[piece], i)
-    return root
-
-
-def split_words(words: list[str], vocabulary: Vocabulary, trie: dict) -> dict[str, list[int]]:
-    """The ids of each word's best split, the one with the greatest sum of piece scores.
+class Merges:
+    """What merging does to the characters of two pieces that stand side by side."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.scores, halves = vocabulary.scores, vocabulary.halves()
+        self.pieces = [piece for piece in vocabulary.ids if len(piece) == 1 or piece in halves]
+        # What stands at a piece's last and first character while it is merged, from the character to the piece.
+        self.last: dict[str, list[str]] = {}
+        self.first: dict[str, list[str]] = {}
+        for piece in sorted(self.pieces, key=len):
+            before, after = halves.get(piece, (None, None))
+            self.last[piece] = [*self.last.get(after, [after] if after else []), piece]
+            self.first[piece] = [*self.first.get(before, [before] if before else []), piece]
+
+    def apart(self, left: str, right: str) -> bool:
+        """Whether no merge joins the two where they meet. The best score merges first, of equal ones the leftmost."""
+        if not left:
+            return True
+        ends, begins, scores = self.last[left], self.first[right], self.scores
+        i = j = 0
+        while True:
+            joined = scores.get(ends[i] + begins[j], NEVER)
+            grown_left = scores[ends[i + 1]] if i + 1 < len(ends) else NEVER
+            grown_right = scores[begins[j + 1]] if j + 1 < len(begins) else NEVER
+            if joined > grown_left and joined >= grown_right:
+                return False
+            if grown_left == grown_right == NEVER:
+                return True
+            if grown_left >= grown_right:
+                i += 1
+            else:
+                j += 1
+
+    def trie(self) -> dict:
+        """The pieces as nested dictionaries by character; the key "" holds a complete piece."""
+        root: dict = {}
+        for piece in self.pieces:
+            node = root
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = piece
+        return root
+
+
+def split_words(words: list[str], vocabulary: Vocabulary, merges: Merges, trie: dict) -> dict[str, list[int]]:
+    """The ids of the pieces that merging splits each word into.
 
     Words are given with plain spaces. A character without a piece is written in
     bytes, and so is a literal mark, which thereby differs from a space.
     """
-    fallback = min(vocabulary.scores.values(), default=0.0) - 10.0
     result: dict[str, list[int]] = {}
     before = ""
-    # By position in the word: the best score up to there, where its last piece starts and its id, and the pieces begun but not ended.
-    forward: list[tuple] = [(0.0, 0, None, [])]
+    # By position in the word: where the last piece up to there starts, that piece, and the pieces begun but not ended.
+    forward: list[tuple] = [(0, "", [])]
     for word in sorted(set(words)):
         shared = len(os.path.commonprefix((before, word)))
         del forward[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             character = word[end - 1]
             character = MARK if character == " " else "" if character == MARK else character
-            score, _, _, begun = forward[end - 1]
-            best, came, piece, going = score + fallback, end - 1, None, []
-            for start, node in [*begun, (end - 1, trie)]:
+            came, piece, going = end - 1, "", []
+            for start, node in [*forward[end - 1][2], (end - 1, trie)]:
                 child = node.get(character) if character else None
                 if child:
                     going.append((start, child))
-                    if "" in child and forward[start][0] + child[""][0] > best:
-                        best, came, piece = forward[start][0] + child[""][0], start, child[""][1]
-            forward.append((best, came, piece, going))
+                    if not piece and "" in child and merges.apart(forward[start][1], child[""]):
+                        came, piece = start, child[""]
+            forward.append((came, piece, going))
         parts, end = [], len(word)
         while end:
-            _, start, piece, _ = forward[end]
-            parts.append([piece] if piece is not None else [vocabulary.byte_ids[b] for b in word[start:end].encode("utf-8", "surrogatepass")])
+            start, piece, _ = forward[end]
+            parts.append([vocabulary.ids[piece]] if piece else [vocabulary.byte_ids[b] for b in word[start:end].encode("utf-8", "surrogatepass")])
             end = start
         result[word] = [i for part in reversed(parts) for i in part]
         before = word
     return result
 
 
-def encode(texts: list[str | None], vocabulary: Vocabulary, trie: dict, known: dict[str, list[int]]) -> list[np.ndarray]:
+def encode(texts: list[str | None], vocabulary: Vocabulary, merges: Merges, trie: dict, known: dict[str, list[int]]) -> list[np.ndarray]:
     """Ids of whole texts; null counts as empty and has none.
 
     A space is put before each text, as the vocabulary's words begin with one.
@@ -108,7 +156,7 @@ def encode(texts: list[str | None], vocabulary: Vocabulary, trie: dict, known: d
     """
     found = [WORD.findall(f" {text}") if text else [] for text in texts]
     new = {word for words in found for word in words if word not in known}
-    known.update(split_words(list(new), vocabulary, trie))
+    known.update(split_words(list(new), vocabulary, merges, trie))
     encoded = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in found]
     for word in new:
         if len(word) > LONGEST_CACHED:
@@ -120,15 +168,16 @@ def encode(texts: list[str | None], vocabulary: Vocabulary, trie: dict, known: d
 
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The piece ids of a text column, as an array; null and empty texts have an empty one."""
+    merges = Merges(vocabulary)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trie, known = piece_trie(vocabulary), {}
+        trie, known = merges.trie(), {}
         for batch in batches:
             done: list[np.ndarray] = []
             sizes = batch.str.len().fillna(0).cumsum().to_numpy() // BATCH_CHARACTERS
             for part in np.split(batch.to_numpy(), np.flatnonzero(np.diff(sizes)) + 1):
-                done.extend(encode(list(part), vocabulary, trie, known))
+                done.extend(encode(list(part), vocabulary, merges, trie, known))
             yield pd.Series(done, dtype=object)
 
     return ids(text)

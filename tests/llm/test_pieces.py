@@ -1,35 +1,48 @@
-import itertools
 import random
 
+import sentencepiece
 from pyspark.sql import functions as F
 
-from footfall.llm import pieces
+from footfall.llm import jobs, pieces
 
-#: A made-up vocabulary with scores that make greedy and best splits differ.
-SCORES = {"a": -3.0, "b": -3.0, "ab": -4.0, "abc": -9.0, "c": -3.0, "bc": -3.5, "▁": -2.0, "▁a": -3.5, "▁▁": -2.5, "é": -5.0}
+#: A made-up vocabulary; the earlier a piece, the sooner it merges.
+MERGED = ["ab", "▁a", "bc", "▁▁", "abc", "aa", "abab", "▁abc", "bcab"]
+SCORES = {piece: -float(i) for i, piece in enumerate([*MERGED, *"abc▁é"])}
 IDS = {piece: i + 300 for i, piece in enumerate(SCORES)}
 VOCABULARY = pieces.Vocabulary(IDS, SCORES, list(range(256)))
 TEXTS = ["abc ab", "", None, "a  b", " a", "a ", "▁ is a mark", "日本 é\nabc\n\n", "abcabc" * 3000, "\x00﻿", "a\tb\r\n"]
 
 
-def best_score(word: str) -> float:
-    """The best sum of scores over all splits of a word whose characters all have pieces."""
-    options = []
-    for cuts in itertools.product([0, 1], repeat=len(word) - 1):
-        ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
-        parts = [word[a:b] for a, b in zip([0, *ends], ends)]
-        if all(p in SCORES for p in parts):
-            options.append(sum(SCORES[p] for p in parts))
-    return max(options)
+def merged(word: str) -> list[str]:
+    """A word's pieces by joining, again and again, the leftmost of the pairs with the best score."""
+    parts = list(word)
+    while True:
+        options = [(SCORES[x + y], -i) for i, (x, y) in enumerate(zip(parts, parts[1:])) if x + y in SCORES]
+        if not options:
+            return parts
+        at = -max(options)[1]
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
 
-def test_splits_have_the_best_score():
+def test_words_split_as_merging_splits_them():
     pick = random.Random(2)
-    words = sorted({"".join(pick.choice(" abc") for _ in range(pick.randrange(1, 9))) for _ in range(80)})
-    found = pieces.split_words(words, VOCABULARY, pieces.piece_trie(VOCABULARY))
-    score = {i: SCORES[piece] for piece, i in IDS.items()}
+    words = sorted({"".join(pick.choice(" abc") for _ in range(pick.randrange(1, 12))) for _ in range(3000)})
+    merges = pieces.Merges(VOCABULARY)
+    found = pieces.split_words(words, VOCABULARY, merges, merges.trie())
     for word in words:
-        assert abs(sum(score[i] for i in found[word]) - best_score(word.replace(" ", "▁"))) < 1e-9, word
+        assert found[word] == [IDS[piece] for piece in merged(word.replace(" ", "▁"))], word
+
+
+def test_ids_equal_those_of_the_sentencepiece_library():
+    path = jobs.vocabulary_path()
+    vocabulary, library = pieces.Vocabulary.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    pick = random.Random(3)
+    parts = [" ", "  ", "\n", "\t", "the", "ing", "un", "stand", "é", "日本", "🙂", "1", "2024", ".", "--", "'s", "A", "qz", "ß", "\u00a0", "er"]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randrange(60))) for _ in range(1500)]
+    texts += [" " * n + "a" for n in range(70)] + ["a" * n for n in range(1, 40)] + ["word" * 5000]
+    merges = pieces.Merges(vocabulary)
+    found = pieces.encode(texts, vocabulary, merges, merges.trie(), {})
+    assert [x.tolist() for x in found] == library.encode(texts)
 
 
 def test_decoding_returns_every_text(spark):
