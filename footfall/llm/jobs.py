@@ -71,9 +71,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids, and whether decoding them gives back its text."""
     vocabulary = pieces.Vocabulary.load(vocabulary_path())
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.encoded(F.col("text"), vocabulary).alias("ids"))
-    exact = pieces.decoded(F.col("ids"), vocabulary) == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), exact.alias("exact"))
+    found = docs.select("doc_id", pieces.encoded_and_checked(F.col("text"), vocabulary).alias("found"))
+    return found.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_pieces"), "found.exact")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 WORD = re.compile(r" *[^ \n]+| +|\n")
 BATCH_CHARACTERS = 1_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 40
 NEVER = float("-inf")
 
@@ -114,13 +113,13 @@ class Merges:
         return root
 
 
-def split_words(words: list[str], vocabulary: Vocabulary, merges: Merges, trie: dict) -> dict[str, list[int]]:
-    """The ids of the pieces that merging splits each word into.
+def split_words(words: Iterable[str], vocabulary: Vocabulary, merges: Merges, trie: dict) -> dict[str, bytes]:
+    """The ids of the pieces that merging splits each word into, as 32-bit numbers.
 
     Words are given with plain spaces. A character without a piece is written in
     bytes, and so is a literal mark, which thereby differs from a space.
     """
-    result: dict[str, list[int]] = {}
+    result: dict[str, bytes] = {}
     before = ""
     # By position in the word: where the last piece up to there starts, that piece, and the pieces begun but not ended.
     forward: list[tuple] = [(0, "", [])]
@@ -143,46 +142,75 @@ def split_words(words: list[str], vocabulary: Vocabulary, merges: Merges, trie:
             start, piece, _ = forward[end]
             parts.append([vocabulary.ids[piece]] if piece else [vocabulary.byte_ids[b] for b in word[start:end].encode("utf-8", "surrogatepass")])
             end = start
-        result[word] = [i for part in reversed(parts) for i in part]
+        result[word] = np.array([i for part in reversed(parts) for i in part], np.int32).tobytes()
         before = word
     return result
 
 
-def encode(texts: list[str | None], vocabulary: Vocabulary, merges: Merges, trie: dict, known: dict[str, list[int]]) -> list[np.ndarray]:
+def encode(texts: list[str | None], vocabulary: Vocabulary, merges: Merges, trie: dict, known: dict[str, bytes]) -> list[np.ndarray]:
     """Ids of whole texts; null counts as empty and has none.
 
     A space is put before each text, as the vocabulary's words begin with one.
-    ``known`` keeps splits of short words between calls, for a bounded number of words.
+    ``known`` keeps the ids of short words between calls, as 32-bit numbers, until it is full.
     """
     found = [WORD.findall(f" {text}") if text else [] for text in texts]
     new = {word for words in found for word in words if word not in known}
-    known.update(split_words(list(new), vocabulary, merges, trie))
-    encoded = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in found]
+    known.update(split_words(new, vocabulary, merges, trie))
+    encoded = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in found]
+    full = len(known) > CACHED_WORDS
     for word in new:
-        if len(word) > LONGEST_CACHED:
+        if full or len(word) > LONGEST_CACHED:
             del known[word]
-    if len(known) > CACHED_WORDS:
-        known.clear()
     return encoded
 
 
+def decode(ids: np.ndarray, pieces: dict[int, bytes]) -> str:
+    """The text that ids stand for, without the space put before it."""
+    return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
+def encoder(vocabulary: Vocabulary, merges: Merges) -> Callable[[pd.Series], list[np.ndarray]]:
+    """A function that encodes series of texts, in parts of bounded size."""
+    trie, known = merges.trie(), {}
+
+    def ids(texts: pd.Series) -> list[np.ndarray]:
+        done: list[np.ndarray] = []
+        sizes = texts.str.len().fillna(0).cumsum().to_numpy() // BATCH_CHARACTERS
+        for part in np.split(texts.to_numpy(), np.flatnonzero(np.diff(sizes)) + 1):
+            done.extend(encode(list(part), vocabulary, merges, trie, known))
+        return done
+
+    return ids
+
+
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The piece ids of a text column, as an array; null and empty texts have an empty one."""
     merges = Merges(vocabulary)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trie, known = merges.trie(), {}
+        encode_all = encoder(vocabulary, merges)
         for batch in batches:
-            done: list[np.ndarray] = []
-            sizes = batch.str.len().fillna(0).cumsum().to_numpy() // BATCH_CHARACTERS
-            for part in np.split(batch.to_numpy(), np.flatnonzero(np.diff(sizes)) + 1):
-                done.extend(encode(list(part), vocabulary, merges, trie, known))
-            yield pd.Series(done, dtype=object)
+            yield pd.Series(encode_all(batch), dtype=object)
 
     return ids(text)
 
 
+def encoded_and_checked(text: Column, vocabulary: Vocabulary) -> Column:
+    """A structure of the piece ids of a text column and ``exact``: whether decoding them gives back the text, null being empty."""
+    merges = Merges(vocabulary)
+
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode_all, pieces = encoder(vocabulary, merges), vocabulary.pieces_by_id()
+        for batch in batches:
+            ids = encode_all(batch)
+            exact = [decode(x, pieces) == (text or "") for x, text in zip(ids, batch)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+
+    return checked(text)
+
+
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text an array of piece ids stands for; a null array gives null."""
 
@@ -190,7 +218,6 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = vocabulary.pieces_by_id()
         for batch in batches:
-            yield pd.Series([None if x is None else b"".join(map(pieces.__getitem__, x.tolist()))[1:].decode("utf-8", "replace")
-                             for x in batch], dtype=object)
+            yield pd.Series([None if x is None else decode(x, pieces) for x in batch], dtype=object)
 
     return texts(ids)

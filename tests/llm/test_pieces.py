@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def test_words_split_as_merging_splits_them():
     merges = pieces.Merges(VOCABULARY)
     found = pieces.split_words(words, VOCABULARY, merges, merges.trie())
     for word in words:
-        assert found[word] == [IDS[piece] for piece in merged(word.replace(" ", "▁"))], word
+        assert np.frombuffer(found[word], np.int32).tolist() == [IDS[piece] for piece in merged(word.replace(" ", "▁"))], word
 
 
 def test_ids_equal_those_of_the_sentencepiece_library():
@@ -48,6 +49,9 @@ def test_ids_equal_those_of_the_sentencepiece_library():
 def test_decoding_returns_every_text(spark):
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id int, text string")
     ids = docs.withColumn("ids", pieces.encoded(F.col("text"), VOCABULARY))
+    checked = docs.select("doc_id", pieces.encoded_and_checked(F.col("text"), VOCABULARY).alias("x")).select("doc_id", "x.*")
+    assert all(r["exact"] for r in checked.collect())
+    assert checked.drop("exact").exceptAll(ids.select("doc_id", "ids")).count() == 0
     rows = ids.withColumn("again", pieces.decoded(F.col("ids"), VOCABULARY)).orderBy("doc_id").collect()
     assert [r["again"] for r in rows] == [text or "" for text in TEXTS]
     assert rows[1]["ids"] == rows[2]["ids"] == []
