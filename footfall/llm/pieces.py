@@ -75,6 +75,9 @@ class Merges:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.scores, halves = vocabulary.scores, vocabulary.halves()
         self.pieces = [piece for piece in vocabulary.ids if len(piece) == 1 or piece in halves]
+        # Ids as 32-bit numbers, of pieces and of single bytes.
+        self.packed = {piece: np.int32(vocabulary.ids[piece]).tobytes() for piece in self.pieces}
+        self.single = [np.int32(i).tobytes() for i in vocabulary.byte_ids]
         # What stands at a piece's last and first character while it is merged, from the character to the piece.
         self.last: dict[str, list[str]] = {}
         self.first: dict[str, list[str]] = {}
@@ -113,12 +116,13 @@ class Merges:
         return root
 
 
-def split_words(words: Iterable[str], vocabulary: Vocabulary, merges: Merges, trie: dict) -> dict[str, bytes]:
+def split_words(words: Iterable[str], merges: Merges, trie: dict) -> dict[str, bytes]:
     """The ids of the pieces that merging splits each word into, as 32-bit numbers.
 
     Words are given with plain spaces. A character without a piece is written in
     bytes, and so is a literal mark, which thereby differs from a space.
     """
+    packed, single = merges.packed, merges.single
     result: dict[str, bytes] = {}
     before = ""
     # By position in the word: where the last piece up to there starts, that piece, and the pieces begun but not ended.
@@ -140,14 +144,14 @@ def split_words(words: Iterable[str], vocabulary: Vocabulary, merges: Merges, tr
         parts, end = [], len(word)
         while end:
             start, piece, _ = forward[end]
-            parts.append([vocabulary.ids[piece]] if piece else [vocabulary.byte_ids[b] for b in word[start:end].encode("utf-8", "surrogatepass")])
+            parts.append(packed[piece] if piece else b"".join(single[b] for b in word[start:end].encode("utf-8", "surrogatepass")))
             end = start
-        result[word] = np.array([i for part in reversed(parts) for i in part], np.int32).tobytes()
+        result[word] = b"".join(reversed(parts))
         before = word
     return result
 
 
-def encode(texts: list[str | None], vocabulary: Vocabulary, merges: Merges, trie: dict, known: dict[str, bytes]) -> list[np.ndarray]:
+def encode(texts: list[str | None], merges: Merges, trie: dict, known: dict[str, bytes]) -> list[np.ndarray]:
     """Ids of whole texts; null counts as empty and has none.
 
     A space is put before each text, as the vocabulary's words begin with one.
@@ -155,7 +159,7 @@ def encode(texts: list[str | None], vocabulary: Vocabulary, merges: Merges, trie
     """
     found = [WORD.findall(f" {text}") if text else [] for text in texts]
     new = {word for words in found for word in words if word not in known}
-    known.update(split_words(new, vocabulary, merges, trie))
+    known.update(split_words(new, merges, trie))
     encoded = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in found]
     full = len(known) > CACHED_WORDS
     for word in new:
@@ -169,7 +173,7 @@ def decode(ids: np.ndarray, pieces: dict[int, bytes]) -> str:
     return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def encoder(vocabulary: Vocabulary, merges: Merges) -> Callable[[pd.Series], list[np.ndarray]]:
+def encoder(merges: Merges) -> Callable[[pd.Series], list[np.ndarray]]:
     """A function that encodes series of texts, in parts of bounded size."""
     trie, known = merges.trie(), {}
 
@@ -177,7 +181,7 @@ def encoder(vocabulary: Vocabulary, merges: Merges) -> Callable[[pd.Series], lis
         done: list[np.ndarray] = []
         sizes = texts.str.len().fillna(0).cumsum().to_numpy() // BATCH_CHARACTERS
         for part in np.split(texts.to_numpy(), np.flatnonzero(np.diff(sizes)) + 1):
-            done.extend(encode(list(part), vocabulary, merges, trie, known))
+            done.extend(encode(list(part), merges, trie, known))
         return done
 
     return ids
@@ -189,7 +193,7 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_all = encoder(vocabulary, merges)
+        encode_all = encoder(merges)
         for batch in batches:
             yield pd.Series(encode_all(batch), dtype=object)
 
@@ -202,7 +206,7 @@ def encoded_and_checked(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.pandas_udf("ids array<int>, exact boolean")
     def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode_all, pieces = encoder(vocabulary, merges), vocabulary.pieces_by_id()
+        encode_all, pieces = encoder(merges), vocabulary.pieces_by_id()
         for batch in batches:
             ids = encode_all(batch)
             exact = [decode(x, pieces) == (text or "") for x, text in zip(ids, batch)]

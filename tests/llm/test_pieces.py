@@ -29,7 +29,7 @@ def test_words_split_as_merging_splits_them():
     pick = random.Random(2)
     words = sorted({"".join(pick.choice(" abc") for _ in range(pick.randrange(1, 12))) for _ in range(3000)})
     merges = pieces.Merges(VOCABULARY)
-    found = pieces.split_words(words, VOCABULARY, merges, merges.trie())
+    found = pieces.split_words(words, merges, merges.trie())
     for word in words:
         assert np.frombuffer(found[word], np.int32).tolist() == [IDS[piece] for piece in merged(word.replace(" ", "▁"))], word
 
@@ -42,7 +42,7 @@ def test_ids_equal_those_of_the_sentencepiece_library():
     texts = ["".join(pick.choice(parts) for _ in range(pick.randrange(60))) for _ in range(1500)]
     texts += [" " * n + "a" for n in range(70)] + ["a" * n for n in range(1, 40)] + ["word" * 5000]
     merges = pieces.Merges(vocabulary)
-    found = pieces.encode(texts, vocabulary, merges, merges.trie(), {})
+    found = pieces.encode(texts, merges, merges.trie(), {})
     assert [x.tolist() for x in found] == library.encode(texts)
 
 
