@@ -48,6 +48,29 @@ def late_visits(records: DataFrame, expiry: float = settings.WINDOW_EXPIRY_SECON
     )
 
 
+def dropped_in_steps(records: DataFrame, step_seconds: float = 1.0, expiry: float = settings.WINDOW_EXPIRY_SECONDS,
+                     size: float = settings.WINDOW_SECONDS) -> DataFrame:
+    """The records dropped by a worker that takes in the arrivals of ``step_seconds`` at a time.
+
+    All records of a step meet one watermark: the largest event time of the steps
+    before it, minus the expiry. ``batch_step`` counts steps since 1970.
+    """
+    step = F.floor(F.unix_micros("broker_time") / F.lit(round(step_seconds * 1_000_000))).cast("long")
+    stepped = with_window(records, size).withColumn("batch_step", step)
+    highest = stepped.groupBy("batch_step").agg(F.max("timestamp").alias("highest"))
+    marks = sequence.running(
+        highest,
+        order=["batch_step"],
+        order_key=F.col("batch_step"),
+        value=F.col("highest"),
+        out="prior_max",
+        how="max_before",
+    ).select("batch_step", (F.col("prior_max") - F.lit(float(expiry))).alias("watermark"))
+    return stepped.join(marks, "batch_step").where(F.col("ts_to") <= F.col("watermark")).select(
+        "topic_partition", "msg_offset", "broker_time", "account_id", "store_id", "id", "ts_from", "watermark", "batch_step"
+    )
+
+
 def late_visit_impact(flagged: DataFrame) -> DataFrame:
     """Windows whose distinct count drops when late records are left out.
 
@@ -143,6 +166,6 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ARRIVAL_ORDER", "with_prior_max", "with_lateness", "late_visits", "late_visit_impact",
+    "ARRIVAL_ORDER", "with_prior_max", "with_lateness", "late_visits", "dropped_in_steps", "late_visit_impact",
     "expiry_sensitivity", "repeats_per_day", "arrival_delays",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas, session, settings
 from footfall.functions.windows import window_end
-from footfall.operators import producer
+from footfall.operators import lateness, producer
 from footfall.operators import subscriptions as subs
 from footfall.plans import results as results_plans
 from footfall.plans import subscribers as subscriber_plans
@@ -290,8 +290,12 @@ def hourly_drain_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dropped_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """The visits a streaming worker that runs once an hour drops as late, each with the watermark it missed."""
-    return arrival_drains(spark, folder, _start(spark, "stream_dropped_visits"))
+    """The visits a free-running streaming worker drops as late, each with the watermark it missed.
+
+    Such a worker starts a micro-batch as soon as the one before has ended, about
+    once a second. Its watermarks follow from the arrivals alone, so no stream is run.
+    """
+    return lateness.dropped_in_steps(session.materialize(topic_plans.decoded_visits(spark, folder)))
 
 
 def result_report_consumer(spark: SparkSession, folder: str) -> DataFrame:

@@ -228,6 +228,13 @@ def test_dropped_visits_use_the_workers_watermark(spark, tmp_path):
     assert [(r.id, r.account_id, r.store_id, r.ts_from, r.watermark) for r in rows] == [("f", 1, "us", T, T + 65)]
 
 
+def test_visits_minutes_late_are_dropped_within_their_hour(spark, tmp_path):
+    # Made-up topic: "late" arrives in the hour of its window, after a visit five minutes newer.
+    _write_topic(tmp_path, [(0, "a", 1, "us", 0), (0.1, "b", 1, "us", 300), (0.2, "late", 1, "us", 10), (0.2, "c", 1, "us", 900)])
+    rows = streams.stream_dropped_visits(spark, str(tmp_path)).collect()
+    assert [(r.id, r.ts_from, r.watermark) for r in rows] == [("late", T, T + 290)]
+
+
 def test_quarantine_keeps_late_rejects_and_drops_later_copies(spark, tmp_path):
     # Made-up rejected messages: cut-off JSON, a string account, and a copy of the first one.
     schema = pa.schema([("topic_partition", pa.int32()), ("msg_offset", pa.int64()),
