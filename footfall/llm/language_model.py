@@ -1,168 +1,183 @@
 """Cross-entropy difference: how much better a model of target text predicts a document than a model of the rest.
 
-Both models are word bigram models. They share one vocabulary and the same
-smoothing, so their losses can be subtracted word by word. The bigram counts stay
-in a Spark table that grows with the corpus: documents are grouped into blocks, and
-each block receives the counts of the bigrams it holds.
+Both models are word bigram models over every word of the corpus, with the same
+smoothing, so their losses can be subtracted word by word. Documents are grouped into
+blocks. Each block sends the counts of its words and bigrams to Spark tasks that add
+them up, each for a range of codes, and gets back the sums of what it holds. So the
+tables of words and bigrams grow with the corpus, and no task needs to hold them whole.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.shared import written
 
 TOKEN = re.compile(r"\w+|[^\w\s]")
-LEAST_SHARE = 2e-5
 BLOCK_TOKENS = 2_000_000
-HELD_WORDS = 500_000
-#: Word numbers are 16 bits wide, so that a bigram fits 32 bits.
-NUMBERS = 1 << 16
+#: What a code stands for, in its two lowest bits: a word, a word as the first of a bigram, or a bigram. The others are a hash.
+WORD, FIRST, PAIR = 0, 1, 2
+#: The code of a text's beginning, which counts as the word before its first.
+START = np.iinfo(np.int64).min
+BLOCKS = "block long, ids array<string>, targets array<boolean>, sizes array<long>, tokens binary, words binary"
 
 
-class Numbers(dict):
-    """Word numbers from 1; words outside the vocabulary are 0."""
+class Places(dict):
+    """Words numbered from 1 in the order in which they first come; 0 is a text's beginning."""
 
     def __missing__(self, word: str) -> int:
-        return 0
+        place = self[word] = len(self) + 1
+        return place
 
 
-def vocabulary(texts: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE) -> list[str]:
-    """The words that make up at least ``least_share`` of all words, hence at most ``1 / least_share`` of them."""
-    if least_share * NUMBERS <= 1:
-        raise ValueError(f"least_share must be over {1 / NUMBERS}")
+def word_codes(words) -> bytes:
+    digests = (blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest() for word in words)
+    return (np.frombuffer(b"".join(digests), np.int64) & ~3).tobytes()
 
-    def counted(batches):
-        times: dict[str, int] = {}
-        for batch in batches:
-            for text in batch["t"]:
-                for word in TOKEN.findall((text or "").lower()):
-                    times[word] = times.get(word, 0) + 1
-                if len(times) >= HELD_WORDS:
-                    yield pd.DataFrame({"word": list(times), "times": list(times.values())})
-                    times = {}
-        yield pd.DataFrame({"word": list(times), "times": list(times.values())}).astype({"word": "object", "times": "int64"})
-
-    counts = texts.select(F.col(text_col).alias("t")).mapInPandas(counted, "word string, times long")
-    counts = written(counts.groupBy("word").agg(F.sum("times").alias("times")), "word_counts")
-    total = counts.agg(F.sum("times")).first()[0] or 0
-    return sorted(row["word"] for row in counts.where(F.col("times") >= least_share * total).select("word").collect())
-
-
-def numbered(texts: DataFrame, target: Column, words: list[str], id_col: str, text_col: str) -> DataFrame:
-    """Each text as word numbers, with the block it belongs to: ``block, id, target, tokens``."""
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: the upper ones are mostly alike and compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(numbers: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
+def blocks(texts: DataFrame, target: Column, id_col: str, text_col: str) -> DataFrame:
+    """The texts as places in the list of their block's words, one row for each block."""
     # Ids travel as text: pandas would turn whole numbers with a null among them into inexact floats.
     rows = texts.select(F.col(id_col).cast("string").alias("id"), F.coalesce(target, F.lit(False)).alias("target"), F.col(text_col).alias("t"))
 
     def encoded(batches):
-        numbers = Numbers(zip(words, range(1, len(words) + 1)))
-        block, size = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            blocks, tokens = [], []
-            for text in batch["t"]:
-                found = TOKEN.findall((text or "").lower())
-                tokens.append(np.fromiter(map(numbers.__getitem__, found), np.uint16, len(found)).tobytes())
-                blocks.append(block)
-                size += len(found)
-                if size >= BLOCK_TOKENS:
-                    block, size = block + 1, 0
-            yield batch[["id", "target"]].assign(block=blocks, tokens=tokens)
+        block = TaskContext.get().partitionId() << 32
+        ids, targets, found, words, size = [], [], [], Places(), 0
 
-    return rows.mapInPandas(encoded, "id string, target boolean, block long, tokens binary")
+        def row():
+            tokens = zlib.compress(packed(np.concatenate(found)), 1)
+            return pd.DataFrame({"block": [block], "ids": [ids], "targets": [targets], "sizes": [[len(x) for x in found]],
+                                 "tokens": [tokens], "words": [word_codes(words)]})
 
+        for batch in batches:
+            for key, wanted, text in zip(batch["id"], batch["target"], batch["t"]):
+                tokens = TOKEN.findall((text or "").lower())
+                found.append(np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens)))
+                ids.append(key)
+                targets.append(wanted)
+                size += len(tokens)
+                if size >= BLOCK_TOKENS:
+                    yield row()
+                    block += 1
+                    ids, targets, found, words, size = [], [], [], Places(), 0
+        if ids:
+            yield row()
 
-def bigrams(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams that end at each word of some texts, and the texts' lengths; a text's beginning counts as word 0."""
-    sizes = np.array([len(x) // 2 for x in tokens], np.int64)
-    last = np.frombuffer(b"".join(tokens), np.uint16).astype(np.uint32)
-    before = np.concatenate([np.zeros(1, np.uint32), last[:-1]])[:len(last)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    return before << np.uint32(16) | last, sizes
+    return rows.mapInPandas(encoded, BLOCKS)
 
 
-def bigram_counts(texts: DataFrame) -> DataFrame:
-    """How often each bigram of a block occurs in target and other texts, in the block and in all: ``block, code, target, other``."""
+class Block:
+    """What a block holds: ``codes`` of its words, of these as first words, and of its bigrams, and where each token has its own."""
 
-    def counted(batches):
-        for batch in batches:
-            for block, rows in batch.groupby("block", sort=False):
-                codes, sizes = bigrams(list(rows["tokens"]))
-                wanted = np.repeat(rows["target"].to_numpy(bool), sizes)
-                found, which = np.unique(codes, return_inverse=True)
-                target = np.bincount(which, wanted, len(found)).astype(np.int64)
-                yield pd.DataFrame({"block": block, "code": found.view(np.int32), "target": target,
-                                    "other": np.bincount(which, minlength=len(found)) - target})
+    def __init__(self, sizes: np.ndarray, tokens: bytes, words: bytes) -> None:
+        known = np.concatenate([np.array([START]), np.frombuffer(words, np.int64)])
+        self.sizes = np.asarray(sizes, np.int64)
+        last = unpacked(zlib.decompress(tokens), np.int32).astype(np.int64)
+        before = np.concatenate([np.zeros(1, np.int64), last[:-1]])[:len(last)]
+        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = 0
+        pairs, which = np.unique(before * len(known) + last, return_inverse=True)
+        pair_codes = known[pairs // len(known)] * np.int64(0x1E3779B97F4A7C15) + known[pairs % len(known)] | PAIR
+        self.codes = np.concatenate([known, known | FIRST, pair_codes])
+        self.last, self.first, self.pair = last, before + len(known), which + 2 * len(known)
+        self.order = np.argsort(self.codes)
 
-    counts = texts.select("block", "target", "tokens").mapInPandas(counted, "block long, code int, target long, other long")
-    # Merged within each task first; a bigram then has one row for each block, however common it is.
-    merged = counts.groupBy("code", "block").agg(F.sum("target").alias("target"), F.sum("other").alias("other"))
-    everywhere = Window.partitionBy("code")
-    return merged.select("block", "code", F.sum("target").over(everywhere).alias("target"), F.sum("other").over(everywhere).alias("other"))
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each code occurs in the texts that are ``chosen``, in the order of codes."""
+        tokens = np.repeat(chosen, self.sizes)
+        return sum(np.bincount(x[tokens], minlength=len(self.codes)) for x in (self.last, self.first, self.pair))[self.order]
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """Counts by word number, for target and other texts: rows 0 and 1 as the last word of a bigram, 2 and 3 as the first."""
+def block_counts(texts: DataFrame, ranges: int) -> DataFrame:
+    """How often the codes of each block occur in its target and other texts, a row for each of the ``ranges`` of codes."""
+    edges = np.array([START + i * (2**64 // ranges) for i in range(1, ranges)], np.int64)
 
     def counted(batches):
-        totals = np.zeros((4, NUMBERS), np.int64)
         for batch in batches:
-            codes, sizes = bigrams(list(batch["tokens"]))
-            wanted = np.repeat(batch["target"].to_numpy(bool), sizes)
-            for side, chosen in enumerate((codes[wanted], codes[~wanted])):
-                totals[side] += np.bincount(chosen & np.uint32(NUMBERS - 1), minlength=NUMBERS)
-                totals[side + 2] += np.bincount(chosen >> np.uint32(16), minlength=NUMBERS)
-        seen = np.flatnonzero(totals.any(axis=0))
-        yield pd.DataFrame({"number": seen, **{f"n{i}": totals[i, seen] for i in range(4)}})
-
-    columns = [f"n{i}" for i in range(4)]
-    counts = texts.select("target", "tokens").mapInPandas(counted, "number int, n0 long, n1 long, n2 long, n3 long")
-    found = counts.groupBy("number").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-    totals = np.zeros((4, NUMBERS))
-    totals[:, found["number"].to_numpy(np.int64)] = found[columns].to_numpy(float).T
-    return totals
-
-
-def losses(codes: np.ndarray, seen: np.ndarray, words: np.ndarray, firsts: np.ndarray, size: int, weight: float) -> np.ndarray:
-    """A model's loss for each bigram, given how often it, its last word and its first word were seen.
+            for row in batch.itertuples():
+                block, chosen = Block(row.sizes, row.tokens, row.words), np.asarray(row.targets, bool)
+                codes = block.codes[block.order]
+                sides = block.counts(chosen), block.counts(~chosen)
+                cuts = [0, *np.searchsorted(codes, edges), len(codes)]
+                parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pd.DataFrame({
+                    "part": [i for i, _ in parts], "block": row.block, "codes": [packed(np.diff(codes[x], prepend=np.int64(0))) for _, x in parts],
+                    **{name: [packed(side[x]) for _, x in parts] for name, side in zip(("target", "other"), sides)}})
+
+    return texts.select("block", "targets", "sizes", "tokens", "words").mapInPandas(
+        counted, "part long, block long, codes binary, target binary, other binary")
+
+
+def summed(rows: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one range of codes added up over all blocks, for each block's codes; ``words`` adds up to the number of words."""
+    runs = [np.cumsum(unpacked(x)) for x in rows["codes"]]
+    codes, which = np.unique(np.concatenate(runs), return_inverse=True)
+    cuts = np.cumsum([len(x) for x in runs])[:-1]
+    sums = {side: np.bincount(which, np.concatenate([unpacked(x) for x in rows[side]]), len(codes)).astype(np.int64) for side in ("target", "other")}
+    words = np.zeros(len(rows), np.int64)
+    words[0] = np.count_nonzero(codes & 3 == WORD)
+    return pd.DataFrame({"part": rows["part"], "block": rows["block"], "words": words,
+                         **{side: [packed(x) for x in np.split(found[which], cuts)] for side, found in sums.items()}})
+
+
+def losses(seen: np.ndarray, block: Block, total: int, size: int, weight: float) -> np.ndarray:
+    """A model's loss for each token of a block, given how often the block's codes were seen.
 
     The bigram's share is mixed with the word's as if that had been seen ``weight``
     times, and the word's in the same way with equal chances for all ``size`` words.
     """
-    last, first = codes & np.uint32(NUMBERS - 1), codes >> np.uint32(16)
-    alone = (words[last] + weight / size) / (words.sum() + weight)
-    return -np.log((seen + weight * alone) / (firsts[first] + weight))
+    alone = (seen[block.last] + weight / size) / (total + weight)
+    return -np.log((seen[block.pair] + weight * alone) / (seen[block.first] + weight))
 
 
-def loss_differences(docs: DataFrame, target: Column, id_col: str = "doc_id", text_col: str = "text",
-                     least_share: float = LEAST_SHARE, weight: float = 5.0) -> DataFrame:
+def loss_differences(docs: DataFrame, target: Column, id_col: str = "doc_id", text_col: str = "text", weight: float = 5.0) -> DataFrame:
     """Each document's mean loss a word under the target's model minus that under the model of all other text.
 
     Returns ``id, n_tokens, score``, one row for each row of ``docs``; the lower the
     score, the more a text is like the target. Rows where ``target`` is true train the
-    one model, all others (null too) the other; every text is counted whole. Null and
-    empty texts score 0. Repeated rows count and are scored each. Other columns are not looked at.
+    one model, all others (null too) the other; every text is counted whole, and every
+    word under its own name, however rare. Null and empty texts score 0. Repeated rows
+    count and are scored each. Other columns are not looked at.
     """
-    words = vocabulary(docs, text_col, least_share)
-    texts = written(numbered(docs, target, words, id_col, text_col), "numbered_texts")
-    totals = word_counts(texts)
-    size = len(words) + 1
+    texts = written(blocks(docs, target, id_col, text_col), "text_blocks")
+    in_target = F.aggregate(F.zip_with("sizes", "targets", lambda n, wanted: F.when(wanted, n).otherwise(0)), F.lit(0).cast("long"), lambda a, b: a + b)
+    in_all = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
+    n_blocks, target_words, all_words = texts.agg(F.count(F.lit(1)), F.sum(in_target), F.sum(in_all)).first()
+    totals = {"target": target_words or 0, "other": (all_words or 0) - (target_words or 0)}
+    # Enough ranges to keep all tasks evenly busy, and each small enough for one.
+    ranges = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
+    sums = written(block_counts(texts, ranges).groupBy("part").applyInPandas(
+        summed, "part long, block long, words long, target binary, other binary"), "count_sums")
+    # The beginning of texts is among the words, and stands for one that was never seen.
+    size = sums.agg(F.sum("words")).first()[0]
 
     def scored(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        codes, sizes = bigrams(list(rows["tokens"]))
-        counts = counts.assign(code=counts["code"].to_numpy(np.int32).view(np.uint32)).sort_values("code")
-        known = counts["code"].to_numpy()
-        difference = (losses(known, counts["target"].to_numpy(), totals[0], totals[2], size, weight)
-                      - losses(known, counts["other"].to_numpy(), totals[1], totals[3], size, weight))
-        of = np.repeat(np.arange(len(rows)), sizes)
-        sums = np.bincount(of, difference[np.searchsorted(known, codes)], len(rows))
-        return pd.DataFrame({"id": rows["id"], "n_tokens": sizes, "score": sums / np.maximum(sizes, 1)})
-
-    blocks = texts.select("block", "id", "tokens").groupBy("block").cogroup(bigram_counts(texts).groupBy("block"))
-    found = blocks.applyInPandas(scored, "id string, n_tokens long, score double")
-    return found.select(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "n_tokens", "score")
+        row, counts = rows.iloc[0], counts.sort_values("part")
+        block = Block(row["sizes"], row["tokens"], row["words"])
+        found = {}
+        for side, total in totals.items():
+            seen = np.empty(len(block.codes))
+            seen[block.order] = np.concatenate([unpacked(x) for x in counts[side]])
+            found[side] = losses(seen, block, total, size, weight)
+        sums = np.bincount(np.repeat(np.arange(len(block.sizes)), block.sizes), found["target"] - found["other"], len(block.sizes))
+        return pd.DataFrame({"id": row["ids"], "n_tokens": block.sizes, "score": sums / np.maximum(block.sizes, 1)})
+
+    grouped = texts.select("block", "ids", "sizes", "tokens", "words").groupBy("block").cogroup(sums.drop("words").groupBy("block"))
+    scores = grouped.applyInPandas(scored, "id string, n_tokens long, score double")
+    return scores.select(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "n_tokens", "score")

@@ -56,11 +56,12 @@ def test_scores_follow_the_definition(spark, monkeypatch, block_tokens):
     assert scores[90] == scores[91] == 0
 
 
-def test_rare_words_share_one_number(spark):
-    docs = spark.createDataFrame([("a a a a b",), (None,)], "text string")
-    assert language_model.vocabulary(docs, least_share=0.5) == ["a"]
-    with pytest.raises(ValueError):
-        language_model.vocabulary(docs, least_share=1e-6)
+def test_rare_words_count_under_their_own_names(spark):
+    # Made-up texts: one long text makes every other word rarer than one in 50,000.
+    rows = [(0, "a b " * 60_000, False, "x"), (1, "river mill heron", True, "x"), (2, "river mill bridge", True, "x"),
+            (3, "stone lamp heron", False, "x"), (4, "stone lamp bridge", False, "x")]
+    found = language_model.loss_differences(spark.createDataFrame(rows, SCHEMA), F.col("good")).collect()
+    assert [row[2] for row in sorted(found)] == pytest.approx([row[2] for row in plain_scores(rows)])
 
 
 def test_no_documents_give_no_scores(spark):
