@@ -4,6 +4,7 @@ The page is read once as a stream of parser events. Text between block tags form
 a line. Lines dense in text and poor in tags mark the content; their ratio is
 smoothed over neighbouring lines, and the regions of the page whose lines reach
 the threshold are kept whole, so that a short paragraph between long ones stays.
+An article is one region with its tables and sections.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ UNWANTED_NAMES = frozenset(
     "subscribe subscription signup login share sharing social related recommended comment comments disqus respond reply "
     "replies pagination pager toolbar masthead topbar".split())
 REGIONS = frozenset("article main section div body td".split())
+#: Elements whose text belongs together, whatever stands between its paragraphs.
+ARTICLES = frozenset(("article", "main"))
 NAME = re.compile(r"[a-z]+")
 #: Names that say what a page has beside an element, as in "with-sidebar".
 ABOUT_LAYOUT = re.compile(r"\b(?:has|with|no|without)-[\w-]+")
@@ -57,6 +60,7 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []
         self.unwanted = 0
         self.regions = 0
+        self.around_cell: dict[int, int] = {}
         self.links = 0
         self.lines = [Line(0)]
 
@@ -86,8 +90,10 @@ class Lines(HTMLParser):
         if tag not in VOID:
             unwanted = self.is_unwanted(tag, dict(attrs))
             region = self.region()
-            if tag in REGIONS:
+            if tag in ARTICLES or tag in REGIONS and not any(name in ARTICLES for name, _, _ in self.open):
                 self.regions += 1
+                if tag == "td":
+                    self.around_cell[self.regions] = region
                 region = self.regions
             self.open.append((tag, unwanted, region))
             self.unwanted += unwanted
@@ -126,6 +132,12 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self.next_line()
 
+    def join_cells(self, filled: set[int]) -> None:
+        """Cells of a table amid text belong to the region around it; those of a table that lays out the page stay apart."""
+        for line in self.lines:
+            while (around := self.around_cell.get(line.region)) in filled:
+                line.region = around
+
     def handle_data(self, data: str) -> None:
         if not self.unwanted:
             self.lines[-1].parts.append(data)
@@ -153,6 +165,7 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     found = [(line, text) for line in parser.lines if (text := " ".join("".join(line.parts).split()))]
     if not found:
         return ""
+    parser.join_cells({line.region for line, _ in found})
     ratios = np.array([max(0, len(text) - line.linked) / max(1, line.tags) for line, text in found])
     smooth = smoothed(ratios, sigma)
     dense = smooth >= min(share * smooth.std(), smooth.max())

@@ -27,6 +27,23 @@ def test_main_text(spark):
     assert texts[8] == "a b\na b\na b"
 
 
+def test_articles_keep_short_cells_and_blocks():
+    # Made-up pages: twelve short cells or blocks between long paragraphs.
+    long, short = "word " * 80, [f"cell {i:03}" for i in range(12)]
+    expected = "\n".join([long.strip(), *short, long.strip()])
+    table = "<table><tr>" + "".join(f"<td>{x}</td>" for x in short) + "</tr></table>"
+    for inner in (table, *("".join(f"<{tag}>{x}</{tag}>" for x in short) for tag in ("div", "section"))):
+        for outer in ("article", "main"):
+            assert main_text.main_text(f"<body><{outer}><p>{long}</p>{inner}<p>{long}</p></{outer}></body>") == expected
+    assert main_text.main_text(f"<body><div><p>{long}</p>{table}<p>{long}</p></div></body>") == expected
+
+
+def test_menus_in_layout_tables_are_left_out():
+    menu = "".join(f'<li><a href="/{i}">Entry {i}</a></li>' for i in range(9))
+    text = "word " * 80
+    assert main_text.main_text(f"<body><table><tr><td>{menu}</td><td><p>{text}</p><p>{text}</p></td></tr></table></body>") == f"{text.strip()}\n{text.strip()}"
+
+
 def records(spark, n):
     pages = [(i, f"http://example.com/{i}", "x" * (i * 37 % 900)) for i in range(n)] + [(None, None, None), (None, "u", "h")]
     return archive_audit.response_records(spark.createDataFrame(pages, "page_id long, url string, html string"), 40)
