@@ -1,9 +1,9 @@
 """Repeated passages: bytes of documents covered by a string of fixed length that also starts elsewhere.
 
-Strings are named by prefix doubling: the name of a string is made from the names
-of its two halves, so equal strings get equal 64-bit names at every length, 1, 2,
-4, ... up to the threshold. Spark sorts positions by name and a position whose
-name is unique is out, since no longer string there can repeat.
+Each task names the strings of its own texts: the name of a string is made from the
+names of its two halves, so equal strings get equal 64-bit names at every length, 1,
+2, 4, ... up to the threshold. Spark then groups rows by name; a row whose name is
+unique is out, since no longer string there can repeat.
 
 Not every position needs a row. The *anchor* of a threshold-long window is the
 position of the smallest name of the first length in it. It depends on the window's
