@@ -1,8 +1,9 @@
 """Exact duplicates: documents whose whole texts are equal, combined in three steps so that no group meets in one task.
 
 Each task first merges its own copies, then salted groups of a text merge, and
-last the few winners of the salts. Every step groups by the text itself beside
-its digest, so equality never rests on the digest.
+last the few winners of the salts. Each of these steps groups by the text itself
+beside its digest. Only ``groups``, which then tells each document its group, finds
+it by digests: SHA-256 and a 64-bit hash of the text.
 """
 
 from __future__ import annotations
