@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -38,6 +39,25 @@ def word_buckets(text: str | None) -> np.ndarray:
     return np.fromiter(sorted(found), np.int64, len(found))
 
 
+class Known(dict):
+    """Which of the ``wanted`` buckets each word has, remembered for a bounded number of words."""
+
+    def __init__(self, wanted) -> None:
+        super().__init__()
+        self.wanted = wanted
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        found = tuple(x for x in buckets_of(word) if x in self.wanted)
+        if len(word) <= 40:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+    def of_text(self, text: str | None) -> set[int]:
+        return set().union(*map(self.__getitem__, set(WORD.findall((text or "").lower()))))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     buckets: np.ndarray
@@ -47,45 +67,53 @@ class ToxicityModel:
     def scorer(self):
         """A function from text to the probability that it is toxic."""
         weights = dict(zip(self.buckets.tolist(), self.weights.tolist()))
-
-        class Weighted(dict):
-            """The buckets with a weight, by word, remembered for a bounded number of words."""
-
-            def __missing__(self, word: str) -> tuple[int, ...]:
-                found = tuple(x for x in buckets_of(word) if x in weights)
-                if len(word) <= 40:
-                    if len(self) >= CACHED_WORDS:
-                        self.clear()
-                    self[word] = found
-                return found
-
-        weighted = Weighted()
+        known = Known(weights)
 
         def score(text: str | None) -> float:
-            found = set().union(*map(weighted.__getitem__, set(WORD.findall((text or "").lower()))))
-            margin = math.fsum(weights[x] for x in found) + self.bias
+            margin = math.fsum(weights[x] for x in known.of_text(text)) + self.bias
             return 1 / (1 + math.exp(-max(-30.0, min(30.0, margin))))
 
         return score
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300,
-        rate: float = 0.3, l1: float = 1e-4, least_examples: int = 3, least_deviations: float = 4.0) -> ToxicityModel:
+def document_counts(texts: DataFrame, text_col: str, buckets: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all texts each of the ``buckets`` occurs, and the number of texts."""
+
+    def counted(batches):
+        known, times, n = Known(frozenset(buckets.tolist())), Counter(), 0
+        for batch in batches:
+            for text in batch["t"]:
+                times.update(known.of_text(text))
+                n += 1
+        yield pd.DataFrame({"bucket": [-1, *times], "n": [n, *times.values()]})
+
+    rows = texts.select(F.col(text_col).alias("t")).mapInPandas(counted, "bucket long, n long")
+    found = {row["bucket"]: row["n"] for row in rows.groupBy("bucket").agg(F.sum("n").alias("n")).collect()}
+    return np.array([found.get(x, 0) for x in buckets.tolist()], np.int64), found.get(-1, 0)
+
+
+def telling_buckets(positive: list[np.ndarray], texts: DataFrame, text_col: str,
+                    least_examples: int = 3, least_deviations: float = 4.0) -> np.ndarray:
+    """The buckets in at least ``least_examples`` positive examples that are more frequent there than in all ``texts``.
+
+    The examples must outnumber what the texts lead one to expect by ``least_deviations`` standard deviations.
+    """
+    found, counts = np.unique(np.concatenate(positive) if positive else np.zeros(0, np.int64), return_counts=True)
+    found, counts = found[counts >= least_examples], counts[counts >= least_examples]
+    if not len(found):
+        return found
+    times, n = document_counts(texts, text_col, found)
+    expected = (times + 1) / (n + 2) * len(positive)
+    return found[counts - expected >= least_deviations * np.sqrt(expected)]
+
+
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], kept: np.ndarray, prior: float, steps: int = 300,
+        rate: float = 0.3, l1: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk with logistic loss by adaptive proximal gradient steps.
 
-    Only buckets in at least ``least_examples`` positive examples get a weight, and
-    only if these outnumber what the unlabelled text leads one to expect by
-    ``least_deviations`` standard deviations. Without such buckets every text scores the prior.
+    Only the sorted buckets ``kept`` get a weight. Without any every text scores the prior.
     """
     start = float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
-    everything = np.concatenate(positive) if positive else np.zeros(0, np.int64)
-    kept, counts = np.unique(everything, return_counts=True)
-    if unlabelled:
-        common, times = np.unique(np.concatenate(unlabelled), return_counts=True)
-        at = np.minimum(np.searchsorted(common, kept), max(0, len(common) - 1))
-        share = (np.where(common[at] == kept, times[at], 0) + 1) / (len(unlabelled) + 2) if len(common) else 0.0
-        expected = share * len(positive)
-        kept = kept[(counts >= least_examples) & (counts - expected >= least_deviations * np.sqrt(expected))]
     if not len(kept) or not unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), start)
 
@@ -126,7 +154,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on bounded samples outside the held-out fold: confirmed toxic documents, and documents taken without labels.
 
     The class prior is the toxic share of the labelled rows. Executors hash the
-    texts; the driver gets bucket numbers of the two samples only. Null texts count as empty.
+    texts; the driver gets bucket numbers of the two samples only. How usual a word is
+    is counted in all documents outside that fold. Null texts count as empty.
     """
     positive = F.broadcast(labelled_sample(labels.where(F.col(label_col) == 1), label_col, id_col, max_positive))
     learnable = labels.where(~held_out(id_col) & F.col(label_col).isNotNull())
@@ -146,7 +175,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         found = rows.mapInPandas(hashed, "buckets binary").toPandas()["buckets"]
         return [np.frombuffer(x, np.int32).astype(np.int64) for x in sorted(found)]
 
-    return fit(samples(positive), samples(unlabelled_ids), float(prior))
+    toxic = samples(positive)
+    kept = telling_buckets(toxic, texts.where(~held_out("doc")), "sample_text")
+    return fit(toxic, samples(unlabelled_ids), kept, float(prior))
 
 
 def score(text: Column, model: ToxicityModel) -> Column:

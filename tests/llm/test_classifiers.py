@@ -49,6 +49,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert scores.where("s between 0 and 1").count() == docs.count()
 
 
+def test_usual_words_are_counted_in_all_documents(spark):
+    # Made-up texts: a tenth of all documents has "forum", and so have 3 of 24 toxic ones.
+    docs = [(i, "forum" if i % 10 == 0 else "stone") for i in range(1000)]
+    texts = spark.createDataFrame(docs, "doc_id long, text string")
+    forum, vile = toxicity.word_buckets("forum"), toxicity.word_buckets("vile")
+    times, n = toxicity.document_counts(texts, "text", np.concatenate([forum, vile]))
+    assert (times.tolist(), n) == ([100] * len(forum) + [0] * len(vile), 1000)
+    positive = [np.union1d(vile, forum) if i < 3 else vile for i in range(24)]
+    assert toxicity.telling_buckets(positive, texts, "text").tolist() == vile.tolist()
+
+
 def test_models_ignore_held_out_labels(spark):
     docs, labels = corpus(spark, 200)
     flipped = labels.withColumns({c: F.when(held_out("doc_id"), 1 - F.col(c)).otherwise(F.col(c)) for c in ("quality", "toxic")})
