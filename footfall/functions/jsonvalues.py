@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What stands before the next number of a JSON text: whole strings and anything else that begins no number.
+BEFORE_NUMBER = r"""((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)"""
+
 
 def parse(text) -> Column:
     """Parse text that is one JSON value into a variant; null for anything else.
@@ -77,14 +80,15 @@ def as_string(v: Column) -> Column:
 
 
 def number_text(v: Column, text: Column, name: str) -> Column:
-    """The number ``v`` of member ``name`` as it is written in the JSON ``text``, so that ``1.50`` stays ``1.50``.
+    """The number ``v`` of the top-level member ``name``, as it is written in the JSON ``text``: ``1.50`` stays ``1.50``.
 
-    A variant keeps a number's value only. The text may hold the name several times,
-    repeated or nested; the last number under it with the variant's value is taken.
+    A variant keeps a number's value only. That is enough for whole numbers, which
+    have one spelling but for a negative zero. For others the text's numbers are put in
+    quotes and the member is read as a string.
     """
-    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda x: x.try_cast("double") == as_double(v))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), as_string(v))
+    quoted = F.regexp_replace(text, BEFORE_NUMBER + "(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+    written = F.from_json(quoted, f"{name} string").getField(name)
+    return F.when(is_integer_literal(v) & (as_long(v) != 0), as_string(v)).otherwise(F.coalesce(written, as_string(v)))
 
 
 def account_filter(v: Column) -> tuple[Column, Column]:

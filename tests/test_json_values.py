@@ -36,6 +36,16 @@ def test_numeric_ids_keep_their_text(spark):
     assert [r["id"] for r in found.collect()] == ["8", *ids]
 
 
+@pytest.mark.parametrize("own, nested", [("1111111111111111111", "1111111111111111112"), ("1.50", "1.5"), ("2e1", "20")])
+def test_nested_ids_are_not_the_visits(spark, own, nested):
+    """The last row hides numbers and an id inside a text."""
+    inside = f'"parent": {{"id": {nested}}}, "others": [{{"id": {nested}}}]'
+    rows = [(f'{{"id": {own}, {inside}, {VISIT[12:]}',), (f'{{{inside}, "id": {own}, {VISIT[12:]}',),
+            (f'{{"debug": "\\"id\\": 3, {"9 " * 5000}", "id": {own}, {VISIT[12:]}',)]
+    found = visit_codec.decode(spark.createDataFrame(rows, "value string"), keep=())
+    assert [r["id"] for r in found.collect()] == [own] * 3
+
+
 def test_the_last_of_repeated_members_counts(spark):
     session.prepare(spark)
     rows = [(VISIT.replace('"a"', f'{first}, "id": {last}'),) for first, last in [('"b"', '"a"'), ("1.0", "2.50"), ("true", "3"), ('"b"', "2.0")]]
