@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontaminate, exact_dedup, language_model, main_text, pieces, quality, repeated_strings, simhash, toxicity
+from footfall.llm import decontaminate, exact_dedup, language_model, main_text, pieces, quality, repeated_strings, simhash, token_counts, toxicity
 from footfall.llm.shared import held_out
 from footfall.sources.tables import read_table
 
@@ -15,6 +15,7 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
+CONTEXT_TOKENS = 4096
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +76,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_pieces"), "found.exact")
 
 
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in tokens, and whether it is longer than a model's context."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), token_counts.counted(F.col("text"), vocabulary_path()).alias("n_tokens"))
+    return found.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", main_text.extracted(F.col("html")).alias("text"))

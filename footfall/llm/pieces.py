@@ -10,17 +10,20 @@ word starts from the forward states of the beginning it shares with the word bef
 from __future__ import annotations
 
 import os
-import re
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.llm.units import Cutter
+
 MARK = "▁"
-WORD = re.compile(r" *[^ \n]+| +|\n")
 BATCH_CHARACTERS = 1_000_000
 CACHED_WORDS = 200_000
 LONGEST_CACHED = 40
@@ -38,9 +41,14 @@ class Vocabulary:
     @staticmethod
     def load(path: str) -> "Vocabulary":
         """Read a SentencePiece model file with byte fallback."""
+        return Vocabulary.parse(Path(path).read_bytes())
+
+    @staticmethod
+    def parse(content: bytes) -> "Vocabulary":
+        """The vocabulary in the content of a SentencePiece model file."""
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        model = sentencepiece.SentencePieceProcessor(model_proto=content)
         ordinary = [i for i in range(model.get_piece_size())
                     if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
         ids = {model.id_to_piece(i): i for i in ordinary}
@@ -85,6 +93,7 @@ class Merges:
             before, after = halves.get(piece, (None, None))
             self.last[piece] = [*self.last.get(after, [after] if after else []), piece]
             self.first[piece] = [*self.first.get(before, [before] if before else []), piece]
+        self.cutter = Cutter(piece.replace(MARK, " ") for piece in self.pieces)
 
     def apart(self, left: str, right: str) -> bool:
         """Whether no merge joins the two where they meet. The best score merges first, of equal ones the leftmost."""
@@ -155,9 +164,10 @@ def encode(texts: list[str | None], merges: Merges, trie: dict, known: dict[str,
     """Ids of whole texts; null counts as empty and has none.
 
     A space is put before each text, as the vocabulary's words begin with one.
-    ``known`` keeps the ids of short words between calls, as 32-bit numbers, until it is full.
+    Texts are cut where no piece reaches across. ``known`` keeps the ids of short
+    parts between calls, as 32-bit numbers, until it is full.
     """
-    found = [WORD.findall(f" {text}") if text else [] for text in texts]
+    found = [merges.cutter.units(f" {text}") if text else [] for text in texts]
     new = {word for words in found for word in words if word not in known}
     known.update(split_words(new, merges, trie))
     encoded = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in found]
@@ -187,13 +197,19 @@ def encoder(merges: Merges) -> Callable[[pd.Series], list[np.ndarray]]:
     return ids
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(merges: bytes) -> Callable[[pd.Series], list[np.ndarray]]:
+    """The encoder of this worker process for pickled merges, kept with the parts it knows from task to task."""
+    return encoder(pickle.loads(merges))
+
+
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The piece ids of a text column, as an array; null and empty texts have an empty one."""
-    merges = Merges(vocabulary)
+    merges = pickle.dumps(Merges(vocabulary))
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_all = encoder(merges)
+        encode_all = worker_encoder(merges)
         for batch in batches:
             yield pd.Series(encode_all(batch), dtype=object)
 
@@ -202,11 +218,11 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
 
 def encoded_and_checked(text: Column, vocabulary: Vocabulary) -> Column:
     """A structure of the piece ids of a text column and ``exact``: whether decoding them gives back the text, null being empty."""
-    merges = Merges(vocabulary)
+    merges = pickle.dumps(Merges(vocabulary))
 
     @F.pandas_udf("ids array<int>, exact boolean")
     def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode_all, pieces = encoder(merges), vocabulary.pieces_by_id()
+        encode_all, pieces = worker_encoder(merges), vocabulary.pieces_by_id()
         for batch in batches:
             ids = encode_all(batch)
             exact = [decode(x, pieces) == (text or "") for x, text in zip(ids, batch)]
