@@ -135,6 +135,21 @@ def visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_parquet_or_empty(spark, path, schemas.VISIT_QUARANTINE_DDL)
 
 
+def rejected_visit_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair quarantined messages whose fault is unambiguous and publish their visits to a topic of their own.
+
+    Messages that no repair makes valid stay in the quarantine with their raw text.
+    """
+    run = session.run_folder(spark, "rejected_visit_recovery")
+    again = visit_codec.repaired(visit_rejects(spark, folder))
+    staged = again.withColumn("status", F.when(F.col("reason").isNull(), F.lit("recovered")).otherwise(F.lit("quarantined")))
+    sinks.write_parquet(staged, f"{run}/repaired", partition_by=["status"])
+    schema = schemas.VISIT_QUARANTINE_DDL + ", id string, account_id bigint, store_id string, timestamp double"
+    recovered = sinks.read_parquet_or_empty(spark, f"{run}/repaired/status=recovered", schema)
+    sinks.append_to_topic(recovered.select(visit_codec.encode().alias("value")), f"{run}/topic")
+    return recovered.select("topic_partition", "msg_offset", *visit_codec.VISIT_COLUMNS)
+
+
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return topic.partition_offsets(_messages(spark, folder))
 
@@ -189,8 +204,7 @@ def load_archive(spark: SparkSession, batch: DataFrame, archive: str) -> None:
 
 
 def account_store_keys(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = visit_codec.decode(_messages(spark, folder))
-    return topic.key_catalogue(accepted)
+    return topic.key_catalogue(session.materialize(visit_codec.decode(_messages(spark, folder), keep=())))
 
 
 def visit_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,18 +240,14 @@ def ingestion_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC arrival day: rows, records, accepted, rejected, repeats and late records."""
     messages = _messages(spark, folder)
     rows = messages.groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    run = session.run_folder(spark, "ingestion_quality_daily")
+    records, rejected = stage_decoded(messages, f"{run}/decoded")
     statuses = (
-        visit_codec.unique_records(
-            visit_codec.decode_with_reason(messages).select("topic_partition", "msg_offset", "broker_time", "reason")
-        )
+        records.select("broker_time", F.lit(True).alias("ok"))
+        .unionByName(rejected.select("broker_time", F.lit(False).alias("ok")))
         .groupBy(utc_date("broker_time").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-        )
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"))
     )
-    records = _checkpointed_records(spark, folder)
     late = lateness.with_lateness(records).groupBy(utc_date("broker_time").alias("day")).agg(
         F.count(F.when(F.col("late"), 1)).alias("late")
     )

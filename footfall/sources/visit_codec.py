@@ -17,21 +17,24 @@ from footfall.functions.windows import in_event_range
 
 VISIT_COLUMNS = ["id", "account_id", "store_id", "timestamp"]
 
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-def _decode(df: DataFrame, value: str) -> DataFrame:
-    """Adds ``id, account_id, store_id, timestamp`` and ``reason`` (null when valid)."""
-    parsed = df.withColumn("_v", J.parse(value))
-    members = parsed.select(
-        "*",
-        J.member(F.col("_v"), "$.id").alias("_id"),
-        J.member(F.col("_v"), "$.account_id").alias("_acc"),
-        J.member(F.col("_v"), "$.store_id").alias("_st"),
-        J.member(F.col("_v"), "$.timestamp").alias("_ts"),
-    )
-    v, i, a, s, t = (F.col(c) for c in ("_v", "_id", "_acc", "_st", "_ts"))
-    ts = J.as_double(t)
+
+def _members(df: DataFrame, value: str) -> DataFrame:
+    """Adds the parsed message ``_v``, its text ``_text`` and the members a visit has."""
+    return _with_members(df.withColumn("_text", F.col(value)).withColumn("_v", J.parse(value)))
+
+
+def _with_members(parsed: DataFrame) -> DataFrame:
+    members = {"_id": "$.id", "_acc": "$.account_id", "_st": "$.store_id", "_ts": "$.timestamp"}
+    return parsed.select("*", *[J.member(F.col("_v"), path).alias(name) for name, path in members.items()])
+
+
+def _typed(members: DataFrame, columns: list[str], timestamp: Column) -> DataFrame:
+    """``columns`` with ``id, account_id, store_id, timestamp`` and ``reason`` (null when valid)."""
+    text, v, i, a, s, t = (F.col(c) for c in ("_text", "_v", "_id", "_acc", "_st", "_ts"))
     reason: Column = (
-        F.when(F.col(value).isNull(), F.lit("null value"))
+        F.when(text.isNull(), F.lit("null value"))
         .when(v.isNull(), F.lit("not valid JSON"))
         .when(~J.is_object(v), F.lit("not a JSON object"))
         .when(J.is_null_or_missing(i), F.lit("id missing"))
@@ -41,20 +44,48 @@ def _decode(df: DataFrame, value: str) -> DataFrame:
         .when(~(J.is_null_or_missing(s) | J.is_string(s)), F.lit("store_id not a string"))
         .when(J.is_null_or_missing(t), F.lit("timestamp missing"))
         .when(~J.is_number(t), F.lit("timestamp not a number"))
-        .when(~in_event_range(ts), F.lit("timestamp out of range"))
+        .when(~in_event_range(timestamp), F.lit("timestamp out of range"))
     )
     return J.evaluate_once(
         members.select(
-            *[c for c in df.columns],
-            F.when(J.is_number(i), J.number_text(i, F.col(value), "id")).otherwise(J.as_string(i)).alias("id"),
+            *columns,
+            F.when(J.is_number(i), J.number_text(i, text, "id")).otherwise(J.as_string(i)).alias("id"),
             J.as_long(a).alias("account_id"),
             J.as_string(s).alias("store_id"),
-            ts.alias("timestamp"),
+            timestamp.alias("timestamp"),
             reason.alias("reason"),
         )
     )
 
 
+def _decode(df: DataFrame, value: str) -> DataFrame:
+    """Adds ``id, account_id, store_id, timestamp`` and ``reason`` (null when valid)."""
+    return _typed(_members(df, value), df.columns, J.as_double(F.col("_ts")))
+
+
+def repaired(rejected: DataFrame, value: str = "value") -> DataFrame:
+    """Decodes rejected messages once more with three unambiguous faults repaired.
+
+    A message encoded as JSON twice is unpacked; an account or timestamp sent as text
+    that is exactly one JSON number is taken as that number; and a timestamp in
+    milliseconds is divided by 1000. Faults may be combined. Adds the visit fields and,
+    for messages that still hold no valid visit, a ``reason``, as ``decode_with_reason`` does.
+    """
+    columns = [c for c in rejected.columns if c != "reason"]
+    parsed = rejected.select(*columns, F.col(value).alias("_text"), J.parse(value).alias("_v"))
+    inner = F.when(J.is_string(F.col("_v")), J.as_string(F.col("_v")))
+    unpacked = J.evaluate_once(parsed.withColumn("_inner", inner)).withColumn("_inner_v", J.parse("_inner"))
+    twice = J.is_object(F.col("_inner_v"))
+    members = _with_members(unpacked.select(
+        *columns, F.when(twice, F.col("_inner")).otherwise(F.col("_text")).alias("_text"),
+        F.when(twice, F.col("_inner_v")).otherwise(F.col("_v")).alias("_v")))
+    for name in ("_acc", "_ts"):
+        text = J.as_string(F.col(name))
+        members = members.withColumn(name, F.when(J.is_string(F.col(name)) & text.rlike(JSON_NUMBER), J.parse(text)).otherwise(F.col(name)))
+    seconds = J.as_double(F.col("_ts"))
+    return _typed(members, columns, F.when(in_event_range(seconds / 1000), seconds / 1000).otherwise(seconds))
+
+
 def decode_with_reason(messages: DataFrame, value: str = "value") -> DataFrame:
     """Every message with its decoded fields and a rejection ``reason`` (null when accepted)."""
     return _decode(messages, value)
