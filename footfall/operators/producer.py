@@ -29,21 +29,39 @@ def valid_runs(runs: DataFrame) -> DataFrame:
     return runs.join(run_rejects(runs), "run_id", "left_anti")
 
 
-def expand(runs: DataFrame, with_draws: bool = True, seed: int = 0) -> DataFrame:
-    """One row per visit of every valid run: ``run_id, seq, timestamp`` and, with draws, ``id, account_id, store_id``."""
-    valid = valid_runs(runs).withColumn("_n", F.greatest(F.col("max_messages"), F.lit(0)))
-    chunks = valid.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_n") / F.lit(CHUNK)).cast("long") - 1))
-    ).where(F.col("_n") > 0)
+def time_range(runs: DataFrame) -> tuple[float, float] | None:
+    """Event times of the first and the last visit of all valid runs, or None when they ask for no visits."""
+    start = epoch_seconds("requested_at")
+    found = valid_runs(runs).where("max_messages > 0").agg(
+        F.min(start), F.max(start + (F.col("max_messages") - 1).cast("double") / F.col("frequency"))).first()
+    return None if found[0] is None else (found[0], found[1])
+
+
+def expand(runs: DataFrame, with_draws: bool = True, seed: int = 0, between: tuple[float, float] | None = None) -> DataFrame:
+    """One row per visit of every valid run: ``run_id, seq, timestamp`` and, with draws, ``id, account_id, store_id``.
+
+    With ``between`` only visits of that time are made, its end excluded.
+    """
+    valid = valid_runs(runs).withColumn("_n", F.greatest(F.col("max_messages"), F.lit(0))).withColumn("_from", F.lit(0).cast("long"))
+    if between:
+        # Times are rounded to about a quarter of a microsecond, so a few visits more are made and then left out.
+        first, last = ((F.lit(float(t)) - epoch_seconds("requested_at")) * F.col("frequency") for t in between)
+        spare = F.col("frequency") * 1e-6 + 1
+        valid = valid.withColumn("_from", F.greatest(F.floor(first - spare).cast("long"), F.lit(0)))
+        valid = valid.withColumn("_n", F.least(F.ceil(last + spare).cast("long"), "_n"))
+    chunks = valid.where(F.col("_n") > F.col("_from")).withColumn(
+        "_chunk", F.explode(F.sequence(F.floor(F.col("_from") / F.lit(CHUNK)), F.ceil(F.col("_n") / F.lit(CHUNK)) - 1)))
     # Chunk rows are tiny before they expand; an explicit number keeps Spark from merging their partitions.
     partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = chunks.repartition(partitions, "run_id", "_chunk")
-    first = F.col("_chunk") * F.lit(CHUNK)
-    last = F.least(first + F.lit(CHUNK), F.col("_n")) - 1
+    first = F.greatest(F.col("_chunk") * F.lit(CHUNK), F.col("_from"))
+    last = F.least((F.col("_chunk") + 1) * F.lit(CHUNK), F.col("_n")) - 1
     rows = chunks.withColumn("seq", F.explode(F.sequence(first, last)))
     rows = rows.withColumn(
         "timestamp", epoch_seconds("requested_at") + F.col("seq").cast("double") / F.col("frequency")
     )
+    if between:
+        rows = rows.where((F.col("timestamp") >= between[0]) & (F.col("timestamp") < between[1]))
     if not with_draws:
         return rows.select("run_id", "seq", "timestamp")
     s = F.lit(int(seed)).cast("long")

@@ -8,6 +8,8 @@ shared work folder, and returns its sink read back as a batch DataFrame.
 from __future__ import annotations
 
 import contextlib
+import datetime
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from footfall.plans import topic as topic_plans
 from footfall.plans.subscribers import classified_commands
 from footfall.sources import result_codec, sinks, visit_codec
 from footfall.sources.tables import read_table, stream_folder, stream_table, table_path, table_version
-from footfall.streaming import feed, runner, worker
+from footfall.streaming import feed, live_feed, pacing, runner, worker
 
 # Restart point of the recovery jobs: 2025-03-06 12:00:00 UTC, in broker time.
 RESTART_AT = "2025-03-06 12:00:00"
@@ -147,6 +149,81 @@ def worker_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return _read_results_topic(spark, f"{run}/result_topic")
 
 
+def worker_state_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart the worker with another number of shuffle partitions, and compare its counts with an unchanged worker's.
+
+    The state of a checkpoint keeps the partitions it was first written with, so a
+    session set for a larger cluster may resume it.
+    """
+    run = _start(spark, "worker_state_partitions")
+    messages = read_table(spark, folder, "visit_messages")
+    cut = F.col("broker_time") < F.lit(RESTART_AT).cast("timestamp")
+    workers = {"changed": (4, 8), "same": (4, 4)}
+    for step, part in enumerate((messages.where(cut), messages.where(~cut))):
+        _stage(part, f"{run}/source")
+        for name, partitions in workers.items():
+            with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions[step])}):
+                runner.drain(*worker_writers(stream_folder(spark, f"{run}/source", schemas.VISIT_MESSAGES), f"{run}/{name}"))
+    changed, same = (_read_results_topic(spark, f"{run}/{name}/result_topic") for name in workers)
+    key = ["account_id", "store_id", "ts_from", "ts_to"]
+    both = changed.withColumn("again", F.lit(False)).unionByName(same.withColumn("again", F.lit(True)))
+    return both.groupBy(*key).agg(F.sum(F.when(~F.col("again"), F.col("count"))).alias("count"),
+                                  F.sum(F.when(F.col("again"), F.col("count"))).alias("count_same_partitions"))
+
+
+def bucket_stream_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Regroup the visit topic continuously: each visit is appended to the folder of its key's bucket."""
+    run = _start(spark, "bucket_stream_layout")
+    messages = stream_table(spark, folder, "visit_messages")
+    for _ in range(2):
+        runner.drain(bucket_writer(messages, run))
+    return read_buckets(spark, run)
+
+
+def bucket_writer(messages: DataFrame, run: str, buckets: int = settings.KEY_BUCKETS, crash_in_batch: int | None = None):
+    """The regrouping stream of ``messages`` into ``run``; see ``feed.bucket_writer``."""
+    write = feed.bucket_writer(f"{run}/buckets", buckets, crash_in_batch)
+    return messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/checkpoints/buckets")
+
+
+def read_buckets(spark: SparkSession, run: str) -> DataFrame:
+    """All visits of the bucket folders."""
+    return sinks.read_parquet_or_empty(spark, f"{run}/buckets", feed.BUCKETS_DDL).select(
+        "topic_partition", "msg_offset", *visit_codec.VISIT_COLUMNS, "bucket")
+
+
+def live_dashboard_feed(spark: SparkSession, folder: str, stops: tuple[str, ...] = (RESTART_AT,)) -> DataFrame:
+    """Deliver published counts while the subscribers' commands arrive as a stream too.
+
+    Both topics are released up to each of ``stops``, where the job is stopped, and is
+    restarted on its checkpoint for what came later.
+    """
+    run = _start(spark, "live_dashboard_feed")
+    results = read_table(spark, folder, "result_messages")
+    commands = read_table(spark, folder, "subscriber_commands")
+    bounds = [None, *(F.lit(stop).cast("timestamp") for stop in stops), None]
+    for begin, end in zip(bounds, bounds[1:]):
+        for name, rows, at in (("results", results, F.col("broker_time")), ("commands", commands, F.timestamp_micros((F.col("sent_at") * 1_000_000).cast("long")))):
+            if begin is not None:
+                rows = rows.where(at >= begin)
+            _stage(rows if end is None else rows.where(at < end), f"{run}/{name}")
+        arrivals = feed.decoded_arrivals(stream_folder(spark, f"{run}/results", schemas.RESULT_MESSAGES))
+        classified = subs.classify(stream_folder(spark, f"{run}/commands", schemas.SUBSCRIBER_COMMANDS))
+        found = live_feed.deliveries(arrivals, classified).withColumn("payload", result_codec.dashboard_payload())
+        with _settings(spark, live_feed.STATE_SETTINGS):
+            runner.drain(runner.append_to(found, "parquet", f"{run}/feed", f"{run}/checkpoint"))
+    return sinks.read_parquet_or_empty(spark, f"{run}/feed", live_feed.DELIVERY_DDL + ", payload string").drop("payload")
+
+
+def paced_producer(spark: SparkSession, folder: str, tick_seconds: int = pacing.TICK_SECONDS, speed: float = math.inf, seed: int = 0) -> DataFrame:
+    """Publish the requested visits when their time comes; the job is stopped once and carries on from its checkpoint."""
+    run = _start(spark, "paced_producer")
+    runs = read_table(spark, folder, "producer_runs")
+    for until in (datetime.datetime.fromisoformat(f"{RESTART_AT}+00:00").timestamp(), math.inf):
+        pacing.publish_until(runs, run, until, tick_seconds, speed, seed)
+    return sinks.read_parquet_or_empty(spark, f"{run}/topic", pacing.PUBLISHED_DDL).drop("batch")
+
+
 def _set_aside_writer(spark: SparkSession, folder: str, run: str):
     """Appends archive rows with unusable event times to a set-aside table, beside the counts."""
     visits = stream_table(spark, folder, "visits")
@@ -260,14 +337,14 @@ def arrival_drains(spark: SparkSession, folder: str, run: str, step_seconds: int
 @contextlib.contextmanager
 def _settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold for queries started inside the block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
