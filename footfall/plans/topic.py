@@ -86,7 +86,8 @@ FROM records GROUP BY 1
 DECODED_COLUMNS = ["topic_partition", "msg_offset", "broker_time", "id", "account_id", "store_id", "timestamp"]
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
+def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit topic as captured."""
     session.prepare(spark)
     return read_table(spark, folder, "visit_messages")
 
@@ -122,14 +123,14 @@ def stage_decoded(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
 
 def decoded_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted visits of the topic, one row per record."""
-    messages = _messages(spark, folder)
-    return visit_codec.unique_records(visit_codec.decode(messages)).select(*DECODED_COLUMNS)
+    captured = messages(spark, folder)
+    return visit_codec.unique_records(visit_codec.decode(captured)).select(*DECODED_COLUMNS)
 
 
 def visit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of undecodable records, written to a table and read back."""
-    messages = _messages(spark, folder)
-    rejected = visit_codec.unique_records(visit_codec.rejects(messages))
+    captured = messages(spark, folder)
+    rejected = visit_codec.unique_records(visit_codec.rejects(captured))
     path = f"{session.run_folder(spark, 'visit_rejects')}/quarantine"
     sinks.write_parquet(rejected, path)
     return sinks.read_parquet_or_empty(spark, path, schemas.VISIT_QUARANTINE_DDL)
@@ -151,7 +152,7 @@ def rejected_visit_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.partition_offsets(_messages(spark, folder))
+    return topic.partition_offsets(messages(spark, folder))
 
 
 def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +162,7 @@ def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     overwrite makes a rerun replace the dates it covers.
     """
     run = session.run_folder(spark, "backfill_window_counts")
-    accepted, _quarantine = stage_decoded(_messages(spark, folder), f"{run}/decoded")
+    accepted, _quarantine = stage_decoded(messages(spark, folder), f"{run}/decoded")
     counts = counting.window_counts(accepted).withColumn("date", utc_date_of_seconds("ts_from"))
     table = f"{run}/results"
     sinks.write_parquet(counts, table, partition_by=["date"])
@@ -172,7 +173,7 @@ def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def recount(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill's window counts over every accepted visit, computed without writing tables."""
-    accepted = visit_codec.decode(_messages(spark, folder), keep=())
+    accepted = visit_codec.decode(messages(spark, folder), keep=())
     return counting.window_counts(accepted)
 
 
@@ -187,7 +188,7 @@ def visit_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     The load runs twice here to show that the second adds nothing.
     """
     run = session.run_folder(spark, "visit_archive_load")
-    accepted, _quarantine = stage_decoded(_messages(spark, folder), f"{run}/decoded")
+    accepted, _quarantine = stage_decoded(messages(spark, folder), f"{run}/decoded")
     archive = f"{run}/archive"
     batch = accepted.drop("broker_time").withColumn("event_date", utc_date_of_seconds("timestamp"))
     for _ in range(2):
@@ -204,7 +205,7 @@ def load_archive(spark: SparkSession, batch: DataFrame, archive: str) -> None:
 
 
 def account_store_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.key_catalogue(session.materialize(visit_codec.decode(_messages(spark, folder), keep=())))
+    return topic.key_catalogue(session.materialize(visit_codec.decode(messages(spark, folder), keep=())))
 
 
 def visit_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,10 +239,10 @@ def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingestion_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC arrival day: rows, records, accepted, rejected, repeats and late records."""
-    messages = _messages(spark, folder)
-    rows = messages.groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    captured = messages(spark, folder)
+    rows = captured.groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     run = session.run_folder(spark, "ingestion_quality_daily")
-    records, rejected = stage_decoded(messages, f"{run}/decoded")
+    records, rejected = stage_decoded(captured, f"{run}/decoded")
     statuses = (
         records.select("broker_time", F.lit(True).alias("ok"))
         .unionByName(rejected.select("broker_time", F.lit(False).alias("ok")))
