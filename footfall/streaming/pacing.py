@@ -38,7 +38,7 @@ def publish_until(runs: DataFrame, run: str, until: float, tick_seconds: int = T
     bounds = producer.time_range(runs)
     if bounds is None:
         return
-    start, end = math.floor(bounds[0] / batch_seconds) * batch_seconds, min(until, bounds[1])
+    start, last_visit = math.floor(bounds[0] / batch_seconds) * batch_seconds, bounds[1]
     reached = -math.inf
 
     def publish(ticks: DataFrame, batch_id: int) -> None:
@@ -51,7 +51,7 @@ def publish_until(runs: DataFrame, run: str, until: float, tick_seconds: int = T
         sinks.write_parquet(messages, f"{run}/topic/batch={batch_id}")
 
     stream = clock(runs, ticks_per_batch).writeStream.foreachBatch(publish).option("checkpointLocation", f"{run}/checkpoints/clock")
-    while reached <= end:
+    while reached < until and reached <= last_visit:
         began = time.monotonic()
         runner.drain(stream)
         time.sleep(max(0.0, batch_seconds / speed - (time.monotonic() - began)))

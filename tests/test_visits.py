@@ -173,3 +173,21 @@ def test_generated_store_frequencies(spark):
     assert sum(got.values()) == 40000
     for store in (None, "us", "uk"):
         assert abs(got[store] / 40000 - 1 / 3) < 0.02
+
+
+def test_encoded_results_parse_to_the_counts(spark, odd):
+    ids = defaultdict(set)
+    for v in brute.rows(odd, "visits"):
+        ids[v["account_id"], v["store_id"], brute.window_start(v["timestamp"])].add(v["id"])
+    found = {tuple(r)[:3]: json.loads(r["value"]) for r in visits.encode_results(spark, odd).collect()}
+    assert found == {(a, s, t): {"account_id": a, "store_id": s, "window": [t, t + 60], "count": len(i)} for (a, s, t), i in ids.items()}
+
+
+def test_generated_windows_hold_every_visit(spark, odd):
+    expected = defaultdict(int)
+    for run in brute.rows(odd, "producer_runs"):
+        if run["frequency"] > 0 and run["account_ids"]:
+            for seq in range(run["max_messages"]):
+                expected[run["run_id"], brute.window_start(brute.epoch(run["requested_at"]) + seq / run["frequency"])] += 1
+    found = visits.generated_visit_window_totals(spark, odd).collect()
+    assert {(r["run_id"], r["ts_from"]): (r["ts_to"], r["visits"]) for r in found} == {k: (k[1] + 60, n) for k, n in expected.items()}
