@@ -41,9 +41,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labels outside the held-out fold."""
-    docs = read_table(spark, folder, "documents")
-    model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    model, docs = toxicity.learned(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    scored = docs.select(F.col("id").alias("doc_id"), "held_out", toxicity.score_marked(F.col("buckets"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
 
 
@@ -96,5 +95,5 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     model = quality.train(docs, read_table(spark, folder, "labels"))
-    found = language_model.loss_differences(docs, quality.score(F.col("text"), model) >= QUALITY_THRESHOLD)
+    found = language_model.loss_differences(docs, quality.accepting(model, QUALITY_THRESHOLD))
     return found.withColumnRenamed("id", "doc_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -52,14 +53,16 @@ def unpacked(numbers: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
-def blocks(texts: DataFrame, target: Column, id_col: str, text_col: str) -> DataFrame:
+def blocks(texts: DataFrame, target: Column | Callable[[], Callable[[str | None], bool]], id_col: str, text_col: str) -> DataFrame:
     """The texts as places in the list of their block's words, one row for each block."""
+    by_text, target = (None, target) if isinstance(target, Column) else (target, F.lit(False))
     # Ids travel as text: pandas would turn whole numbers with a null among them into inexact floats.
     rows = texts.select(F.col(id_col).cast("string").alias("id"), F.coalesce(target, F.lit(False)).alias("target"), F.col(text_col).alias("t"))
 
     def encoded(batches):
         block = TaskContext.get().partitionId() << 32
         ids, targets, found, words, size = [], [], [], Places(), 0
+        is_target = by_text() if by_text else None
 
         def row():
             tokens = zlib.compress(packed(np.concatenate(found)), 1)
@@ -71,7 +74,7 @@ def blocks(texts: DataFrame, target: Column, id_col: str, text_col: str) -> Data
                 tokens = TOKEN.findall((text or "").lower())
                 found.append(np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens)))
                 ids.append(key)
-                targets.append(wanted)
+                targets.append(is_target(text) if is_target else wanted)
                 size += len(tokens)
                 if size >= BLOCK_TOKENS:
                     yield row()
@@ -136,17 +139,23 @@ def summed(rows: pd.DataFrame) -> pd.DataFrame:
                          **{side: [packed(x) for x in np.split(found[which], cuts)] for side, found in sums.items()}})
 
 
-def losses(seen: np.ndarray, block: Block, total: int, size: int, weight: float) -> np.ndarray:
-    """A model's loss for each token of a block, given how often the block's codes were seen.
+def own_counts(found: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each token's code occurs in the token's own text."""
+    _, which, times = np.unique(text * (found.max(initial=0) + 1) + found, return_inverse=True, return_counts=True)
+    return times[which]
+
+
+def losses(pair: np.ndarray, first: np.ndarray, last: np.ndarray, total: np.ndarray, size: int, weight: float) -> np.ndarray:
+    """A model's loss for each token, given how often its bigram, the word before as a first word, and the word itself were seen.
 
     The bigram's share is mixed with the word's as if that had been seen ``weight``
     times, and the word's in the same way with equal chances for all ``size`` words.
     """
-    alone = (seen[block.last] + weight / size) / (total + weight)
-    return -np.log((seen[block.pair] + weight * alone) / (seen[block.first] + weight))
+    alone = (last + weight / size) / (total + weight)
+    return -np.log((pair + weight * alone) / (first + weight))
 
 
-def loss_differences(docs: DataFrame, target: Column, id_col: str = "doc_id", text_col: str = "text", weight: float = 5.0) -> DataFrame:
+def loss_differences(docs: DataFrame, target: Column | Callable[[], Callable[[str | None], bool]], id_col: str = "doc_id", text_col: str = "text", weight: float = 5.0) -> DataFrame:
     """Each document's mean loss a word under the target's model minus that under the model of all other text.
 
     Returns ``id, n_tokens, score``, one row for each row of ``docs``; the lower the
@@ -154,6 +163,11 @@ def loss_differences(docs: DataFrame, target: Column, id_col: str = "doc_id", te
     one model, all others (null too) the other; every text is counted whole, and every
     word under its own name, however rare. Null and empty texts score 0. Repeated rows
     count and are scored each. Other columns are not looked at.
+
+    No text is judged by a model that has learned it: a text's own counts are taken
+    off its side before its loss. So texts dealt to the sides by chance score about 0.
+    Instead of a column, ``target`` may be a function that makes a predicate on text; it
+    is called once in each task, and runs in the process that reads the texts.
     """
     texts = written(blocks(docs, target, id_col, text_col), "text_blocks")
     in_target = F.aggregate(F.zip_with("sizes", "targets", lambda n, wanted: F.when(wanted, n).otherwise(0)), F.lit(0).cast("long"), lambda a, b: a + b)
@@ -170,14 +184,20 @@ def loss_differences(docs: DataFrame, target: Column, id_col: str = "doc_id", te
     def scored(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row, counts = rows.iloc[0], counts.sort_values("part")
         block = Block(row["sizes"], row["tokens"], row["words"])
+        text = np.repeat(np.arange(len(block.sizes)), block.sizes)
+        places = block.pair, block.first, block.last
+        own = [*(own_counts(found, text) for found in places), block.sizes[text]]
+        wanted = np.asarray(row["targets"], bool)[text]
         found = {}
         for side, total in totals.items():
             seen = np.empty(len(block.codes))
             seen[block.order] = np.concatenate([unpacked(x) for x in counts[side]])
-            found[side] = losses(seen, block, total, size, weight)
-        sums = np.bincount(np.repeat(np.arange(len(block.sizes)), block.sizes), found["target"] - found["other"], len(block.sizes))
+            learned = wanted if side == "target" else ~wanted
+            pair, first, last, rest = (all_seen - learned * mine for all_seen, mine in zip((*(seen[x] for x in places), total), own))
+            found[side] = losses(pair, first, last, rest, size, weight)
+        sums = np.bincount(text, found["target"] - found["other"], len(block.sizes))
         return pd.DataFrame({"id": row["ids"], "n_tokens": block.sizes, "score": sums / np.maximum(block.sizes, 1)})
 
-    grouped = texts.select("block", "ids", "sizes", "tokens", "words").groupBy("block").cogroup(sums.drop("words").groupBy("block"))
+    grouped = texts.select("block", "ids", "targets", "sizes", "tokens", "words").groupBy("block").cogroup(sums.drop("words").groupBy("block"))
     scores = grouped.applyInPandas(scored, "id string, n_tokens long, score double")
     return scores.select(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "n_tokens", "score")

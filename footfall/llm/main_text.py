@@ -28,18 +28,27 @@ UNWANTED = frozenset(
     "script style noscript template head title nav footer aside form button select option textarea iframe object svg "
     "canvas audio video dialog menu".split())
 UNWANTED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
-#: Words in an element's class or id that mark what surrounds an article.
+#: Words that, as an element's class or id, mark what surrounds an article.
 UNWANTED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside widget nav navbar "
     "navigation menu breadcrumb breadcrumbs footer cookie cookies consent gdpr notice popup modal overlay newsletter "
-    "subscribe subscription signup login share sharing social related recommended comment comments disqus respond reply "
+    "subscribe subscription signup login share sharing social related recommended comment comments discussion disqus respond reply "
     "replies pagination pager toolbar masthead topbar".split())
+#: Words that say no more than that an element is some part of the page.
+PARTS_OF_PAGES = frozenset("site page top bottom left right box block bar area slot unit wrapper container inner list item section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose ids are often made from the heading or the text within.
+NAMED_AFTER_CONTENT = frozenset("p section li dt dd figure table".split())
 REGIONS = frozenset("article main section div body td".split())
 #: Elements whose text belongs together, whatever stands between its paragraphs.
 ARTICLES = frozenset(("article", "main"))
-NAME = re.compile(r"[a-z]+")
-#: Names that say what a page has beside an element, as in "with-sidebar".
-ABOUT_LAYOUT = re.compile(r"\b(?:has|with|no|without)-[\w-]+")
+NAME = re.compile(r"[^\W\d_]+")
+
+
+def is_unwanted_name(name: str) -> bool:
+    """Whether a class or id names a surrounding, as "ad-slot" or "cookie_notice2" do, but neither "cookie-recipes" nor "with-sidebar"."""
+    words = set(NAME.findall(name.lower())) - PARTS_OF_PAGES
+    return bool(words) and words <= UNWANTED_NAMES
 
 
 @dataclass
@@ -78,14 +87,18 @@ class Lines(HTMLParser):
             return True
         if tag == "header":
             return not any(name in ("article", "main") for name, _, _ in self.open)
-        if tag in ("html", "body", "article", "main") or "hidden" in attributes:
+        if tag in ("html", "body", "article", "main") or tag in HEADINGS or "hidden" in attributes:
             return "hidden" in attributes
-        names = NAME.findall(ABOUT_LAYOUT.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
-        return not UNWANTED_NAMES.isdisjoint(names)
+        names = (attributes.get("class") or "").split()
+        if tag not in NAMED_AFTER_CONTENT:
+            names.append(attributes.get("id") or "")
+        return any(map(is_unwanted_name, names))
 
     def handle_starttag(self, tag: str, attrs) -> None:
         self.lines[-1].tags += 1
-        if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
+        if tag in BLOCKS:
+            self.close_open("p")
+        if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self.close_open(tag)
         if tag not in VOID:
             unwanted = self.is_unwanted(tag, dict(attrs))
@@ -104,7 +117,7 @@ class Lines(HTMLParser):
             self.lines[-1].parts.append(" ")
 
     def close_open(self, tag: str) -> None:
-        """A new item ends an open one of its kind, unless a container stands between them."""
+        """End an open item or paragraph, as a new item of its kind or a new block does, unless a container stands between them."""
         for name, _, _ in reversed(self.open):
             if name == tag:
                 self.leave(tag)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -118,6 +119,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit([np.frombuffer(b, np.int32) for b in rows["buckets"]], rows["label"].to_numpy(float))
 
 
+def accepting(model: QualityModel, threshold: float) -> Callable[[], Callable[[str | None], bool]]:
+    """A function that makes a predicate: whether a text's quality score reaches the threshold."""
+    def predicate() -> Callable[[str | None], bool]:
+        hashes = TokenHashes()
+        return lambda text: model.score(ngram_buckets(text, hashes)) >= threshold
+
+    return predicate
+
+
 def score(text: Column, model: QualityModel) -> Column:
     """Quality score of a text column, 0 to 1; null counts as empty text."""
 

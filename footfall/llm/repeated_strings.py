@@ -142,7 +142,8 @@ def removable(docs: DataFrame, length: int = 200, first: int = 50, id_col: str =
     positions = texts.select("key", "key2", "data").mapInPandas(
         found, "key long, key2 long, at long, more int, name long, extent long")
     positions = written(positions, "anchors")
-    repeated = positions.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    # Written first, so that Spark may split a passage that is in very many documents between tasks of the join.
+    repeated = written(positions.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "repeated_names")
     live = written(positions.join(repeated, "name"), "repeated_anchors")
 
     extents = live.groupBy("name", "extent").agg(F.count("*").alias("n"), F.min(F.struct("key", "key2", "at", "more")).alias("sample"))

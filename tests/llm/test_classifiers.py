@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -54,10 +56,72 @@ def test_usual_words_are_counted_in_all_documents(spark):
     docs = [(i, "forum" if i % 10 == 0 else "stone") for i in range(1000)]
     texts = spark.createDataFrame(docs, "doc_id long, text string")
     forum, vile = toxicity.word_buckets("forum"), toxicity.word_buckets("vile")
-    times, n = toxicity.document_counts(texts, "text", np.concatenate([forum, vile]))
-    assert (times.tolist(), n) == ([100] * len(forum) + [0] * len(vile), 1000)
     positive = [np.union1d(vile, forum) if i < 3 else vile for i in range(24)]
-    assert toxicity.telling_buckets(positive, texts, "text").tolist() == vile.tolist()
+    found, counts = toxicity.frequent_buckets(positive)
+    assert found.tolist() == np.union1d(vile, forum).tolist()
+    marked = toxicity.marked(texts, found, "doc_id", "text")
+    assert {tuple(sorted(r["buckets"])) for r in marked.where("id % 10 = 0").collect()} == {tuple(forum.tolist())}
+    assert marked.where("id % 10 != 0 AND size(buckets) > 0").isEmpty() and marked.count() == 1000
+    assert toxicity.telling_buckets(found, counts, 24, marked).tolist() == vile.tolist()
+
+
+def test_the_risk_is_followed_down_and_a_negative_part_up():
+    """The direction is compared with numerical derivatives, on made-up texts with few and with many toxic ones expected."""
+    pick = np.random.default_rng(2)
+    kept = np.arange(6)
+    texts = [np.flatnonzero(pick.random(6) < 0.4) for _ in range(40)]
+    positive, unlabelled = toxicity.Side.of([np.union1d(x, [0]) for x in texts[:10]], kept), toxicity.Side.of(texts[10:], kept, pick.integers(1, 9, 30).astype(float))
+    signs = set()
+    for prior, weights in ((0.1, pick.normal(size=6)), (0.95, np.array([5.0, 0, 0, 0, 0, -1]))):
+        bias = 0.3
+
+        def followed(change):
+            toxic, clean, *_ = toxicity.risk(weights + change[:6], bias + change[6], positive, unlabelled, prior)
+            return toxic + clean if clean_now >= 0 else -clean
+
+        _, clean_now, gradient, slope = toxicity.risk(weights, bias, positive, unlabelled, prior)
+        signs.add(clean_now >= 0)
+        numeric = [(followed(1e-5 * e) - followed(-1e-5 * e)) / 2e-5 for e in np.eye(7)]
+        assert np.allclose([*gradient, slope], numeric, atol=1e-7)
+    assert signs == {True, False}
+
+
+def test_all_unlabelled_text_counts_in_shares_too(spark):
+    """Models fitted to several shares of the documents agree with one fitted to all."""
+    docs, labels = corpus(spark)
+    _, every = toxicity.learned(docs, labels)
+    examples = [toxicity.word_buckets("vile nasty stone")] * 20
+    kept = toxicity.word_buckets("vile nasty")
+    whole, shared = (toxicity.fit_on_all(examples, every, kept, 0.15, share_texts=n) for n in (10_000, 250))
+    assert np.allclose(whole.weights, shared.weights, atol=0.3) and whole.buckets.tolist() == shared.buckets.tolist()
+
+
+def test_quality_updates_equal_a_plain_statement():
+    """Follow-the-regularised-leader with dictionaries, a document at a time in the same order."""
+    pick = np.random.default_rng(1)
+    samples, labels = [pick.integers(0, 30, 12) for _ in range(25)], pick.integers(0, 2, 25)
+    model = quality.fit(samples, labels.astype(float), epochs=2, l1=0.01)
+    z, n = {}, {}
+
+    def weight(i):
+        value = z.get(i, 0.0)
+        return 0.0 if abs(value) <= 0.01 else -(value - math.copysign(0.01, value)) / (1.0 + math.sqrt(n.get(i, 0.0)) + 1e-3)
+
+    order = np.random.default_rng(0)
+    for _ in range(2):
+        for at in order.permutation(25):
+            counts = Counter(samples[at].tolist())
+            length = max(1.0, math.sqrt(sum(c * c for c in counts.values())))
+            x = {i: c / length for i, c in counts.items()} | {"bias": 1.0}
+            weights = {i: weight(i) for i in x}
+            error = 1 / (1 + math.exp(-sum(weights[i] * v for i, v in x.items()))) - labels[at]
+            for i, v in x.items():
+                gradient = error * v
+                sigma = math.sqrt(n.get(i, 0.0) + gradient**2) - math.sqrt(n.get(i, 0.0))
+                z[i] = z.get(i, 0.0) + gradient - sigma * weights[i]
+                n[i] = n.get(i, 0.0) + gradient**2
+    assert np.allclose(model.weights[:30], [weight(i) for i in range(30)], atol=1e-6)
+    assert abs(model.bias - weight("bias")) < 1e-6
 
 
 def test_models_ignore_held_out_labels(spark):

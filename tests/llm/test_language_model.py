@@ -22,24 +22,37 @@ def plain_scores(rows, weight=5.0):
     """The definition, document by document."""
     tokens = [re.findall(r"\w+|[^\w\s]", (text or "").lower()) for _, text, _, _ in rows]
     size = 1 + len({t for ts in tokens for t in ts})
-    models = []
-    for side in (True, False):
+    def loss(at, side):
+        """A text's loss under the model of all other texts of a side."""
         pairs, last, first = Counter(), Counter(), Counter()
-        for (_, _, good, _), ts in zip(rows, tokens):
-            if bool(good) == side:
-                for a, b in zip([None, *ts], ts):
-                    pairs[a, b] += 1
-                    last[b] += 1
-                    first[a] += 1
-        models.append((pairs, last, first, sum(last.values())))
-
-    def loss(a, b, model):
-        pairs, last, first, total = model
-        alone = (last[b] + weight / size) / (total + weight)
-        return -math.log((pairs[a, b] + weight * alone) / (first[a] + weight))
-
-    return [(row[0], len(ts), sum(loss(a, b, models[0]) - loss(a, b, models[1]) for a, b in zip([None, *ts], ts)) / max(1, len(ts)))
-            for row, ts in zip(rows, tokens)]
+        for i, ((_, _, good, _), ts) in enumerate(zip(rows, tokens)):
+            if bool(good) == side and i != at:
+                pairs.update(zip([None, *ts], ts))
+                last.update(ts)
+                first.update([None, *ts][:-1])
+        total = sum(last.values())
+        return sum(-math.log((pairs[a, b] + weight * (last[b] + weight / size) / (total + weight)) / (first[a] + weight))
+                   for a, b in zip([None, *tokens[at]], tokens[at]))
+
+    return [(row[0], len(ts), (loss(i, True) - loss(i, False)) / max(1, len(ts))) for i, (row, ts) in enumerate(zip(rows, tokens))]
+
+
+def test_sides_drawn_by_chance_do_not_show_in_the_scores(spark):
+    """Made-up texts of one kind; scores that repeated the side they were given would part them perfectly."""
+    pick = random.Random(9)
+    words = [f"w{int(pick.paretovariate(0.8))}" for _ in range(3000)]
+    rows = [(i, " ".join(pick.choice(words) for _ in range(60)), pick.random() < 0.5, "x") for i in range(400)]
+    found = {row[0]: row[2] for row in language_model.loss_differences(spark.createDataFrame(rows, SCHEMA), F.col("good")).collect()}
+    good, rest = ([found[i] for i, _, is_good, _ in rows if is_good == side] for side in (True, False))
+    lower = sum((a < b) + (a == b) / 2 for a in good for b in rest) / len(good) / len(rest)
+    assert 0.4 < lower < 0.6
+
+
+def test_target_text_may_be_told_by_a_predicate(spark):
+    docs = spark.createDataFrame(made_up_documents(), SCHEMA)
+    by_text = language_model.loss_differences(docs, lambda: lambda text: "a" in (text or "").lower())
+    by_column = language_model.loss_differences(docs, F.lower("text").contains("a"))
+    assert sorted(map(str, by_text.collect())) == sorted(map(str, by_column.collect()))
 
 
 @pytest.mark.parametrize("block_tokens", [250, 2_000_000])

@@ -38,6 +38,27 @@ def test_articles_keep_short_cells_and_blocks():
     assert main_text.main_text(f"<body><div><p>{long}</p>{table}<p>{long}</p></div></body>") == expected
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    # Made-up pages, with ids as many site generators make them from headings.
+    long = "word " * 80
+    parts = ['<h2 id="cookie-recipes">{}</h2>', '<h2 id="social-history">{}</h2>', '<h3 class="comments">{}</h3>', '<p id="notice-period">{}</p>',
+             '<section id="share-prices">{}</section>', '<section id="advertising"><p>{}</p></section>', '<div class="cookie-recipes">{}</div>']
+    for part in parts:
+        assert main_text.main_text(f"<body><article><p>{long}</p>{part.format('A part')}<p>{long}</p></article></body>") == f"{long.strip()}\nA part\n{long.strip()}"
+
+
+def test_what_surrounds_an_article_is_told_by_whole_names():
+    long = "word " * 80
+    for name in ("ad", "ad-slot", "cookie_notice2", "x comment-list", "discussion", "SiteBanner banner"):
+        page = f'<body><div><p>{long}</p></div><div class="{name}"><p>Other {long}</p></div></body>'
+        assert main_text.main_text(page) == long.strip(), name
+
+
+def test_an_unclosed_paragraph_ends_where_a_block_starts():
+    long = "word " * 80
+    assert main_text.main_text(f'<body><p class="advert">Buy now<div><p>{long}</p></div></body>') == long.strip()
+
+
 def test_menus_in_layout_tables_are_left_out():
     menu = "".join(f'<li><a href="/{i}">Entry {i}</a></li>' for i in range(9))
     text = "word " * 80
@@ -59,6 +80,22 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert sorted(map(tuple, found.collect())) == sorted([(*changed[:2], "changed"), (*missing[:2], "missing"), (*added[:2], "added")])
 
 
+def test_records_behind_a_damaged_one_are_intact(spark):
+    """The replica's records follow each other anew after one was cut short, one lost, one repeated and one put in."""
+    original = records(spark, 120)
+    rows = sorted(tuple(r) for r in original.where("file >= 0").collect())
+    copy, at = [], {}
+    for i, (file, _, record) in enumerate(rows):
+        kept = {10: [record[:-5]], 50: [], 60: [record, record], 90: [b"new", record]}.get(i, [record])
+        for found in kept:
+            copy.append((file, at.get(file, 0), bytearray(found)))
+            at[file] = at.get(file, 0) + len(found)
+    found = archive_audit.damaged(original.where("file >= 0"), spark.createDataFrame(copy, original.schema), range_bytes=1000, fanout=4)
+    states = {tuple(r)[:2]: r["state"] for r in found.collect()}
+    assert [states.pop(rows[i][:2]) for i in (10, 50)] == ["changed", "missing"]
+    assert sorted(states.values()) == ["added", "added"]
+
+
 def test_equal_and_empty_copies_have_no_damage(spark):
     original = records(spark, 50)
     assert archive_audit.damaged(original, original).count() == 0
