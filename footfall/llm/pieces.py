@@ -183,22 +183,22 @@ def decode(ids: np.ndarray, pieces: dict[int, bytes]) -> str:
     return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def encoder(merges: Merges) -> Callable[[pd.Series], list[np.ndarray]]:
-    """A function that encodes series of texts, in parts of bounded size."""
+def encoder(merges: Merges) -> Callable[[pd.Series], Iterator[tuple[pd.Series, list[np.ndarray]]]]:
+    """A function that splits a series of texts into parts of bounded size and gives each with its ids."""
     trie, known = merges.trie(), {}
 
-    def ids(texts: pd.Series) -> list[np.ndarray]:
-        done: list[np.ndarray] = []
+    def ids(texts: pd.Series) -> Iterator[tuple[pd.Series, list[np.ndarray]]]:
         sizes = texts.str.len().fillna(0).cumsum().to_numpy() // BATCH_CHARACTERS
-        for part in np.split(texts.to_numpy(), np.flatnonzero(np.diff(sizes)) + 1):
-            done.extend(encode(list(part), merges, trie, known))
-        return done
+        borders = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(texts)]
+        for start, end in zip(borders, borders[1:]):
+            part = texts.iloc[start:end]
+            yield part, encode(list(part), merges, trie, known)
 
     return ids
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(merges: bytes) -> Callable[[pd.Series], list[np.ndarray]]:
+def worker_encoder(merges: bytes) -> Callable[[pd.Series], Iterator[tuple[pd.Series, list[np.ndarray]]]]:
     """The encoder of this worker process for pickled merges, kept with the parts it knows from task to task."""
     return encoder(pickle.loads(merges))
 
@@ -211,7 +211,8 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode_all = worker_encoder(merges)
         for batch in batches:
-            yield pd.Series(encode_all(batch), dtype=object)
+            for _, found in encode_all(batch):
+                yield pd.Series(found, dtype=object)
 
     return ids(text)
 
@@ -224,9 +225,9 @@ def encoded_and_checked(text: Column, vocabulary: Vocabulary) -> Column:
     def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode_all, pieces = worker_encoder(merges), vocabulary.pieces_by_id()
         for batch in batches:
-            ids = encode_all(batch)
-            exact = [decode(x, pieces) == (text or "") for x, text in zip(ids, batch)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+            for texts, ids in encode_all(batch):
+                exact = [decode(x, pieces) == (text or "") for x, text in zip(ids, texts)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
 
     return checked(text)
 
