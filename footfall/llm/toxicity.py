@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -25,7 +26,7 @@ WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 20
 STEMS = (4, 5, 6)
 CACHED_WORDS = 200_000
-SHARE_TEXTS = 1_000_000
+SHARE_TEXTS = 50_000
 
 
 def buckets_of(word: str) -> list[int]:
@@ -77,35 +78,50 @@ class ToxicityModel:
         return score
 
 
-def frequent_buckets(examples: list[np.ndarray], least_examples: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that at least ``least_examples`` examples have, in order, and how many have each."""
-    found, counts = np.unique(np.concatenate(examples) if examples else np.zeros(0, np.int64), return_counts=True)
-    return found[counts >= least_examples], counts[counts >= least_examples]
+def document_counts(texts: DataFrame, text_col: str, buckets: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all texts each of the ``buckets`` occurs, and the number of texts."""
+
+    def counted(batches):
+        known, times, n = Known(frozenset(buckets.tolist())), Counter(), 0
+        for batch in batches:
+            for text in batch["t"]:
+                times.update(known.of_text(text))
+                n += 1
+        yield pd.DataFrame({"bucket": [-1, *times], "n": [n, *times.values()]})
+
+    rows = texts.select(F.col(text_col).alias("t")).mapInPandas(counted, "bucket long, n long")
+    found = {row["bucket"]: row["n"] for row in rows.groupBy("bucket").agg(F.sum("n").alias("n")).collect()}
+    return np.array([found.get(x, 0) for x in buckets.tolist()], np.int64), found.get(-1, 0)
+
+
+def telling_buckets(positive: list[np.ndarray], texts: DataFrame, text_col: str,
+                    least_examples: int = 3, least_deviations: float = 4.0) -> np.ndarray:
+    """The buckets in at least ``least_examples`` positive examples that are more frequent there than in all ``texts``.
+
+    The examples must outnumber what the texts lead one to expect by ``least_deviations`` standard deviations.
+    """
+    found, counts = np.unique(np.concatenate(positive) if positive else np.zeros(0, np.int64), return_counts=True)
+    found, counts = found[counts >= least_examples], counts[counts >= least_examples]
+    if not len(found):
+        return found
+    times, n = document_counts(texts, text_col, found)
+    expected = (times + 1) / (n + 2) * len(positive)
+    return found[counts - expected >= least_deviations * np.sqrt(expected)]
 
 
 def marked(docs: DataFrame, buckets: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Each text's share of the ``buckets``, as ``id, held_out, buckets``, written so that texts are read once."""
+    """Which of the ``buckets`` each text has, as ``id, held_out, buckets``, written to be learned from and scored."""
     wanted = frozenset(buckets.tolist())
 
     @F.pandas_udf("array<int>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = Known(wanted)
         for texts in batches:
-            yield pd.Series([np.fromiter(known.of_text(text), np.int32) for text in texts], dtype=object)
+            yield pd.Series([np.array(sorted(known.of_text(text)), np.int32) for text in texts], dtype=object)
 
     return written(docs.select(F.col(id_col).alias("id"), held_out(id_col).alias("held_out"), found(F.col(text_col)).alias("buckets")), "marked_texts")
 
 
-def telling_buckets(found: np.ndarray, counts: np.ndarray, n_examples: int, texts: DataFrame, least_deviations: float = 4.0) -> np.ndarray:
-    """Those of the ``found`` buckets that are more frequent in the examples than in all marked ``texts``.
-
-    The examples must outnumber what the texts lead one to expect by ``least_deviations`` standard deviations.
-    """
-    times = {row["bucket"]: row["n"] for row in texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n")).collect()}
-    expected = (np.array([times.get(x, 0) for x in found.tolist()], np.int64) + 1) / (texts.count() + 2) * n_examples
-    return found[counts - expected >= least_deviations * np.sqrt(expected)]
-
-
 @dataclass(frozen=True)
 class Side:
     """Texts of one side as places in the list of buckets: ``rows`` and ``at`` name a text and one of its buckets, ``share`` weighs texts."""
@@ -176,9 +192,8 @@ def fit_on_all(examples: list[np.ndarray], texts: DataFrame, kept: np.ndarray, p
     texts_in_all = texts.count()
     if not len(kept) or not texts_in_all:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), log_odds(prior))
-    telling = F.array_sort(F.array_intersect("buckets", F.lit(kept.tolist())))
     share = F.pmod(F.xxhash64("id", "buckets"), F.lit(-(-texts_in_all // share_texts)))
-    patterns = texts.select(share.alias("share"), telling.alias("buckets")).groupBy("share", "buckets").agg(F.count("*").alias("n"))
+    patterns = texts.select(share.alias("share"), "buckets").groupBy("share", "buckets").agg(F.count("*").alias("n"))
     positive = Side.of(examples, kept)
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
@@ -212,11 +227,9 @@ def learned(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("sample_text"))
     rows = texts.join(positive, F.col("doc") == F.col("sample_id")).select("sample_text").mapInPandas(hashed, "buckets binary").toPandas()
     examples = [np.frombuffer(x, np.int32).astype(np.int64) for x in sorted(rows["buckets"])]
-    found, counts = frequent_buckets(examples)
-    every = marked(docs, found, id_col, text_col)
-    seen = every.where("NOT held_out")
-    kept = telling_buckets(found, counts, len(examples), seen)
-    return fit_on_all(examples, seen, kept, float(prior)), every
+    kept = telling_buckets(examples, texts.where(~held_out("doc")), "sample_text")
+    every = marked(docs, kept, id_col, text_col)
+    return fit_on_all(examples, every.where("NOT held_out"), kept, float(prior)), every
 
 
 def train(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:

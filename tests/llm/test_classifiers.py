@@ -56,13 +56,14 @@ def test_usual_words_are_counted_in_all_documents(spark):
     docs = [(i, "forum" if i % 10 == 0 else "stone") for i in range(1000)]
     texts = spark.createDataFrame(docs, "doc_id long, text string")
     forum, vile = toxicity.word_buckets("forum"), toxicity.word_buckets("vile")
+    both = np.concatenate([forum, vile])
+    times, n = toxicity.document_counts(texts, "text", both)
+    assert (times.tolist(), n) == ([100] * len(forum) + [0] * len(vile), 1000)
     positive = [np.union1d(vile, forum) if i < 3 else vile for i in range(24)]
-    found, counts = toxicity.frequent_buckets(positive)
-    assert found.tolist() == np.union1d(vile, forum).tolist()
-    marked = toxicity.marked(texts, found, "doc_id", "text")
-    assert {tuple(sorted(r["buckets"])) for r in marked.where("id % 10 = 0").collect()} == {tuple(forum.tolist())}
+    assert toxicity.telling_buckets(positive, texts, "text").tolist() == vile.tolist()
+    marked = toxicity.marked(texts, both, "doc_id", "text")
+    assert {tuple(r["buckets"]) for r in marked.where("id % 10 = 0").collect()} == {tuple(forum.tolist())}
     assert marked.where("id % 10 != 0 AND size(buckets) > 0").isEmpty() and marked.count() == 1000
-    assert toxicity.telling_buckets(found, counts, 24, marked).tolist() == vile.tolist()
 
 
 def test_the_risk_is_followed_down_and_a_negative_part_up():
@@ -89,9 +90,9 @@ def test_the_risk_is_followed_down_and_a_negative_part_up():
 def test_all_unlabelled_text_counts_in_shares_too(spark):
     """Models fitted to several shares of the documents agree with one fitted to all."""
     docs, labels = corpus(spark)
-    _, every = toxicity.learned(docs, labels)
     examples = [toxicity.word_buckets("vile nasty stone")] * 20
     kept = toxicity.word_buckets("vile nasty")
+    every = toxicity.marked(docs, kept, "doc_id", "text")
     whole, shared = (toxicity.fit_on_all(examples, every, kept, 0.15, share_texts=n) for n in (10_000, 250))
     assert np.allclose(whole.weights, shared.weights, atol=0.3) and whole.buckets.tolist() == shared.buckets.tolist()
 
