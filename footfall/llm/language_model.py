@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from footfall.llm.shared import written
 
 TOKEN = re.compile(r"\w+|[^\w\s]")
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 #: What a code stands for, in its two lowest bits: a word, a word as the first of a bigram, or a bigram. The others are a hash.
 WORD, FIRST, PAIR = 0, 1, 2
 #: The code of a text's beginning, which counts as the word before its first.
@@ -177,7 +177,7 @@ def loss_differences(docs: DataFrame, target: Column | Callable[[], Callable[[st
     # Enough ranges to keep all tasks evenly busy, and each small enough for one.
     ranges = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
     sums = written(block_counts(texts, ranges).groupBy("part").applyInPandas(
-        summed, "part long, block long, words long, target binary, other binary"), "count_sums")
+        summed, "part long, block long, words long, target binary, other binary"), "count_sums", batch_rows=2)
     # The beginning of texts is among the words, and stands for one that was never seen.
     size = sums.agg(F.sum("words")).first()[0]
 

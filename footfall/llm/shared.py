@@ -10,14 +10,23 @@ from footfall.session import run_folder
 FOLDS = 5
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def written(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     This cuts the lineage so that a lost executor does not repeat the work, and
     tells Spark the table's true size, by which it picks broadcast or shuffle joins.
+    Where single rows are large, ``batch_rows`` bounds how many reach a Python process at once.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = run_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(BATCH_ROWS_CONF)
+    conf.set(BATCH_ROWS_CONF, str(batch_rows or before))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
