@@ -39,8 +39,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their piece ids in a column ``ids``."""
-    return docs.withColumn("ids", pieces.encoded(F.col("text"), pieces.Vocabulary.load(jobs.vocabulary_path())))
+    """Documents with their piece ids in a column ``ids``, or ``piece_ids`` where they have an ``ids`` of their own."""
+    name = "piece_ids" if "ids" in docs.columns else "ids"
+    return docs.withColumn(name, pieces.encoded(F.col("text"), pieces.Vocabulary.load(jobs.vocabulary_path())))
 
 
 STAGES = [
