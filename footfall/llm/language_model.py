@@ -24,8 +24,8 @@ from footfall.llm.shared import written
 
 TOKEN = re.compile(r"\w+|[^\w\s]")
 BLOCK_TOKENS = 1_000_000
-#: What a code stands for, in its two lowest bits: a word, a word as the first of a bigram, or a bigram. The others are a hash.
-WORD, FIRST, PAIR = 0, 1, 2
+#: The lowest bit of a code tells a bigram from a word. The others are a hash.
+PAIR = 1
 #: The code of a text's beginning, which counts as the word before its first.
 START = np.iinfo(np.int64).min
 BLOCKS = "block long, ids array<string>, targets array<boolean>, sizes array<long>, tokens binary, words binary"
@@ -41,7 +41,7 @@ class Places(dict):
 
 def word_codes(words) -> bytes:
     digests = (blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest() for word in words)
-    return (np.frombuffer(b"".join(digests), np.int64) & ~3).tobytes()
+    return (np.frombuffer(b"".join(digests), np.int64) & ~PAIR).tobytes()
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -87,24 +87,37 @@ def blocks(texts: DataFrame, target: Column | Callable[[], Callable[[str | None]
 
 
 class Block:
-    """What a block holds: ``codes`` of its words, of these as first words, and of its bigrams, and where each token has its own."""
+    """What a block holds: ``codes`` of its words and then of its bigrams, and where each token's word, the word before it and the two have theirs."""
 
     def __init__(self, sizes: np.ndarray, tokens: bytes, words: bytes) -> None:
         known = np.concatenate([np.array([START]), np.frombuffer(words, np.int64)])
         self.sizes = np.asarray(sizes, np.int64)
-        last = unpacked(zlib.decompress(tokens), np.int32).astype(np.int64)
-        before = np.concatenate([np.zeros(1, np.int64), last[:-1]])[:len(last)]
-        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = 0
-        pairs, which = np.unique(before * len(known) + last, return_inverse=True)
-        pair_codes = known[pairs // len(known)] * np.int64(0x1E3779B97F4A7C15) + known[pairs % len(known)] | PAIR
-        self.codes = np.concatenate([known, known | FIRST, pair_codes])
-        self.last, self.first, self.pair = last, before + len(known), which + 2 * len(known)
+        self.last = unpacked(zlib.decompress(tokens), np.int32)
+        self.first = np.concatenate([np.zeros(1, np.int32), self.last[:-1]])[:len(self.last)]
+        self.first[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = 0
+        pairs, which = np.unique(self.first * np.int64(len(known)) + self.last, return_inverse=True)
+        self.pair = (which + len(known)).astype(np.int32)
+        self.codes = np.concatenate([known, known[pairs // len(known)] * np.int64(0x1E3779B97F4A7C15) + known[pairs % len(known)] | PAIR])
         self.order = np.argsort(self.codes)
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """How often each code occurs in the texts that are ``chosen``, in the order of codes."""
         tokens = np.repeat(chosen, self.sizes)
-        return sum(np.bincount(x[tokens], minlength=len(self.codes)) for x in (self.last, self.first, self.pair))[self.order]
+        found = sum(np.bincount(x[tokens], minlength=len(self.codes)) for x in (self.last, self.pair))
+        found[0] = np.count_nonzero(chosen & (self.sizes > 0))
+        return found[self.order]
+
+    def own_counts(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each token's bigram, the word before it and its word occur in the token's own text."""
+        pair, last = (times_in_text(found, text) for found in (self.pair, self.last))
+        first = np.concatenate([np.ones(1, last.dtype), last[:-1]])[:len(last)]
+        first[self.first == 0] = 1
+        return pair, first, last
+
+
+def times_in_text(found: np.ndarray, text: np.ndarray) -> np.ndarray:
+    _, which, times = np.unique(text * (np.int64(found.max(initial=0)) + 1) + found, return_inverse=True, return_counts=True)
+    return times.astype(np.int32)[which]
 
 
 def block_counts(texts: DataFrame, ranges: int) -> DataFrame:
@@ -128,28 +141,21 @@ def block_counts(texts: DataFrame, ranges: int) -> DataFrame:
 
 
 def summed(rows: pd.DataFrame) -> pd.DataFrame:
-    """The counts of one range of codes added up over all blocks, for each block's codes; ``words`` adds up to the number of words."""
+    """The counts of one range of codes added up over all blocks, for each block's codes."""
     runs = [np.cumsum(unpacked(x)) for x in rows["codes"]]
     codes, which = np.unique(np.concatenate(runs), return_inverse=True)
     cuts = np.cumsum([len(x) for x in runs])[:-1]
     sums = {side: np.bincount(which, np.concatenate([unpacked(x) for x in rows[side]]), len(codes)).astype(np.int64) for side in ("target", "other")}
-    words = np.zeros(len(rows), np.int64)
-    words[0] = np.count_nonzero(codes & 3 == WORD)
-    return pd.DataFrame({"part": rows["part"], "block": rows["block"], "words": words,
+    return pd.DataFrame({"part": rows["part"], "block": rows["block"],
                          **{side: [packed(x) for x in np.split(found[which], cuts)] for side, found in sums.items()}})
 
 
-def own_counts(found: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How often each token's code occurs in the token's own text."""
-    _, which, times = np.unique(text * (found.max(initial=0) + 1) + found, return_inverse=True, return_counts=True)
-    return times[which]
-
-
 def losses(pair: np.ndarray, first: np.ndarray, last: np.ndarray, total: np.ndarray, size: int, weight: float) -> np.ndarray:
-    """A model's loss for each token, given how often its bigram, the word before as a first word, and the word itself were seen.
+    """A model's loss for each token, given how often its bigram, the word before and the word itself were seen.
 
     The bigram's share is mixed with the word's as if that had been seen ``weight``
-    times, and the word's in the same way with equal chances for all ``size`` words.
+    times, and the word's in the same way with a chance of one in ``size``. A word is
+    followed by another or by the end of its text, so its own count is that of its bigrams.
     """
     alone = (last + weight / size) / (total + weight)
     return -np.log((pair + weight * alone) / (first + weight))
@@ -169,24 +175,23 @@ def loss_differences(docs: DataFrame, target: Column | Callable[[], Callable[[st
     Instead of a column, ``target`` may be a function that makes a predicate on text; it
     is called once in each task, and runs in the process that reads the texts.
     """
-    texts = written(blocks(docs, target, id_col, text_col), "text_blocks")
+    texts = written(blocks(docs, target, id_col, text_col), "text_blocks", batch_rows=1000)
     in_target = F.aggregate(F.zip_with("sizes", "targets", lambda n, wanted: F.when(wanted, n).otherwise(0)), F.lit(0).cast("long"), lambda a, b: a + b)
     in_all = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
     n_blocks, target_words, all_words = texts.agg(F.count(F.lit(1)), F.sum(in_target), F.sum(in_all)).first()
     totals = {"target": target_words or 0, "other": (all_words or 0) - (target_words or 0)}
     # Enough ranges to keep all tasks evenly busy, and each small enough for one.
     ranges = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
-    sums = written(block_counts(texts, ranges).groupBy("part").applyInPandas(
-        summed, "part long, block long, words long, target binary, other binary"), "count_sums", batch_rows=2)
-    # The beginning of texts is among the words, and stands for one that was never seen.
-    size = sums.agg(F.sum("words")).first()[0]
+    sums = block_counts(texts, ranges).groupBy("part").applyInPandas(summed, "part long, block long, target binary, other binary")
+    # Both models leave the same room for words they have not seen: as many as the corpus has words in all.
+    size = max(1, all_words or 0)
 
     def scored(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row, counts = rows.iloc[0], counts.sort_values("part")
         block = Block(row["sizes"], row["tokens"], row["words"])
         text = np.repeat(np.arange(len(block.sizes)), block.sizes)
         places = block.pair, block.first, block.last
-        own = [*(own_counts(found, text) for found in places), block.sizes[text]]
+        own = *block.own_counts(text), block.sizes[text]
         wanted = np.asarray(row["targets"], bool)[text]
         found = {}
         for side, total in totals.items():
@@ -198,6 +203,6 @@ def loss_differences(docs: DataFrame, target: Column | Callable[[], Callable[[st
         sums = np.bincount(text, found["target"] - found["other"], len(block.sizes))
         return pd.DataFrame({"id": row["ids"], "n_tokens": block.sizes, "score": sums / np.maximum(block.sizes, 1)})
 
-    grouped = texts.select("block", "ids", "targets", "sizes", "tokens", "words").groupBy("block").cogroup(sums.drop("words").groupBy("block"))
+    grouped = texts.select("block", "ids", "targets", "sizes", "tokens", "words").groupBy("block").cogroup(sums.groupBy("block"))
     scores = grouped.applyInPandas(scored, "id string, n_tokens long, score double")
     return scores.select(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "n_tokens", "score")

@@ -21,7 +21,7 @@ def made_up_documents():
 def plain_scores(rows, weight=5.0):
     """The definition, document by document."""
     tokens = [re.findall(r"\w+|[^\w\s]", (text or "").lower()) for _, text, _, _ in rows]
-    size = 1 + len({t for ts in tokens for t in ts})
+    size = sum(map(len, tokens))
     def loss(at, side):
         """A text's loss under the model of all other texts of a side."""
         pairs, last, first = Counter(), Counter(), Counter()
@@ -29,7 +29,7 @@ def plain_scores(rows, weight=5.0):
             if bool(good) == side and i != at:
                 pairs.update(zip([None, *ts], ts))
                 last.update(ts)
-                first.update([None, *ts][:-1])
+                first.update([None, *ts] if ts else [])
         total = sum(last.values())
         return sum(-math.log((pairs[a, b] + weight * (last[b] + weight / size) / (total + weight)) / (first[a] + weight))
                    for a, b in zip([None, *tokens[at]], tokens[at]))
