@@ -53,6 +53,16 @@ def unpacked(numbers: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
+def narrowed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, which the first byte tells, and compressed."""
+    kind = np.min_scalar_type(counts.max())
+    return bytes([kind.itemsize]) + zlib.compress(packed(counts.astype(kind)), 1)
+
+
+def widened(counts: bytes) -> np.ndarray:
+    return unpacked(zlib.decompress(counts[1:]), np.dtype(f"u{counts[0]}")).astype(np.int64)
+
+
 def blocks(texts: DataFrame, target: Column | Callable[[], Callable[[str | None], bool]], id_col: str, text_col: str) -> DataFrame:
     """The texts as places in the list of their block's words, one row for each block."""
     by_text, target = (None, target) if isinstance(target, Column) else (target, F.lit(False))
@@ -134,7 +144,7 @@ def block_counts(texts: DataFrame, ranges: int) -> DataFrame:
                 parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pd.DataFrame({
                     "part": [i for i, _ in parts], "block": row.block, "codes": [packed(np.diff(codes[x], prepend=np.int64(0))) for _, x in parts],
-                    **{name: [packed(side[x]) for _, x in parts] for name, side in zip(("target", "other"), sides)}})
+                    **{name: [narrowed(side[x]) for _, x in parts] for name, side in zip(("target", "other"), sides)}})
 
     return texts.select("block", "targets", "sizes", "tokens", "words").mapInPandas(
         counted, "part long, block long, codes binary, target binary, other binary")
@@ -145,9 +155,9 @@ def summed(rows: pd.DataFrame) -> pd.DataFrame:
     runs = [np.cumsum(unpacked(x)) for x in rows["codes"]]
     codes, which = np.unique(np.concatenate(runs), return_inverse=True)
     cuts = np.cumsum([len(x) for x in runs])[:-1]
-    sums = {side: np.bincount(which, np.concatenate([unpacked(x) for x in rows[side]]), len(codes)).astype(np.int64) for side in ("target", "other")}
+    sums = {side: np.bincount(which, np.concatenate([widened(x) for x in rows[side]]), len(codes)).astype(np.int64) for side in ("target", "other")}
     return pd.DataFrame({"part": rows["part"], "block": rows["block"],
-                         **{side: [packed(x) for x in np.split(found[which], cuts)] for side, found in sums.items()}})
+                         **{side: [narrowed(x) for x in np.split(found[which], cuts)] for side, found in sums.items()}})
 
 
 def losses(pair: np.ndarray, first: np.ndarray, last: np.ndarray, total: np.ndarray, size: int, weight: float) -> np.ndarray:
@@ -180,8 +190,8 @@ def loss_differences(docs: DataFrame, target: Column | Callable[[], Callable[[st
     in_all = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
     n_blocks, target_words, all_words = texts.agg(F.count(F.lit(1)), F.sum(in_target), F.sum(in_all)).first()
     totals = {"target": target_words or 0, "other": (all_words or 0) - (target_words or 0)}
-    # Enough ranges to keep all tasks evenly busy, and each small enough for one.
-    ranges = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
+    # Enough ranges to keep all tasks busy, each small enough for one, and no more: every block sends a row for each.
+    ranges = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
     sums = block_counts(texts, ranges).groupBy("part").applyInPandas(summed, "part long, block long, target binary, other binary")
     # Both models leave the same room for words they have not seen: as many as the corpus has words in all.
     size = max(1, all_words or 0)
@@ -196,7 +206,7 @@ def loss_differences(docs: DataFrame, target: Column | Callable[[], Callable[[st
         found = {}
         for side, total in totals.items():
             seen = np.empty(len(block.codes))
-            seen[block.order] = np.concatenate([unpacked(x) for x in counts[side]])
+            seen[block.order] = np.concatenate([widened(x) for x in counts[side]])
             learned = wanted if side == "target" else ~wanted
             pair, first, last, rest = (all_seen - learned * mine for all_seen, mine in zip((*(seen[x] for x in places), total), own))
             found[side] = losses(pair, first, last, rest, size, weight)
