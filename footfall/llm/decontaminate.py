@@ -56,8 +56,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
     Returns ``id, n_words, n_hit, items``: the number of words, how many of them lie
     in an occurrence, and the sorted distinct item ids, as text, that have one. One
-    row for each id; rows repeated with one id are joined as one longer document
-    whose passages count once. Null texts have no words. An empty benchmark hits nothing.
+    row for each id: texts that share an id are laid over each other, so ``n_words`` is
+    that of the longest, and a place counts as hit once any of them is hit there. Null
+    texts have no words. An empty benchmark hits nothing.
 
     The benchmark is a query set held against every document. It is broadcast in
     blocks of about ``block_bytes``; a larger benchmark takes more passes, never more memory.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 SALTS = 16
 
@@ -45,12 +46,14 @@ def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with one row left of every group of equal texts, the one with the greatest id; columns stay as they are.
 
     Null texts equal the empty text. Of rows repeated with one id and text the one
-    with the greatest other values stays, so all columns must have an order.
+    with the greatest other values stays. Map columns are ordered by their sorted
+    entries; maps inside other columns are not supported.
     """
     others = [c for c in docs.columns if c != text_col]
+    maps = {f.name for f in docs.schema if isinstance(f.dataType, MapType)}
     row = F.struct(F.col(id_col).alias("id"), F.col(text_col).isNotNull().alias("has_text"),
-                   *[F.col(f"`{c}`").alias(f"value{i}") for i, c in enumerate(others)])
+                   *[(F.array_sort(F.map_entries(f"`{c}`")) if c in maps else F.col(f"`{c}`")).alias(f"value{i}") for i, c in enumerate(others)])
     kept = _merged(docs, text_col, row, salts)
     text = F.when(F.col("row.has_text"), F.col("content")).alias(text_col)
-    values = {c: F.col(f"row.value{i}").alias(c) for i, c in enumerate(others)}
+    values = {c: (F.map_from_entries(f"row.value{i}") if c in maps else F.col(f"row.value{i}")).alias(c) for i, c in enumerate(others)}
     return kept.select(*[values.get(c, text) for c in docs.columns])

@@ -26,6 +26,11 @@ def test_hits_match_brute_force(spark, block_bytes):
     assert run(spark, docs, items, 4, block_bytes=block_bytes) == brute.benchmark_hits(docs, items, 4)
 
 
+def test_texts_that_share_an_id_are_laid_over_each_other(spark):
+    docs = [(1, "w1 w2 w3 w4"), (1, "x x w1 w2 w3 w4 x x x"), (2, "x")]
+    assert run(spark, docs, [(7, "w1 w2 w3 w4")], 4) == [(1, 9, 6, ["7"]), (2, 1, 0, [])]
+
+
 def test_empty_tables(spark):
     assert run(spark, [(1, "a b")], [], 4) == [(1, 2, 0, [])]
     assert run(spark, [], [(1, "a b")], 4) == []

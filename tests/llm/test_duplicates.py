@@ -30,6 +30,13 @@ def test_distinct_texts_keep_columns_and_nulls(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(2, "x", "b", None), (3, None, None, 3), (None, "y", "c", 4)]))
 
 
+def test_distinct_texts_keep_map_columns(spark):
+    docs = spark.createDataFrame([(1, "x", {"b": 1, "a": None}), (1, "x", {"a": 2}), (2, "y", None), (3, "z", {})], "doc_id long, text string, tags map<string,int>")
+    kept = exact_dedup.distinct_texts(docs)
+    assert kept.schema["tags"].dataType == docs.schema["tags"].dataType
+    assert sorted(map(tuple, kept.collect())) == [(1, "x", {"a": 2}), (2, "y", None), (3, "z", {})]
+
+
 def passages():
     shared, other = prose(1, 60), prose(2, 40)
     docs = [
