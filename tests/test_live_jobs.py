@@ -9,7 +9,7 @@ from footfall import schemas, session
 from footfall.operators import producer
 from footfall.plans import streams, subscribers, topic, visits
 from footfall.sources.tables import read_table, stream_folder
-from footfall.streaming import pacing, runner
+from footfall.streaming import live_feed, pacing, runner
 
 
 def rows(df):
@@ -75,3 +75,28 @@ def test_visits_of_a_time_are_a_part_of_all(spark, tiny):
     middle = (begin + end) / 2
     parts = [producer.expand(runs, between=bounds) for bounds in ((begin, middle), (middle, end), (end, end + 1))]
     assert rows(parts[0].unionByName(parts[1]).unionByName(parts[2])) == rows(every)
+
+
+def test_live_deliveries_of_a_batch_run_again_replace_themselves(spark, tmp_path):
+    """Made-up events: s is open from 1 and takes account 7 from 5, then closes at 9; t opens at 6. The second batch is cut off and comes again."""
+    session.prepare(spark)
+    schema = "msg_offset long, account_id long, store_id string, ts_from double, ts_to double, count long, payload string, arrival double, " + live_feed.CONNECTIONS_DDL
+    nothing = (None,) * 7
+
+    def count(offset, account, at):
+        return (offset, account, None, 0.0, 60.0, 1, "{}", at, *nothing)
+
+    def command(subscriber, seq, at, kind, chosen=None, account=None):
+        return (None, *nothing, subscriber, seq, at, "text", kind, chosen, account)
+
+    batches = [
+        [command("s", 0, 1.0, "open"), count(0, 3, 0.5), count(1, 3, 1.0), count(2, 3, 4.0)],
+        [count(3, 3, 4.5), command("s", 1, 5.0, "set_filter", "account", 7), count(4, 3, 5.0), count(5, 7, 5.0), command("t", 0, 6.0, "open")],
+        [count(6, 7, 8.0), command("s", 2, 9.0, "close"), command("s", 3, 9.5, "set_filter", "all"), count(7, 7, 9.0)],
+        [count(8, 7, 11.0)],
+    ]
+    write = live_feed.writer(str(tmp_path))
+    for n in (0, 1, 1, 2, 3):
+        write(spark.createDataFrame(batches[n], schema), n)
+    found = spark.read.parquet(f"{tmp_path}/feed").select("subscriber_id", "msg_offset")
+    assert rows(found) == [("s", 1), ("s", 2), ("s", 3), ("s", 5), ("s", 6), ("t", 6), ("t", 7), ("t", 8)]
