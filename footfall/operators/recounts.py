@@ -21,10 +21,14 @@ OFFSETS_DDL = "topic_partition int, next_offset bigint, increment bigint"
 
 
 def unread(messages: DataFrame, table: str, increment: int) -> DataFrame:
-    """The messages past the offsets that increments before this one have read, of each topic partition."""
+    """The messages past the offsets that increments before this one have read, of each topic partition.
+
+    New messages lie together in few files. They are spread over all tasks, so that more than those files' tasks decode them.
+    """
     offsets = sinks.read_parquet_or_empty(messages.sparkSession, f"{table}/offsets", OFFSETS_DDL).where(F.col("increment") < increment)
     read = offsets.groupBy("topic_partition").agg(F.max("next_offset").alias("next_offset"))
-    return messages.join(read, "topic_partition", "left").where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+    new = messages.join(read, "topic_partition", "left").where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+    return new.repartition("topic_partition", "msg_offset")
 
 
 def remember(messages: DataFrame, table: str, increment: int) -> None:

@@ -79,3 +79,13 @@ def test_increments_read_on_from_the_stored_offsets(spark, odd, tmp_path):
     assert recounts.unread(messages, str(tmp_path), 1).count() == messages.count()
     assert recounts.unread(messages, str(tmp_path), 2).agg(F.min("msg_offset")).first()[0] >= 500
     assert recounts.unread(messages, str(tmp_path), 2).count() == messages.count() - early.count()
+
+
+def test_new_messages_of_one_file_are_spread_over_tasks(spark, tmp_path):
+    """Twelve megabytes of made-up messages that hardly compress, in a file that one task reads."""
+    spark.range(0, 100_000, 1, 1).select(
+        F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), F.sha2(F.col("id").cast("string"), 512).alias("value"),
+    ).write.parquet(f"{tmp_path}/messages")
+    found = recounts.unread(spark.read.parquet(f"{tmp_path}/messages"), f"{tmp_path}/table", 1)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
+    assert len(tasks) > 1 and sum(n for _, n in tasks) == 100_000
