@@ -52,3 +52,20 @@ def test_the_last_of_repeated_members_counts(spark):
     rows.append((VISIT.replace('"a"', '"a", "id": null'),))
     found = visit_codec.decode(spark.createDataFrame(rows, "value string"), keep=())
     assert [r["id"] for r in found.collect()] == ["a", "2.50", "3", "2.0"]
+
+
+def test_decoding_is_compiled(spark):
+    """Spark marks compiled steps with a star; one expression it cannot compile leaves a whole step interpreted."""
+    decoded = visit_codec.decode(spark.createDataFrame([("{}",)], "value string"), keep=())
+    steps = decoded._jdf.queryExecution().executedPlan().toString().splitlines()
+    projections = [step for step in steps if "Project [" in step]
+    assert projections and all("*(" in step.split("Project [")[0] for step in projections)
+
+
+@pytest.mark.parametrize("window, accepted", [("[0, 60]", True), ("[0]", False), ("[0, 60, 120]", False), ("[0, 60, null]", False), ("[]", False),
+                                              ("60", False), ('{"0": 0, "1": 60}', False), ("null", False), ("[0, null]", False)])
+def test_a_window_is_an_array_of_two_numbers(spark, window, accepted):
+    session.prepare(spark)
+    record = f'{{"account_id": 1, "store_id": null, "window": {window}, "count": 1}}'
+    found = result_codec.decode_with_reason(spark.createDataFrame([(record,)], "value string")).first()
+    assert (found.reason is None) == accepted
