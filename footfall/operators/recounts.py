Incremental recount: work out each increment's ids once

Symptom: incremental_recount read and shuffled every increment's visits several times over.
Evidence: Writing the ids table made Spark drop the kept result that had read that table, so the merge into the results computed it all again; the new ids were also shuffled twice and the windows they touch found twice.
Fix: Write the ids after the results are merged, find the touched windows once, and leave the removal of repeated ids to the grouping that follows anyway. Running an increment again still replaces what it wrote.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2086 -> 1853 s, shuffle 10.67 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 7.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7091 -> 5750 s, shuffle 64.49 -> 39.85 GB, spill 0.00 -> 0.00 GB, read 58.16 -> 45.70 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 2148 -> 1970 s, shuffle 10.67 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 7.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -43,22 +43,23 @@ def add(spark: SparkSession, visits: DataFrame, table: str, increment: int) -> N
     Increments come in rising order. Only days that get a new id are written. Running
     the last increment again replaces what it wrote with the same rows.
     """
-    rows = with_window(visits).select(*WINDOW_KEY, "id", day_number("ts_from").alias("day")).distinct()
-    rows = rows.withColumn("increment", F.lit(increment).cast("long"))
-    held = daily_tables.same_days(spark, f"{table}/ids", IDS_DDL, rows).where(F.col("increment") < increment)
-    touched = rows.select(*WINDOW_KEY).distinct()
+    rows = with_window(visits).select(*WINDOW_KEY, "id", day_number("ts_from").alias("day"), F.lit(increment).cast("long").alias("increment"))
+    touched = rows.select(*WINDOW_KEY, "day").distinct().persist()
+    held = daily_tables.same_days(spark, f"{table}/ids", IDS_DDL, touched).where(F.col("increment") < increment)
     same_window = [F.col(f"h.{c}").eqNullSafe(F.col(f"t.{c}")) for c in WINDOW_KEY]
     held = held.alias("h").join(touched.alias("t"), same_window, "left_semi").select(*[f"h.{c}" for c in rows.columns])
     first = held.unionByName(rows).groupBy(*WINDOW_KEY, "id", "day").agg(F.min("increment").alias("increment")).persist()
     try:
-        sinks.write_parquet(first.where(F.col("increment") == increment), f"{table}/ids", partition_by=["day", "increment"])
         windows = first.groupBy(*WINDOW_KEY, "day").agg(
             F.count("*").alias("count"), F.min("increment").alias("first_increment"), F.max("increment").alias("last_increment"))
         changed = windows.where(F.col("last_increment") == increment).withColumn("ts_to", F.col("ts_from") + 60).persist()
         daily_tables.merge(spark, f"{table}/results", RESULTS_DDL, changed, replaced, f"increment={increment}")
         changed.unpersist()
+        # The ids come last: writing a table makes Spark drop what it has kept of queries that read it, such as ``first``.
+        sinks.write_parquet(first.where(F.col("increment") == increment), f"{table}/ids", partition_by=["day", "increment"])
     finally:
         first.unpersist()
+        touched.unpersist()
 
 
 def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:

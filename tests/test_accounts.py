@@ -72,6 +72,27 @@ def test_increments_write_only_days_that_get_new_ids(spark, tmp_path):
     assert add(2, ("a", None, 5.0), ("c", "x", DAY + 1), ("a", None, DAY + 2))[0] == second
 
 
+def test_an_increment_works_out_its_ids_once(spark, tmp_path):
+    """The table's second increment finds ids of the first, odd visits and repeats; every visit's id is asked for once."""
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(visit_id):
+        asked.add(1)
+        return visit_id
+
+    def add(increment, *visits):
+        rows = spark.createDataFrame(visits, VISIT)
+        recounts.add(spark, rows.withColumn("id", counted("id")), str(tmp_path), increment)
+
+    add(1, ("a", 1, None, 0.0), ("b", 1, "x", 0.0))
+    asked.value = 0
+    add(2, ("a", 1, None, 1.0), (None, 1, None, 2.0), (None, 1, None, 3.0), ("", 1, "", 4.0), ("c", None, "x", 5.0), ("c", None, "x", 5.0))
+    assert asked.value == 6
+    found = recounts.results(spark, str(tmp_path)).drop("ts_from", "ts_to").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, None, 2, 1, 2), (1, "x", 1, 1, 1), (1, "", 1, 2, 2), (None, "x", 1, 2, 2)], key=str)
+
+
 def test_increments_read_on_from_the_stored_offsets(spark, odd, tmp_path):
     messages = topic.messages(spark, odd)
     early = messages.where("msg_offset < 500")
