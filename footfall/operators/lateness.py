Daily ingestion quality: count repeats without joining ids

Symptom: ingestion_quality_daily read the decoded visits seven times and shuffled every id four times to count repeats.
Evidence: Repeats were found by grouping the ids twice, once by day and once for the first record, and joining both groupings on null-safe keys, which shuffled them again; accepted records were counted in a scan of their own.
Fix: A day's repeats are its accepted records less the ids first seen on it in their store and window, so one grouping of the ids is enough, and the same count of records gives the accepted ones.
Effect: at 1 GB of input CPU 769 -> 447 s, shuffle 4.96 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.32 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2783 -> 1774 s, shuffle 29.95 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 19.67 -> 14.19 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 569 -> 453 s, shuffle 4.96 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.32 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -125,24 +125,20 @@ def expiry_sensitivity(records: DataFrame, expiries=settings.EXPIRY_CANDIDATES,
 
 
 def repeats_per_day(records: DataFrame) -> DataFrame:
-    """Per UTC arrival day, records whose id an earlier record already carried in its key and window.
+    """Per UTC arrival day, ``records`` and the ``repeats`` among them, whose id an earlier record carried in the same key and window.
 
-    Every record of a ``(key, window, id)`` group is a repeat except the first
-    in arrival order. Counting per group and day, and finding each group's
-    first record, are both partial aggregations, so an id re-sent a huge
-    number of times is still combined map-side instead of landing in one task.
+    Every record of a ``(key, window, id)`` group is a repeat except the first in
+    arrival order, so a day's repeats are its records less the groups that begin on it.
+    Both are partial aggregations, so an id re-sent a huge number of times is still
+    combined map-side instead of landing in one task.
     """
     windowed = with_window(records).withColumn("day", utc_date("broker_time"))
-    group = [*WINDOW_KEY, "id"]
-    per_day = windowed.groupBy(*group, "day").agg(F.count(F.lit(1)).alias("n"))
-    first = windowed.groupBy(*group).agg(
-        F.min(F.struct(*ARRIVAL_ORDER, "day")).alias("_first")
-    ).select(*group, F.col("_first.day").alias("first_day"))
-    joined = per_day.join(first, [per_day[c].eqNullSafe(first[c]) for c in group]).select(
-        per_day["day"], per_day["n"], "first_day"
-    )
-    repeats = F.col("n") - F.when(F.col("day") == F.col("first_day"), 1).otherwise(0)
-    return joined.groupBy("day").agg(F.sum(repeats).cast("long").alias("repeats"))
+    # A record without an arrival time comes before all others, so its group begins on no day.
+    first_day = F.when(F.count("day") == F.count(F.lit(1)), F.min("day"))
+    begun = windowed.groupBy(*WINDOW_KEY, "id").agg(first_day.alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("begun"))
+    per_day = windowed.groupBy("day").agg(F.count(F.lit(1)).alias("records"))
+    return per_day.join(begun, "day", "left").select(
+        "day", "records", (F.col("records") - F.coalesce("begun", F.lit(0))).alias("repeats"))
 
 
 def arrival_delays(records: DataFrame) -> DataFrame:

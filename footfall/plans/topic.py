@@ -242,30 +242,12 @@ def ingestion_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     captured = messages(spark, folder)
     rows = captured.groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     run = session.run_folder(spark, "ingestion_quality_daily")
-    records, rejected = stage_decoded(captured, f"{run}/decoded")
-    statuses = (
-        records.select("broker_time", F.lit(True).alias("ok"))
-        .unionByName(rejected.select("broker_time", F.lit(False).alias("ok")))
-        .groupBy(utc_date("broker_time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"))
-    )
-    late = lateness.with_lateness(records).groupBy(utc_date("broker_time").alias("day")).agg(
-        F.count(F.when(F.col("late"), 1)).alias("late")
-    )
-    behaviour = late.join(lateness.repeats_per_day(records), "day", "full_outer")
-    return (
-        rows.join(statuses, "day", "left")
-        .join(behaviour, "day", "left")
-        .select(
-            "day",
-            "rows",
-            F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-            F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-            F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-            F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"),
-            F.coalesce("late", F.lit(0)).cast("long").alias("late"),
-        )
-    )
+    accepted, rejected = stage_decoded(captured, f"{run}/decoded")
+    rejects = rejected.groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("rejected"))
+    late = lateness.with_lateness(accepted).groupBy(utc_date("broker_time").alias("day")).agg(F.count_if("late").alias("late"))
+    repeats = lateness.repeats_per_day(accepted).withColumnRenamed("records", "accepted")
+    days = rows.join(rejects, "day", "left").join(late, "day", "left").join(repeats, "day", "left").na.fill(0)
+    return days.select("day", "rows", (F.col("accepted") + F.col("rejected")).alias("records"), "accepted", "rejected", "repeats", "late")
 
 
 # Reference SQL for the arrival-order jobs: the watermark of a record is the

@@ -1,9 +1,11 @@
 """Jobs over the visit topic, checked against record-by-record statements of the rules."""
 
+import re
 from collections import defaultdict
 
 import pytest
 
+from footfall.operators import lateness
 from footfall.plans import topic
 from tests import brute
 
@@ -143,6 +145,18 @@ def test_ingestion_quality_daily(spark, odd):
         assert g.accepted + g.rejected == g.records <= g.rows
 
 
+def test_repeats_are_counted_with_one_shuffle_of_the_ids(spark, capsys):
+    """An id re-sent on the next day, null ids and stores, and a group with a record that has no arrival time."""
+    records = spark.sql("""
+        SELECT 0 AS topic_partition, o AS msg_offset, timestamp_seconds(d * 86400) AS broker_time, i AS id, 1L AS account_id, s AS store_id, 5D AS timestamp
+        FROM VALUES (1, 1, 'a', NULL), (2, 2, 'a', NULL), (3, 2, 'a', NULL), (4, 2, 'a', ''), (5, 2, NULL, 'x'), (6, 3, NULL, 'x'),
+                    (7, NULL, 'b', 'x'), (8, NULL, 'b', 'x'), (9, 3, 'b', 'x') AS t (o, d, i, s)""")
+    found = lateness.repeats_per_day(records)
+    found.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\bid#", capsys.readouterr().out)) == 1
+    assert {(r.day and r.day.day, r.records, r.repeats) for r in found.collect()} == {(2, 1, 0), (3, 4, 2), (4, 2, 2), (None, 2, 2)}
+
+
 def test_visit_duplicates_and_keys(spark, odd):
     copies = defaultdict(list)
     for key, (r, v) in _accepted(odd).items():
