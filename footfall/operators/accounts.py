@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall import session
 from footfall.functions.windows import day_number, utc_date_of_seconds, window_start
 from footfall.operators.counting import HLL_LG_K, KEY, WINDOW_KEY
 
@@ -13,24 +14,31 @@ LEAST_DAY_BEFORE = 10
 
 
 def daily_report(visits: DataFrame) -> DataFrame:
-    """One row per account and UTC day with visits, told by distinct ids; ``visits`` are read three times.
+    """One row per account and UTC day with visits, told by distinct ids.
 
-    Ids are deduplicated on a shuffle that includes the id before each count, so one
-    busy account is spread over all tasks.
+    Ids are the bulk of the data, so they are shuffled once, into a row per id with the
+    stores and the minutes it was seen in that day. The shuffle includes the id, so one busy
+    account is spread over all tasks, and repeats are combined before it. However often
+    an id is sent, its row lists each store of the account and each minute of the day once.
     """
-    rows = visits.select(*KEY, "id", day_number("timestamp").alias("number"), window_start("timestamp").alias("minute"))
     day = ["account_id", "number"]
+    rows = visits.select(*KEY, "id", day_number("timestamp").alias("number"), window_start("timestamp").alias("minute")).dropna(subset=day)
+    stores = F.collect_set("store_id")
+    # A set leaves out nulls, but the null store counts like any other.
+    stores = F.when(F.bool_or(F.col("store_id").isNull()), F.array_append(stores, F.lit(None))).otherwise(stores)
+    ids = session.materialize(rows.groupBy(*day, "id").agg(stores.alias("stores"), F.collect_set("minute").alias("minutes")))
 
-    def distinct_ids(*key: str) -> DataFrame:
-        return rows.select(*key, "id").distinct().groupBy(*key).agg(F.count("*").alias("ids"))
+    def distinct_ids(*key: Column) -> DataFrame:
+        counted = ids.select(*day, *key)
+        return counted.groupBy(*counted.columns).agg(F.count("*").alias("ids"))
 
     # Of equals the null store wins, then the first in code-point order; of minutes the earliest.
-    stores = distinct_ids(*day, "store_id").groupBy(*day).agg(
+    stores = distinct_ids(F.explode("stores").alias("store_id")).groupBy(*day).agg(
         F.count("*").alias("stores"),
         F.min(F.struct(-F.col("ids"), F.col("store_id").isNotNull(), "store_id")).alias("store"))
-    minutes = distinct_ids(*day, "minute").groupBy(*day).agg(F.min(F.struct(-F.col("ids"), "minute")).alias("minute"))
+    minutes = distinct_ids(F.explode("minutes").alias("minute")).groupBy(*day).agg(F.min(F.struct(-F.col("ids"), "minute")).alias("minute"))
     yesterday = Window.partitionBy("account_id").orderBy("number").rangeBetween(-1, -1)
-    totals = distinct_ids(*day).withColumn("day_before", F.coalesce(F.sum("ids").over(yesterday), F.lit(0)))
+    totals = distinct_ids().withColumn("day_before", F.coalesce(F.sum("ids").over(yesterday), F.lit(0)))
     return totals.join(stores, day).join(minutes, day).select(
         "account_id", utc_date_of_seconds(F.col("number") * DAY_SECONDS).alias("day"), F.col("ids").alias("visits"), "day_before", "stores",
         F.col("store.store_id").alias("busiest_store"), (-F.col("store.col1")).alias("busiest_store_visits"),

@@ -64,7 +64,7 @@ FROM ids GROUP BY 1, 2, 3
 def account_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's visits by day, those of the day before, and its busiest store and minute."""
     visits = visit_codec.decode(topic.messages(spark, folder), keep=())
-    return accounts.daily_report(session.materialize(visits))
+    return accounts.daily_report(visits)
 
 
 def silent_stores(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,18 @@ def rounded(rows):
     return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in rows), key=str)
 
 
+def id_counter(spark):
+    """A counter, and a function that returns an id unchanged and counts it there."""
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(visit_id):
+        asked.add(1)
+        return visit_id
+
+    return asked, counted
+
+
 @pytest.mark.parametrize("job, sql", [
     (jobs.account_daily_report, jobs.ACCOUNT_DAILY_REPORT_SQL), (jobs.silent_stores, jobs.SILENT_STORES_SQL),
     (jobs.incremental_recount, jobs.INCREMENTAL_RECOUNT_SQL)])
@@ -34,6 +46,17 @@ def test_the_null_store_and_the_earliest_minute_win_ties(spark):
     assert [tuple(r)[2:] for r in found] == [(3, 0, 2, None, 2, DAY + 60, 2), (1, 3, 1, "None", 1, 2 * DAY, 1)]
 
 
+def test_the_daily_report_works_out_its_ids_once(spark):
+    """Ids that are null, sent again, or seen in several stores, minutes and days; visits without an account or a time tell nothing."""
+    asked, counted = id_counter(spark)
+    rows = [("a", 1, "x", DAY), ("a", 1, "x", DAY + 1), ("a", 1, None, DAY + 60), ("a", 1, None, DAY + 61), ("a", 1, "", 2 * DAY), (None, 1, "x", DAY + 60),
+            (None, 1, "x", DAY + 60), ("b", 1, "y", DAY + 120), ("c", None, "x", DAY), ("d", 1, "x", None), ("a", 2, None, 3 * DAY), ("a", 2, None, DAY)]
+    found = accounts.daily_report(spark.createDataFrame(rows, VISIT).withColumn("id", counted("id"))).drop("day").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        (1, 1, 3, 1, "", 1, 2 * DAY, 1), (1, 3, 0, 3, "x", 2, DAY + 60, 2), (2, 1, 0, 1, None, 1, 3 * DAY, 1), (2, 1, 0, 1, None, 1, DAY, 1)]
+    assert asked.value <= len(rows)
+
+
 def test_silences_look_at_the_same_time_a_day_earlier(spark):
     """A store is busy at noon, silent at noon the next day, and gone after a last visit."""
     noon = 100 * DAY + DAY / 2
@@ -74,12 +97,7 @@ def test_increments_write_only_days_that_get_new_ids(spark, tmp_path):
 
 def test_an_increment_works_out_its_ids_once(spark, tmp_path):
     """The table's second increment finds ids of the first, odd visits and repeats; every visit's id is asked for once."""
-    asked = spark.sparkContext.accumulator(0)
-
-    @F.udf("string")
-    def counted(visit_id):
-        asked.add(1)
-        return visit_id
+    asked, counted = id_counter(spark)
 
     def add(increment, *visits):
         rows = spark.createDataFrame(visits, VISIT)
