Incremental recount: remember offsets from the decoded messages

Symptom: incremental_recount read the topic twice for every arrival day.
Evidence: After counting, each increment scanned the topic once more only to find how far it had read each partition.
Fix: Take those offsets from the decoded messages, accepted and rejected, which the increment has just written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2086 -> 1853 s, shuffle 10.67 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 7.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7091 -> 5750 s, shuffle 64.49 -> 39.85 GB, spill 0.00 -> 0.00 GB, read 58.16 -> 45.70 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 2148 -> 1970 s, shuffle 10.67 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 7.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -86,9 +86,10 @@ def recount_day(spark: SparkSession, folder: str, table: str, day: int) -> None:
     begin, end = (F.timestamp_seconds(F.lit((day + n) * DAY)) for n in (0, 1))
     arrived = topic.messages(spark, folder).where((F.col("broker_time") >= begin) & (F.col("broker_time") < end))
     new = recounts.unread(arrived, table, day)
-    visits, _quarantine = topic.stage_decoded(new, f"{table}/decoded/increment={day}")
+    visits, quarantine = topic.stage_decoded(new, f"{table}/decoded/increment={day}")
     recounts.add(spark, visits, table, day)
-    recounts.remember(arrived, table, day)
+    offsets = ["topic_partition", "msg_offset"]
+    recounts.remember(visits.select(*offsets).unionByName(quarantine.select(*offsets)), table, day)
 
 
 def incremental_recount(spark: SparkSession, folder: str) -> DataFrame:

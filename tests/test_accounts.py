@@ -120,6 +120,23 @@ def test_increments_read_on_from_the_stored_offsets(spark, odd, tmp_path):
     assert recounts.unread(messages, str(tmp_path), 2).count() == messages.count() - early.count()
 
 
+def test_an_increment_reads_the_topic_once(spark, tmp_path, monkeypatch):
+    """Made-up messages, one of them sent twice and one without a visit; the second day goes on from the offsets of the first."""
+    asked, counted = id_counter(spark)
+    visit = '{"id": "a", "account_id": 1, "store_id": null, "timestamp": 1700000000}'
+    captured = spark.createDataFrame([(0, 7, 5.0, visit), (0, 7, 5.0, visit), (0, 9, 6.0, "no visit"), (1, 3, 7.0, visit), (0, 10, DAY, visit)],
+                                     "topic_partition int, msg_offset long, at double, value string")
+    messages = captured.select("topic_partition", counted(F.col("msg_offset").cast("string")).cast("long").alias("msg_offset"),
+                               F.timestamp_seconds("at").alias("broker_time"), "value")
+    monkeypatch.setattr(topic, "messages", lambda spark, folder: messages)
+    for day, read in ((0, 4), (1, 1)):
+        asked.value = 0
+        jobs.recount_day(spark, "", str(tmp_path), day)
+        assert asked.value == read
+    offsets = spark.read.parquet(f"{tmp_path}/offsets").select("increment", "topic_partition", "next_offset").collect()
+    assert sorted(map(tuple, offsets)) == [(0, 0, 10), (0, 1, 4), (1, 0, 11)]
+
+
 def test_new_messages_of_one_file_are_spread_over_tasks(spark, tmp_path):
     """Twelve megabytes of made-up messages that hardly compress, in a file that one task reads."""
     spark.range(0, 100_000, 1, 1).select(
